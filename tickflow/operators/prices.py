@@ -84,3 +84,17 @@ SELECT upper(regexp_replace(source_table, '^prices_', '')) AS symbol, max(price)
 FROM legacy_prices
 GROUP BY source_table, to_timestamp(event_time // 1000)
 """
+
+
+def legacy_to_silver(legacy: DataFrame) -> DataFrame:
+    """Legacy rows in the silver layout: asset from the table name, the old id kept as ``legacy_id``."""
+    return legacy.select(
+        table_to_asset("source_table").alias("symbol"), F.col("id").alias("legacy_id"), "price", "volume",
+        "event_time", F.col("timestamp").alias("loaded_at"),
+    )
+
+LEGACY_TO_SILVER_SQL = """
+SELECT upper(regexp_replace(source_table, '^prices_', '')) AS symbol, id AS legacy_id, price, volume,
+       event_time, "timestamp" AS loaded_at
+FROM legacy_prices
+"""

@@ -162,3 +162,19 @@ WINDOW w AS (PARTITION BY symbol ORDER BY event_time ASC NULLS LAST
 MOVING_AVG_SQL = f"SELECT symbol, event_time, moving_avg_10 FROM ({TRENDS_SQL})"
 
 PRICE_DIFF_SQL = f"SELECT symbol, event_time, price_diff FROM ({TRENDS_SQL})"
+
+LEGACY_TRENDS_SQL = """
+WITH p AS (
+  SELECT upper(regexp_replace(source_table, '^prices_', '')) AS symbol, max(price) AS price,
+         to_timestamp(event_time // 1000) AS event_time
+  FROM legacy_prices GROUP BY source_table, to_timestamp(event_time // 1000)
+)
+SELECT symbol, price, event_time,
+  CASE WHEN count(price) OVER w > 0
+       THEN CAST(sum(price) OVER w AS DOUBLE) / count(price) OVER w END AS moving_avg_10,
+  CAST(price - lag(price) OVER (PARTITION BY symbol ORDER BY event_time ASC NULLS LAST)
+       AS DECIMAL(19,8)) AS price_diff
+FROM p
+WINDOW w AS (PARTITION BY symbol ORDER BY event_time ASC NULLS LAST
+             ROWS BETWEEN 9 PRECEDING AND CURRENT ROW)
+"""
