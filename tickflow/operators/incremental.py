@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.config import LOOKBACK_SECONDS, MOVING_AVG_ROWS
@@ -27,13 +27,13 @@ def high_water_mark(gold: DataFrame) -> DataFrame:
     return gold.agg(F.max("event_time").alias("hwm"))
 
 
-def mark_value(gold: DataFrame) -> tuple[bool, dt.datetime | None]:
-    """(gold has rows, its high-water mark) as driver values: one aggregate row.
+def mark_value(gold: DataFrame) -> tuple[bool, int | None]:
+    """(gold has rows, its high-water mark in epoch seconds) as driver values.
 
-    Fetching the mark first turns the later filters into literals that reach
-    the scan as pushed filters.
+    One aggregate row. Fetching the mark first turns the later filters into
+    literals that reach the scan as pushed filters.
     """
-    row = gold.agg(F.count(F.lit(1)).alias("n"), F.max("event_time").alias("m")).first()
+    row = gold.agg(F.count(F.lit(1)).alias("n"), F.max(F.unix_seconds("event_time")).alias("m")).first()
     return bool(row["n"]), row["m"]
 
 
@@ -53,25 +53,31 @@ def hwm_compare(prices: DataFrame, gold: DataFrame) -> DataFrame:
     )
 
 
-def lookback_filter(prices: DataFrame, mark: dt.datetime | None, lookback_seconds: int = LOOKBACK_SECONDS) -> DataFrame:
-    """Rows at or after the mark minus the lookback; with no mark, every timed row."""
+def _at(seconds: int) -> Column:
+    return F.timestamp_seconds(F.lit(seconds))
+
+
+def lookback_filter(prices: DataFrame, mark: int | None, lookback_seconds: int = LOOKBACK_SECONDS) -> DataFrame:
+    """Rows at or after the mark (epoch seconds) minus the lookback; with no mark, every timed row."""
     timed = prices.where(F.col("event_time").isNotNull())
     if mark is None:
         return timed
-    start = mark - dt.timedelta(seconds=lookback_seconds)
-    return timed.where(F.col("event_time") >= F.lit(start))
+    return timed.where(F.col("event_time") >= _at(mark - lookback_seconds))
 
 
-def new_rows_filter(prices: DataFrame, mark: dt.datetime | None) -> DataFrame:
-    """Rows strictly after the mark; with no mark, every timed row."""
+def new_rows_filter(prices: DataFrame, mark: int | None) -> DataFrame:
+    """Rows strictly after the mark (epoch seconds); with no mark, every timed row."""
     timed = prices.where(F.col("event_time").isNotNull())
-    return timed if mark is None else timed.where(F.col("event_time") > F.lit(mark))
+    return timed if mark is None else timed.where(F.col("event_time") > _at(mark))
+
 
+def raw_time_bound(ticks: DataFrame, start_seconds: int) -> DataFrame:
+    """Ticks whose second can be at or after ``start_seconds``: a filter on the stored column.
 
-def _raw_time_bound(ticks: DataFrame, start: dt.datetime) -> DataFrame:
-    """Keeps ticks whose second can be at or after ``start``; a pushed-down scan filter."""
-    ms = int(start.replace(tzinfo=dt.timezone.utc).timestamp()) * 1000 if start.tzinfo is None else int(start.timestamp()) * 1000
-    return ticks.where(F.col("event_time") >= F.lit(ms))
+    ``event_time div 1000 >= s`` holds exactly when ``event_time >= s * 1000``
+    for s >= 0, so the bound reaches the Parquet scan as a pushed filter.
+    """
+    return ticks.where(F.col("event_time") >= F.lit(start_seconds * 1000))
 
 
 def trends_incremental(
@@ -85,38 +91,49 @@ def trends_incremental(
     Empty gold gives a full build. Otherwise the windows run over the
     lookback slice only and just the rows after the mark are returned, so
     averages are short at the slice start and a symbol with no earlier row in
-    the slice restarts with a NULL difference.
+    the slice restarts with a NULL difference. Gold whose rows all lack a time
+    has no mark, and nothing is added.
     """
     has_rows, mark = mark_value(gold)
+    return incremental_rows(ticks, has_rows, mark, lookback_seconds, rows)
+
+
+def incremental_rows(
+    ticks: DataFrame, has_rows: bool, mark: int | None, lookback_seconds: int = LOOKBACK_SECONDS,
+    rows: int = MOVING_AVG_ROWS,
+) -> DataFrame:
+    """:func:`trends_incremental` for a mark already read from gold."""
     if not has_rows:
         return with_trends(all_prices(ticks), rows=rows)
     if mark is None:
         return with_trends(all_prices(ticks), rows=rows).limit(0)
-    start = mark - dt.timedelta(seconds=lookback_seconds)
-    sliced = all_prices(_raw_time_bound(ticks, start)).where(F.col("event_time") >= F.lit(start))
-    return with_trends(sliced, rows=rows).where(F.col("event_time") > F.lit(mark))
+    start = mark - lookback_seconds
+    sliced = lookback_filter(all_prices(raw_time_bound(ticks, max(start, 0))), mark, lookback_seconds)
+    return new_rows_filter(with_trends(sliced, rows=rows), mark)
 
 
-def upsert_anti_join(gold: DataFrame, batch: DataFrame) -> DataFrame:
+def upsert_anti_join(gold: DataFrame, batch: DataFrame, null_time_matches: bool = False) -> DataFrame:
     """Gold rows whose (symbol, event_time) is not in the batch.
 
-    Symbols match NULL-safely; a NULL time never matches.
+    Symbols match NULL-safely; a NULL time never matches unless
+    ``null_time_matches``. The batch's distinct keys are the build side.
     """
     keys = batch.select(F.col("symbol").alias("_bs"), F.col("event_time").alias("_bt")).distinct()
-    cond = gold["symbol"].eqNullSafe(keys["_bs"]) & (gold["event_time"] == keys["_bt"])
+    same_time = gold["event_time"].eqNullSafe(keys["_bt"]) if null_time_matches else gold["event_time"] == keys["_bt"]
+    cond = gold["symbol"].eqNullSafe(keys["_bs"]) & same_time
     return gold.join(keys, cond, "left_anti")
 
 
-def upsert(gold: DataFrame, batch: DataFrame) -> DataFrame:
+def upsert(gold: DataFrame, batch: DataFrame, null_time_matches: bool = False) -> DataFrame:
     """Gold after replacing rows keyed like batch rows and adding the rest."""
-    return upsert_anti_join(gold, batch).unionByName(batch.select(*gold.columns))
+    return upsert_anti_join(gold, batch, null_time_matches).unionByName(batch.select(*gold.columns))
 
 
 def _prior_rows(history: DataFrame, starts: DataFrame, carry: int) -> DataFrame:
     """For each symbol in ``starts``, its last ``carry`` rows of ``history`` before its start."""
     s = starts.select(F.col("symbol").alias("_ss"), "_start")
     before = history.join(s, history["symbol"].eqNullSafe(s["_ss"]), "inner").where(
-        F.col("event_time") < F.col("_start")
+        F.col("_start").isNull() | (F.col("event_time") < F.col("_start"))
     )
     w = Window.partitionBy("symbol").orderBy(F.desc("event_time"))
     return before.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= carry).select(
@@ -139,7 +156,7 @@ def recompute_from(
     in_range = prices.join(s, prices["symbol"].eqNullSafe(s["_ss"]), "inner").where(
         F.col("event_time").isNull() | (F.col("event_time") >= F.col("_start"))
     ).select("symbol", "price", "event_time", F.lit(False).alias("_prior"))
-    prior = _prior_rows(history.where(F.col("event_time").isNotNull()), starts.where(F.col("_start").isNotNull()), rows - 1)
+    prior = _prior_rows(history.where(F.col("event_time").isNotNull()), starts, rows - 1)
     stacked = in_range.unionByName(prior.withColumn("_prior", F.lit(True)))
     computed = with_trends(stacked.drop("_prior"), rows=rows)
     marks = stacked.where("_prior").select(F.col("symbol").alias("_ps"), F.col("event_time").alias("_pt"))
@@ -250,3 +267,13 @@ WHERE event_time >= TIMESTAMPTZ '2026-02-01 00:00:00+00' AND event_time < TIMEST
 """
 
 TRENDS_INCREMENTAL_EXACT_SQL = f"SELECT *, CAST(event_time AS DATE) AS event_date FROM ({gold_sql()})"
+
+_CUT_FILTER = "loaded_at >= TIMESTAMP '2026-02-16 00:00:00'"
+
+BUILD_TRENDS_FULL_SQL = f"SELECT *, CAST(event_time AS DATE) AS event_date FROM ({gold_sql()})"
+
+REFRESH_TRENDS_INCREMENTAL_SQL = f"""
+SELECT *, CAST(event_time AS DATE) AS event_date FROM ({_G})
+UNION ALL
+SELECT *, CAST(event_time AS DATE) AS event_date FROM ({TRENDS_INCREMENTAL_SQL})
+"""

@@ -198,20 +198,20 @@ def tick_project(objects: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def validate_objects(objects: DataFrame, assets: Sequence[str] = ASSETS) -> DataFrame:
+def validate_objects(objects: DataFrame, assets: Sequence[str] = ASSETS, keep: Sequence[str] = ()) -> DataFrame:
     """tick_project plus the asset check of the loader.
 
     The payload's symbol with every ``USDT`` removed, upper-cased, must be one
     of ``assets``; otherwise the object is rejected as ``unknown_symbol``.
-    Keeps ``pair`` and returns ``symbol`` as the asset.
+    Keeps ``pair`` and the columns in ``keep``, and returns ``symbol`` as the asset.
     """
-    p = tick_project(objects, keep=("pair",))
+    p = tick_project(objects, keep=("pair", *keep))
     asset = pair_to_asset(F.col("symbol"))
     reason = F.when(F.col("reason").isNotNull(), F.col("reason")).when(
         ~asset.isin(list(assets)), F.lit("unknown_symbol")
     )
     return p.select(
-        "pair", "object_key", "landed_at", F.when(reason.isNull(), asset).alias("symbol"),
+        "pair", *keep, "object_key", "landed_at", F.when(reason.isNull(), asset).alias("symbol"),
         F.when(reason.isNull(), F.col("price")).alias("price"),
         F.when(reason.isNull(), F.col("volume")).alias("volume"),
         F.when(reason.isNull(), F.col("event_time")).alias("event_time"),
@@ -286,3 +286,50 @@ PAIR_TO_ASSET_SQL = """
 SELECT pair, upper(replace(pair, 'USDT', '')) AS asset, 'prices_' || lower(replace(pair, 'USDT', '')) AS table_name
 FROM pairs
 """
+
+
+def tick_defaults(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Per-symbol serial ids for a new batch, continuing each symbol's stored sequence.
+
+    Batch rows are numbered 1, 2, ... per symbol (NULL symbol as one group)
+    in (loaded_at, id) order, without sending a busy symbol through one task
+    (see :func:`tickflow.operators.ranking.number_rows`); ``new_id`` adds the
+    symbol's greatest stored id, a one-row-per-symbol table.
+    """
+    from tickflow.operators.ranking import number_rows
+
+    base = stored.groupBy("symbol").agg(F.max("id").alias("_base")).withColumnRenamed("symbol", "_bs")
+    numbered = number_rows(batch.select("id", "symbol", "loaded_at"), [F.col("loaded_at"), F.col("id")], by=["symbol"], name="_n")
+    joined = numbered.join(base, numbered["symbol"].eqNullSafe(base["_bs"]), "left")
+    return joined.select("id", "symbol", (F.coalesce(F.col("_base"), F.lit(0)) + F.col("_n")).alias("new_id"), "loaded_at")
+
+TICK_DEFAULTS_SQL = """
+WITH s AS (SELECT symbol, max(id) AS base FROM ticks WHERE loaded_at < TIMESTAMP '2026-02-16 00:00:00' GROUP BY symbol),
+b AS (SELECT id, symbol, loaded_at,
+             row_number() OVER (PARTITION BY symbol ORDER BY loaded_at, id) AS n
+      FROM ticks WHERE loaded_at >= TIMESTAMP '2026-02-16 00:00:00')
+SELECT b.id, b.symbol, coalesce(s.base, 0) + b.n AS new_id, b.loaded_at
+FROM b LEFT JOIN s ON b.symbol IS NOT DISTINCT FROM s.symbol
+"""
+
+_OBJECTS = f"""
+SELECT response_id, position, landed_at, ticker, ticker ->> 'symbol' AS pair
+FROM ({TICKER_EXPLODE_SQL})
+WHERE json_type(CAST(ticker AS JSON)) = 'OBJECT' AND json_type(CAST(ticker AS JSON), '$.symbol') = 'VARCHAR'
+"""
+
+
+def _landed_sql(where: str) -> str:
+    return f"""
+SELECT pair, object_key, landed_at, payload FROM (
+  SELECT pair, pair || '/' || strftime(landed_at, '%Y/%m/%d/%H%M') || '.json' AS object_key, landed_at,
+         ticker AS payload,
+         row_number() OVER (PARTITION BY pair || '/' || strftime(landed_at, '%Y/%m/%d/%H%M') || '.json'
+                            ORDER BY landed_at DESC, response_id DESC, position DESC) AS rn
+  FROM ({_OBJECTS}) {where}
+) WHERE rn = 1
+"""
+
+
+BRONZE_WRITE_SQL = _landed_sql("")
+LAND_TICKER_RESPONSES_SQL = _landed_sql(f"WHERE pair IN ({_WATCH})")

@@ -1,7 +1,9 @@
 """Named queries over a data folder: each takes (spark, data_dir) and returns a DataFrame.
 
-They read the input tables whole and run the operators on them. Stored-table
-jobs (bronze, silver, gold) live in :mod:`tickflow.plans.jobs`.
+They read the input tables whole and run the operators on them. Queries that
+exercise a stored-table job (bronze, silver, gold, alerts) run it against a
+new set of tables in a folder under the session's checkpoint directory and
+return what the job left there, read back.
 """
 
 from __future__ import annotations
@@ -11,10 +13,20 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.functions.time import epoch_to_second, utc_date
-from tickflow.operators import alerts, ingest, prices, quality, serving, trends
-from tickflow.operators.incremental import range_rebuild
-from tickflow.sources.tables import read_table, use_utc
+from tickflow.functions.time import wall_clock
+from tickflow.operators import alerts, incremental, ingest, prices, quality, replay, serving, trends
+from tickflow.plans import jobs
+from tickflow.sources import storage as S
+from tickflow.sources.tables import read_table, run_folder, use_utc
+
+# Load time that splits ticks into stored history (before) and a new batch.
+CUT = "2026-02-16 00:00:00"
+# Start of the first five-minute load cycle.
+ORIGIN = "2026-01-05 00:00:00"
+# Event time from which an upsert batch is taken.
+BATCH_FROM = "2026-02-10 00:00:00"
+# Retention cutoff, epoch milliseconds of 2026-02-01 00:00:00 UTC.
+PURGE_BEFORE_MS = 1769904000000
 
 
 def _ticks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,13 +70,21 @@ def price_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trends_range_rebuild(
-    spark: SparkSession, data_dir: str, start: str = "2026-02-01", end: str = "2026-02-08"
+    spark: SparkSession, data_dir: str, start: str = "2026-02-01", end: str = "2026-02-08", cut: str = CUT
 ) -> DataFrame:
-    """Trend rows of event dates [start, end) framed by full history before ``start``."""
+    """Backfill of event dates [start, end) into a gold built from the stored ticks.
+
+    Only the range's date partitions are rewritten; the rows returned are
+    gold's rows in the range afterwards.
+    """
     t0 = dt.datetime.fromisoformat(start).replace(tzinfo=dt.timezone.utc)
     t1 = dt.datetime.fromisoformat(end).replace(tzinfo=dt.timezone.utc)
-    rows = range_rebuild(_ticks(spark, data_dir), t0, t1)
-    return rows.withColumn("event_date", utc_date("event_time"))
+    ticks = _ticks(spark, data_dir)
+    lake = _lake(spark)
+    S.overwrite_gold(trends.trends(prices.all_prices(_stored(ticks, cut))), lake.gold)
+    gold = jobs.rebuild_dates(spark, ticks, lake, t0, t1)
+    in_range = (F.col("event_date") >= F.lit(t0.date())) & (F.col("event_date") < F.lit(t1.date()))
+    return gold.where(in_range)
 
 
 # Legacy per-asset tables.
@@ -86,10 +106,6 @@ def legacy_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.trends(prices.union_assets(_legacy(spark, data_dir)))
 
 
-def migrate_legacy_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prices.legacy_to_silver(_legacy(spark, data_dir))
-
-
 # Alerts over the whole history.
 
 def alerts_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,3 +226,238 @@ def pair_to_asset(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.pair_assets(read_table(spark, data_dir, "pairs"))
 
 
+
+
+# Stored history, the new batch and the incremental refresh.
+
+def _lake(spark: SparkSession) -> S.Lake:
+    return S.Lake(run_folder(spark, "lake"))
+
+
+def _stored(ticks: DataFrame, cut: str = CUT) -> DataFrame:
+    """Ticks loaded before ``cut``: what silver held when gold was last built."""
+    return ticks.where(F.col("loaded_at") < wall_clock(cut))
+
+
+def _new(ticks: DataFrame, cut: str = CUT) -> DataFrame:
+    return ticks.where(F.col("loaded_at") >= wall_clock(cut))
+
+
+def _stored_gold(spark: SparkSession, data_dir: str, cut: str = CUT) -> DataFrame:
+    return trends.trends(prices.all_prices(_stored(_ticks(spark, data_dir), cut)))
+
+
+def _stored_series(spark: SparkSession, data_dir: str, cut: str = CUT) -> DataFrame:
+    """The per-second series gold was built from; gold has exactly its rows and times."""
+    return prices.all_prices(_stored(_ticks(spark, data_dir), cut))
+
+
+def high_water_mark(spark: SparkSession, data_dir: str, cut: str = CUT) -> DataFrame:
+    return incremental.high_water_mark(_stored_series(spark, data_dir, cut))
+
+
+def hwm_subquery(spark: SparkSession, data_dir: str, cut: str = CUT) -> DataFrame:
+    return incremental.hwm_compare(_series(spark, data_dir), _stored_series(spark, data_dir, cut))
+
+
+def interval_subtract(spark: SparkSession, data_dir: str, cut: str = CUT) -> DataFrame:
+    return incremental.lookback_bounds(_stored_series(spark, data_dir, cut))
+
+
+def lookback_filter(spark: SparkSession, data_dir: str, cut: str = CUT) -> DataFrame:
+    _, mark = incremental.mark_value(_stored_series(spark, data_dir, cut))
+    return incremental.lookback_filter(_series(spark, data_dir), mark)
+
+
+def new_rows_filter(spark: SparkSession, data_dir: str, cut: str = CUT) -> DataFrame:
+    _, mark = incremental.mark_value(_stored_series(spark, data_dir, cut))
+    return incremental.new_rows_filter(_series(spark, data_dir), mark)
+
+
+def trends_incremental(spark: SparkSession, data_dir: str, cut: str = CUT) -> DataFrame:
+    has_rows, mark = incremental.mark_value(_stored_series(spark, data_dir, cut))
+    return incremental.incremental_rows(_ticks(spark, data_dir), has_rows, mark)
+
+
+def _upsert_batch(spark: SparkSession, data_dir: str, batch_from: str) -> DataFrame:
+    return gold(spark, data_dir).where(F.col("event_time") >= F.expr(f"TIMESTAMP'{batch_from}+00:00'"))
+
+
+def upsert_anti_join(spark: SparkSession, data_dir: str, cut: str = CUT, batch_from: str = BATCH_FROM) -> DataFrame:
+    return incremental.upsert_anti_join(_stored_gold(spark, data_dir, cut), _upsert_batch(spark, data_dir, batch_from))
+
+
+def gold_upsert(spark: SparkSession, data_dir: str, cut: str = CUT, batch_from: str = BATCH_FROM) -> DataFrame:
+    """Upserts the batch into a stored gold; returns gold read back."""
+    lake = _lake(spark)
+    S.overwrite_gold(_stored_gold(spark, data_dir, cut), lake.gold)
+    S.upsert_gold(spark, lake.gold, _upsert_batch(spark, data_dir, batch_from))
+    return S.read_gold(spark, lake.gold).select(*S.TREND_COLUMNS)
+
+
+def build_trends_full(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.build_trends_full(spark, _ticks(spark, data_dir), _lake(spark))
+
+
+def gold_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    lake = _lake(spark)
+    jobs.build_trends_full(spark, _ticks(spark, data_dir), lake)
+    return S.read_gold(spark, lake.gold)
+
+
+def refresh_trends_incremental(spark: SparkSession, data_dir: str, cut: str = CUT) -> DataFrame:
+    lake = _lake(spark)
+    S.overwrite_gold(_stored_gold(spark, data_dir, cut), lake.gold)
+    return jobs.refresh_trends_incremental(spark, _ticks(spark, data_dir), lake)
+
+
+def trends_incremental_exact(spark: SparkSession, data_dir: str, cut: str = CUT) -> DataFrame:
+    lake = _lake(spark)
+    ticks = _ticks(spark, data_dir)
+    S.overwrite_gold(_stored_gold(spark, data_dir, cut), lake.gold)
+    return jobs.refresh_trends_exact(spark, ticks, _new(ticks, cut), lake)
+
+
+def trends_batch_sequence(spark: SparkSession, data_dir: str, origin: str = ORIGIN) -> DataFrame:
+    return replay.replay_trends(_ticks(spark, data_dir), origin)
+
+
+def incremental_drift(spark: SparkSession, data_dir: str, origin: str = ORIGIN) -> DataFrame:
+    ticks = _ticks(spark, data_dir)
+    return replay.drift(trends.trends(prices.all_prices(ticks)), replay.replay_trends(ticks, origin))
+
+
+# Alerts against stored gold.
+
+def baseline_asof(spark: SparkSession, data_dir: str, cut: str = CUT) -> DataFrame:
+    new = prices.all_prices(_new(_ticks(spark, data_dir), cut))
+    return alerts.baseline_asof(new, _stored_gold(spark, data_dir, cut))
+
+
+def price_jump_alerts(spark: SparkSession, data_dir: str, cut: str = CUT) -> DataFrame:
+    """Alerts for the new ticks against the stored gold, appended to the alerts table and read back."""
+    lake = _lake(spark)
+    ticks = _ticks(spark, data_dir)
+    S.overwrite_gold(_stored_gold(spark, data_dir, cut), lake.gold)
+    return jobs.alert_on_jumps(spark, _new(ticks, cut), lake)
+
+
+# Silver maintenance.
+
+def tick_defaults(spark: SparkSession, data_dir: str, cut: str = CUT) -> DataFrame:
+    ticks = _ticks(spark, data_dir)
+    return ingest.tick_defaults(_stored(ticks, cut), _new(ticks, cut))
+
+
+def silver_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    lake = _lake(spark)
+    S.append_silver(_ticks(spark, data_dir), lake.silver)
+    return S.read_silver(spark, lake.silver)
+
+
+def silver_scan(spark: SparkSession, data_dir: str, symbol: str = "BTC") -> DataFrame:
+    lake = _lake(spark)
+    S.append_silver(_ticks(spark, data_dir), lake.silver)
+    return S.scan_symbol(spark, lake.silver, symbol)
+
+
+def view_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registers the per-second series as a view and reads it back by name."""
+    prices.all_prices(_ticks(spark, data_dir)).createOrReplaceTempView(jobs.PRICES_VIEW)
+    return spark.table(jobs.PRICES_VIEW)
+
+
+def silver_reset(spark: SparkSession, data_dir: str) -> DataFrame:
+    lake = _lake(spark)
+    ticks = _ticks(spark, data_dir)
+    S.append_silver(ticks, lake.silver)
+    S.write_bronze(spark, lake.bronze, _landed(spark, data_dir))
+    jobs.build_trends_full(spark, ticks, lake)
+    S.reset_silver(spark, lake.silver)
+    return S.read_silver(spark, lake.silver)
+
+
+def retention_purge(spark: SparkSession, data_dir: str, cutoff_ms: int | None = PURGE_BEFORE_MS) -> DataFrame:
+    lake = _lake(spark)
+    S.append_silver(_ticks(spark, data_dir), lake.silver)
+    S.purge_silver(spark, lake.silver, cutoff_ms)
+    return S.read_silver(spark, lake.silver)
+
+
+def migrate_legacy_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.migrate_legacy(spark, _legacy(spark, data_dir), _lake(spark))
+
+
+def jdbc_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Appends all ticks to a table of an in-process database and reads it back in parallel ranges."""
+    import uuid
+
+    ticks = _ticks(spark, data_dir)
+    url = f"jdbc:derby:memory:tickflow_{uuid.uuid4().hex[:12]};create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    S.write_jdbc(ticks, url, "TICKS", props)
+    bounds = ticks.agg(F.min("id").alias("lo"), F.max("id").alias("hi")).first()
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    back = S.read_jdbc(
+        spark, url, "TICKS", "ID", bounds["lo"] or 0, (bounds["hi"] or 0) + 1, parts,
+        {**props, "preferTimestampNTZ": "true"},
+    )
+    return back.select(
+        F.col("ID").cast("long").alias("id"), F.col("SYMBOL").cast("string").alias("symbol"),
+        F.col("PRICE").cast("decimal(18,8)").alias("price"), F.col("VOLUME").cast("decimal(18,8)").alias("volume"),
+        F.col("EVENT_TIME").cast("long").alias("event_time"), F.col("LOADED_AT").cast("timestamp_ntz").alias("loaded_at"),
+    )
+
+
+# Bronze landing and loading.
+
+def bronze_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.land_responses(spark, _responses(spark, data_dir), _lake(spark), watchlist=None)
+
+
+def land_ticker_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.land_responses(spark, _responses(spark, data_dir), _lake(spark))
+
+
+def load_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores the landing log in bronze, then loads every stored watchlist object."""
+    lake = _lake(spark)
+    S.write_bronze(spark, lake.bronze, _landed(spark, data_dir))
+    return jobs.load_bronze(spark, lake)
+
+
+def ingest_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.ingest_responses(spark, _responses(spark, data_dir), _lake(spark))
+
+
+def rebuild_from_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    lake = _lake(spark)
+    S.write_bronze(spark, lake.bronze, _landed(spark, data_dir))
+    return jobs.rebuild_from_bronze(spark, lake)
+
+
+def run_cycle(spark: SparkSession, data_dir: str, cut: str = CUT) -> DataFrame:
+    """One cycle on top of stored history: silver and gold hold the ticks loaded before ``cut``
+    and bronze the landing log; the replies landed at or after ``cut`` are the cycle's input.
+
+    Returns the cycle's data-test report.
+    """
+    lake = _lake(spark)
+    ticks = _ticks(spark, data_dir)
+    stored = _stored(ticks, cut)
+    S.append_silver(stored, lake.silver)
+    S.overwrite_gold(trends.trends(prices.all_prices(stored)), lake.gold)
+    S.write_bronze(spark, lake.bronze, _landed(spark, data_dir))
+    responses = _responses(spark, data_dir).where(F.col("landed_at") >= F.expr(f"TIMESTAMP'{cut}+00:00'"))
+    out = jobs.run_cycle(spark, responses, lake, purge_before_ms=PURGE_BEFORE_MS)
+    return out["quality"]
+
+
+# DuckDB statements of what the stored-table queries return, over the same input tables.
+
+SILVER_APPEND_SQL = "SELECT id, symbol, price, volume, event_time, loaded_at FROM ticks"
+SILVER_SCAN_SQL = f"{SILVER_APPEND_SQL} WHERE symbol = 'BTC'"
+SILVER_RESET_SQL = f"{SILVER_APPEND_SQL} WHERE false"
+RETENTION_PURGE_SQL = f"{SILVER_APPEND_SQL} WHERE event_time >= {PURGE_BEFORE_MS} OR event_time IS NULL"
+JDBC_ROUNDTRIP_SQL = SILVER_APPEND_SQL
+VIEW_PUBLISH_SQL = prices.ALL_PRICES_SQL

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,15 +24,21 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints; raises when none is set."""
-    d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        d = spark.conf.get("spark.checkpoint.dir", None)
-        if d:
-            spark.sparkContext.setCheckpointDir(d)
+    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+
+    Only a local session without that setting gets a new temporary folder of
+    its own; on a cluster a missing setting raises, as executor-local folders
+    would not survive the loss of an executor.
+    """
+    sc = spark.sparkContext
+    d = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not d and sc.master.startswith("local"):
+        d = tempfile.mkdtemp(prefix="tickflow-checkpoints-")
     if not d:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    return d
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(d)
+    return sc.getCheckpointDir() or d
 
 
 def fresh_database(spark: SparkSession, prefix: str = "tickflow") -> str:
