@@ -99,6 +99,17 @@ def _read(spark: SparkSession, path: str, schema: StructType, fmt: str = "parque
         raise
 
 
+def _clustered(df: DataFrame, by: tuple[str, ...] | list[str], order: tuple[str, ...] | list[str]) -> DataFrame:
+    """Groups rows by their folder columns for writing, sorted by ``order`` inside each file.
+
+    The rebalance hint shuffles on the folder columns, so each folder gets few
+    files rather than one per upstream task; with adaptive execution a folder
+    holding a large share of all rows is split across several tasks and small
+    ones are merged.
+    """
+    return df.hint("rebalance", *by).sortWithinPartitions(*by, *order)
+
+
 def _cut(df: DataFrame) -> DataFrame:
     """Materialises ``df`` in the checkpoint folder so a later overwrite may replace its inputs."""
     return df.checkpoint(eager=True)
@@ -178,7 +189,7 @@ def append_silver(
         "id", "price", "volume", "event_time", "loaded_at", src.alias("source"), "symbol",
         epoch_ms_date("event_time").alias("event_date"),
     )
-    clustered = rows.repartition(*by).sortWithinPartitions(*by, "symbol", "event_time")
+    clustered = _clustered(rows, by, ("symbol", "event_time"))
     clustered.write.mode("append").partitionBy(*by).parquet(path)
 
 
@@ -208,7 +219,7 @@ def purge_silver(spark: SparkSession, path: str, cutoff_ms: int | None, by: tupl
     # Boundary folders are replaced by their kept rows; a folder left with no
     # rows would stay behind under dynamic overwrite, so those are deleted.
     emptied = _cut(touched.join(kept.select(*by).distinct(), list(by), "left_anti"))
-    kept.select(*SILVER_SCHEMA.fieldNames()).repartition(*by).sortWithinPartitions(*by, "symbol", "event_time").write.mode(
+    _clustered(kept.select(*SILVER_SCHEMA.fieldNames()), by, ("symbol", "event_time")).write.mode(
         "overwrite"
     ).option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
     _delete_partitions(spark, path, emptied)
@@ -241,6 +252,11 @@ def with_event_date(trends: DataFrame) -> DataFrame:
     return trends.select(*TREND_COLUMNS, utc_date("event_time").alias("event_date"))
 
 
+def _gold_rows(trends: DataFrame) -> DataFrame:
+    """Trend rows with their date, grouped by date folder and sorted by symbol and time."""
+    return _clustered(with_event_date(trends), ["event_date"], ["symbol", "event_time"])
+
+
 def read_gold(spark: SparkSession, path: str) -> DataFrame:
     """All of gold; a gold table that does not exist yet is no rows with gold's columns."""
     return _read(spark, path, GOLD_SCHEMA).select(*GOLD_SCHEMA.fieldNames())
@@ -248,7 +264,7 @@ def read_gold(spark: SparkSession, path: str) -> DataFrame:
 
 def overwrite_gold(trends: DataFrame, path: str) -> None:
     """Replaces all of gold with ``trends``, partitioned by event date."""
-    with_event_date(trends).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
+    _gold_rows(trends).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
         "event_date"
     ).parquet(path)
 
@@ -264,20 +280,20 @@ def upsert_gold(spark: SparkSession, path: str, batch: DataFrame, null_time_matc
 
     rows = with_event_date(batch)
     if not _exists(spark, path):
-        rows.write.mode("overwrite").partitionBy("event_date").parquet(path)
+        _gold_rows(batch).write.mode("overwrite").partitionBy("event_date").parquet(path)
         return
     gold = read_gold(spark, path)
     dates = rows.select("event_date").distinct()
     touched = gold.join(dates, gold["event_date"].eqNullSafe(dates["event_date"]), "left_semi")
     merged = _cut(upsert(touched.select(*TREND_COLUMNS), rows.select(*TREND_COLUMNS), null_time_matches))
-    with_event_date(merged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+    _gold_rows(merged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "event_date"
     ).parquet(path)
 
 
 def replace_gold_dates(spark: SparkSession, path: str, rows: DataFrame) -> None:
     """Overwrites the gold date partitions present in ``rows``; other dates stay as they are."""
-    with_event_date(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+    _gold_rows(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "event_date"
     ).parquet(path)
 
@@ -316,7 +332,12 @@ def write_bronze(spark: SparkSession, path: str, objects: DataFrame) -> None:
     else:
         log = new.drop("landed_date")
     merged = _cut(bronze_current(log).withColumn("landed_date", key_date(F.col("object_key"))))
-    merged.repartition("pair", "landed_date").write.mode("overwrite").option(
+    # A (pair, date) folder holds at most one object per minute key, so a hash
+    # split on the folder columns cannot skew. The explicit task count keeps
+    # adaptive execution from folding a small write into one task that then
+    # writes every folder in turn.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    merged.repartition(tasks, "pair", "landed_date").write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
     ).option("timestampFormat", JSON_TIME_FORMAT).partitionBy("pair", "landed_date").json(path)
 
