@@ -231,7 +231,10 @@ def numeric_cast(responses: DataFrame) -> DataFrame:
 
 def json_encode(ticks: DataFrame) -> DataFrame:
     """Each tick as a JSON object; decimals keep all eight places, times are ISO-8601."""
-    return ticks.select("id", F.to_json(F.struct("id", "symbol", "price", "volume", "event_time", "loaded_at")).alias("json"))
+    # Load times keep all six fractional digits; the default format stops at milliseconds.
+    options = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    record = F.struct("id", "symbol", "price", "volume", "event_time", "loaded_at")
+    return ticks.select("id", F.to_json(record, options).alias("json"))
 
 
 def watchlist_json(watchlist: Sequence[str] = WATCHLIST) -> Column:
