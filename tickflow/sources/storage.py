@@ -3,12 +3,11 @@
 * bronze: raw ticker objects as JSON lines, partitioned by pair and the date
   of the object key's minute. A key always lives in one partition, so a key
   written again replaces its earlier object by rewriting that partition only.
-* silver: typed ticks as Parquet, partitioned by event date with each date's
-  rows clustered by symbol, so a retention purge drops whole date folders and
-  a one-symbol read skips other symbols' row groups by their Parquet
-  statistics. Hundreds of long-tail symbols would otherwise make one tiny
-  folder per (symbol, date); ``by=("symbol", "event_date")`` gives that layout
-  where each symbol's day is large enough to fill its own files.
+* silver: typed ticks as Parquet, partitioned by symbol and event date, so a
+  one-symbol read lists and opens only that symbol's folders and a retention
+  purge drops whole folders. Rows are range-split on (symbol, date, time)
+  before writing, so each folder gets a few sorted files and a symbol-day
+  holding a large share of all ticks is cut across several tasks.
 * gold: the trend series as Parquet, partitioned by event date; upserts and
   backfills rewrite only the dates they touch (dynamic partition overwrite).
 * quarantine: objects that could not become ticks, with the reason.
@@ -23,8 +22,9 @@ Writers are assumed to be one job at a time per table.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
@@ -110,6 +110,20 @@ def _clustered(df: DataFrame, by: tuple[str, ...] | list[str], order: tuple[str,
     return df.hint("rebalance", *by).sortWithinPartitions(*by, *order)
 
 
+def _ranged(df: DataFrame, by: tuple[str, ...] | list[str], order: tuple[str, ...] | list[str]) -> DataFrame:
+    """Range-splits rows on their folder columns then ``order`` for writing, sorted inside each file.
+
+    Each task takes one contiguous range, so a folder gets files from only the
+    few tasks whose ranges cover it, and a folder holding a large share of all
+    rows spreads over several tasks because the bounds also cut ``order``. The
+    explicit task count keeps adaptive execution from folding a small write
+    into one task that then writes every folder in turn.
+    """
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = [*by, *[c for c in order if c not in by]]
+    return df.repartitionByRange(tasks, *keys).sortWithinPartitions(*keys)
+
+
 def _cut(df: DataFrame) -> DataFrame:
     """Materialises ``df`` in the checkpoint folder so a later overwrite may replace its inputs."""
     return df.checkpoint(eager=True)
@@ -147,7 +161,7 @@ class Lake:
 
 # Silver.
 
-SILVER_PARTITIONS = ("event_date",)
+SILVER_PARTITIONS = ("symbol", "event_date")
 
 
 def create_silver(spark: SparkSession, path: str, by: tuple[str, ...] = SILVER_PARTITIONS) -> None:
@@ -180,16 +194,16 @@ def append_silver(
 ) -> None:
     """Appends ticks, each routed to its partition folder; nothing is deduplicated.
 
-    Rows are clustered by the partition columns first, so each folder gets
-    one file per writing task instead of one per task and folder, and sorted
-    by symbol and time inside, which keeps each row group to few symbols.
+    Rows are range-split on the partition columns and time first (see
+    :func:`_ranged`), so each folder gets a few files sorted by time instead
+    of one per upstream task.
     """
     src = F.col(source) if source else F.lit(None).cast("string")
     rows = ticks.select(
         "id", "price", "volume", "event_time", "loaded_at", src.alias("source"), "symbol",
         epoch_ms_date("event_time").alias("event_date"),
     )
-    clustered = _clustered(rows, by, ("symbol", "event_time"))
+    clustered = _ranged(rows, by, ("symbol", "event_time"))
     clustered.write.mode("append").partitionBy(*by).parquet(path)
 
 
@@ -218,8 +232,10 @@ def purge_silver(spark: SparkSession, path: str, cutoff_ms: int | None, by: tupl
     touched = boundary.select(*by).distinct()
     # Boundary folders are replaced by their kept rows; a folder left with no
     # rows would stay behind under dynamic overwrite, so those are deleted.
-    emptied = _cut(touched.join(kept.select(*by).distinct(), list(by), "left_anti"))
-    _clustered(kept.select(*SILVER_SCHEMA.fieldNames()), by, ("symbol", "event_time")).write.mode(
+    left = kept.select(*by).distinct()
+    same = [touched[c].eqNullSafe(left[c]) for c in by]
+    emptied = _cut(touched.join(left, same[0] if len(same) == 1 else reduce(Column.__and__, same), "left_anti"))
+    _ranged(kept.select(*SILVER_SCHEMA.fieldNames()), by, ("symbol", "event_time")).write.mode(
         "overwrite"
     ).option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
     _delete_partitions(spark, path, emptied)
