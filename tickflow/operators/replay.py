@@ -78,11 +78,15 @@ def replay_trends(
     Each row carries the values of the cycle that added it; rows are never rewritten.
     """
     cycles = cycle_marks(ticks, origin, interval_seconds)
-    first = cycles.where(F.col("j") == 0).select("cycle").first()
+    first = cycles.where(F.col("j") == 0).select("cycle", "m").first()
     if first is None:
         return with_trends(all_prices(ticks.limit(0)), rows=rows)
     cycle = load_cycle(F.col("loaded_at"), origin, interval_seconds)
     initial = with_trends(all_prices(ticks.where(cycle == F.lit(first["cycle"]))), rows=rows)
+    if first["m"] is None:
+        # The first build holds only NULL times, so gold's mark stays NULL and
+        # no later refresh can add a row.
+        return initial.select(*TREND_COLUMNS)
 
     adding = cycles.where((F.col("j") > 0) & (F.col("m") > F.col("m_prev")))
     lo = F.col("m_prev") - F.lit(lookback_seconds)
@@ -100,7 +104,9 @@ def replay_trends(
         .groupBy("symbol", "s", "cycle")
         .agg(F.max("price").alias("price"))
     )
-    dense = F.broadcast(cycles.select("cycle", F.col("j").alias("jc")))
+    dense = cycles.select("cycle", F.col("j").alias("jc"))
+    if cycles.count() <= BROADCAST_CYCLES:
+        dense = F.broadcast(dense)
     loads = loads.join(dense, "cycle").withColumn("bucket", F.floor(F.col("s") / b))
     seen = (
         loads.join(slices, "bucket")
