@@ -211,3 +211,20 @@ def test_json_encode_round_trips(spark, folder):
     back = ingest.json_encode(ticks).select(F.from_json("json", schema).alias("t")).select("t.*")
     assert back.exceptAll(ticks.select(*back.columns)).count() == 0
     assert ticks.select(*back.columns).exceptAll(back).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_load_and_rejects_over_the_landing_log_match_python(spark, folder):
+    from tickflow.plans import queries as Q
+
+    d = data_dir(folder)
+    log = [
+        (r["pair"], r["object_key"], r["landed_at"], r["payload"])
+        for r in spark.read.parquet(os.path.join(d, "landed_objects.parquet")).collect()
+    ]
+    want_ok, want_rej = _brute_load(log)
+    loaded = Q.load_bronze_to_silver(spark, d)
+    got = sorted(((r["symbol"], r["price"], r["volume"], r["event_time"]) for r in loaded.collect()), key=repr)
+    assert got == want_ok
+    rejected = {r["object_key"]: r["reason"] for r in Q.ingest_rejects(spark, d).collect()}
+    assert rejected == want_rej
