@@ -265,7 +265,9 @@ def _delete_partitions(spark: SparkSession, path: str, parts: DataFrame) -> None
 # Gold.
 
 def with_event_date(trends: DataFrame) -> DataFrame:
-    return trends.select(*TREND_COLUMNS, utc_date("event_time").alias("event_date"))
+    """Trend rows in gold's column types, with their date; every file of gold then has one schema."""
+    typed = [F.col(f.name).cast(f.dataType).alias(f.name) for f in GOLD_SCHEMA.fields if f.name != "event_date"]
+    return trends.select(*typed, utc_date("event_time").alias("event_date"))
 
 
 def _gold_rows(trends: DataFrame) -> DataFrame:
