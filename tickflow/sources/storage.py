@@ -202,7 +202,7 @@ def append_silver(
     rows = ticks.select(
         "id", "price", "volume", "event_time", "loaded_at", src.alias("source"), "symbol",
         epoch_ms_date("event_time").alias("event_date"),
-    )
+    ).select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SILVER_SCHEMA.fields])
     clustered = _ranged(rows, by, ("symbol", "event_time"))
     clustered.write.mode("append").partitionBy(*by).parquet(path)
 
