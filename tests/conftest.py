@@ -1,29 +1,12 @@
-"""Shared fixtures: a local Spark session and the folder of test tables."""
+"""Shared fixture: a local Spark session for the tests."""
 
 from __future__ import annotations
 
-import datetime as dt
-import decimal
-import math
-import os
 import tempfile
-from collections import Counter
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["ticks", "pairs", "ticker_responses", "landed_objects", "legacy_prices"]
-
-
-def data_root() -> str:
-    """The folder holding sf0.001, sf0.01, sf0.1 and odd, from TEST_DATA_DIR."""
-    return os.environ["TEST_DATA_DIR"]
-
-
-def data_dir(name: str) -> str:
-    return os.path.join(data_root(), name)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -40,42 +23,3 @@ def spark():
     if not session.sparkContext.getCheckpointDir() and not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tickflow-test-checkpoints-"))
     yield session
-
-
-def duck_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        path = os.path.join(folder, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    rel = con.execute(sql)
-    return [d[0] for d in rel.description], rel.fetchall()
-
-
-def norm(v):
-    if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v.isoformat()
-    if isinstance(v, dt.date):
-        return v.isoformat()
-    if isinstance(v, decimal.Decimal):
-        return format(v.normalize(), "f")
-    if isinstance(v, float):
-        return "nan" if math.isnan(v) else float(f"{v:.9g}")
-    return v
-
-
-def as_bag(rows) -> Counter:
-    return Counter(tuple(norm(x) for x in r) for r in rows)
-
-
-def assert_same_rows(df, folder: str, sql: str) -> None:
-    """The DataFrame holds exactly the rows of the DuckDB statement, as a multiset."""
-    cols, expected = duck_rows(folder, sql)
-    assert [c.lower() for c in df.columns] == [c.lower() for c in cols]
-    got, want = as_bag(df.collect()), as_bag(expected)
-    only_got = list((got - want).elements())[:3]
-    only_want = list((want - got).elements())[:3]
-    assert got == want, f"only in Spark: {only_got}; only in DuckDB: {only_want}"

@@ -20,7 +20,7 @@ from tickflow.operators import ingest
 from tickflow.plans import jobs
 from tickflow.sources import storage as S
 
-from conftest import data_dir
+from support import data_dir
 
 T0 = dt.datetime(2026, 1, 10, 12, 0, tzinfo=dt.timezone.utc)
 

@@ -15,7 +15,7 @@ from tickflow.operators import trends
 from tickflow.plans import queries as Q
 from tickflow.sources import storage as S
 
-from conftest import data_dir
+from support import data_dir
 
 
 def plan(df, mode: str = "simple") -> str:

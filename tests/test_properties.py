@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tickflow.operators import prices, trends
 from tickflow.sources import storage as S
 
-from conftest import data_dir
+from support import data_dir
 
 
 def _ticks(spark):
