@@ -45,12 +45,11 @@ def lookback_bounds(gold: DataFrame, lookback_seconds: int = LOOKBACK_SECONDS) -
 def hwm_compare(prices: DataFrame, gold: DataFrame) -> DataFrame:
     """Every per-second row with the mark and whether it lies strictly after it.
 
-    The one-row mark is cross-joined by broadcast; its size is fixed at one row.
+    The mark is one aggregate value, fetched first and compared as a literal.
     """
-    mark = F.broadcast(high_water_mark(gold))
-    return prices.crossJoin(mark).select(
-        "symbol", "event_time", "hwm", (F.col("event_time") > F.col("hwm")).alias("is_new")
-    )
+    micros = gold.agg(F.max(F.unix_micros("event_time")).alias("m")).first()["m"]
+    hwm = F.timestamp_micros(F.lit(micros).cast("long")) if micros is not None else F.lit(None).cast("timestamp")
+    return prices.select("symbol", "event_time", hwm.alias("hwm"), (F.col("event_time") > hwm).alias("is_new"))
 
 
 def _at(seconds: int) -> Column:

@@ -45,10 +45,13 @@ def land_responses(
 # Silver.
 
 def next_ids(rows: DataFrame, start: DataFrame, order: list[Column], name: str = "id") -> DataFrame:
-    """Numbers ``rows`` 1, 2, ... in ``order`` and adds the one-row ``start`` offset (column ``base``)."""
+    """Numbers ``rows`` 1, 2, ... in ``order`` and adds the one-row ``start`` offset (column ``base``).
+
+    The offset is one aggregate value, fetched first and added as a literal.
+    """
     numbered = number_rows(rows, order, name="_n")
-    base = F.broadcast(start.select(F.coalesce(F.col("base"), F.lit(0)).alias("_base")))
-    return numbered.crossJoin(base).withColumn(name, F.col("_base") + F.col("_n")).drop("_base", "_n")
+    base = start.select(F.coalesce(F.col("base"), F.lit(0)).cast("long").alias("b")).first()["b"]
+    return numbered.withColumn(name, F.lit(base).cast("long") + F.col("_n").cast("long")).drop("_n")
 
 
 def load_objects(
