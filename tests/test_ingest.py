@@ -228,3 +228,42 @@ def test_load_and_rejects_over_the_landing_log_match_python(spark, folder):
     assert got == want_ok
     rejected = {r["object_key"]: r["reason"] for r in Q.ingest_rejects(spark, d).collect()}
     assert rejected == want_rej
+
+
+def test_quarantine_report_counts_like_python(spark):
+    from collections import Counter
+
+    from tickflow.operators import quality
+
+    # Made-up quarantine rows: repeated rows, a NULL pair and two days per pair.
+    d1, d2 = dt.datetime(2026, 1, 10, 23, 59, 59), dt.datetime(2026, 1, 11, 0, 0, 1)
+    rows = [
+        ("a", "BTCUSDT", d1, "{", "bad_json", "s1"),
+        ("a", "BTCUSDT", d1, "{", "bad_json", "s1"),
+        ("b", "BTCUSDT", d2, "{}", "bad_json", "s2"),
+        ("c", "BTCUSDT", d2, "{}", "unknown_symbol", "s3"),
+        ("d", None, d1, "{}", "unknown_symbol", "s4"),
+    ]
+    q = spark.createDataFrame(rows, S.QUARANTINE_SCHEMA)
+    got = {(r["pair"], r["reason"], r["landed_date"]): r["objects"] for r in quality.quarantine_report(q).collect()}
+    want = Counter((p, reason, at.date()) for _, p, at, _, reason, _ in rows)
+    assert got == dict(want)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_quarantine_report_over_the_landing_log_matches_python(spark, folder):
+    from collections import Counter
+
+    from tickflow.plans import queries as Q
+
+    d = data_dir(folder)
+    log = [
+        (r["pair"], r["object_key"], r["landed_at"], r["payload"])
+        for r in spark.read.parquet(os.path.join(d, "landed_objects.parquet")).collect()
+    ]
+    _, want_rej = _brute_load(log)
+    report = Q.quarantine_report(spark, d).collect()
+    per_reason = Counter()
+    for r in report:
+        per_reason[r["reason"]] += r["objects"]
+    assert dict(per_reason) == dict(Counter(want_rej.values()))

@@ -92,3 +92,15 @@ WITH p AS (
 )
 SELECT check_name, failures, failures = 0 AS passed FROM r
 """
+
+
+def quarantine_report(quarantine: DataFrame) -> DataFrame:
+    """Quarantined objects counted per pair, reason and landing date (UTC), to watch the feed.
+
+    A plain grouped count: each map task pre-counts its groups, so a pair that
+    floods the quarantine adds one partial row per task to the shuffle.
+    """
+    return quarantine.groupBy(
+        "pair", "reason", F.to_date("landed_at").alias("landed_date")
+    ).agg(F.count(F.lit(1)).alias("objects"), F.min("landed_at").alias("first_landed_at"),
+          F.max("landed_at").alias("last_landed_at"))

@@ -117,3 +117,25 @@ SELECT symbol, CAST(row_number() OVER (ORDER BY min(pos)) AS INTEGER) AS positio
        max(event_time) AS last_event_time
 FROM g GROUP BY symbol
 """
+
+
+def gold_asof(gold: DataFrame, at) -> DataFrame:
+    """Each symbol's gold row in force at ``at``: its newest row with ``event_time <= at``.
+
+    ``at`` is a timestamp Column. Rows with a NULL time are never in force. The
+    pick is a ``max`` over a struct led by ``event_time`` (unique per symbol in
+    gold), so every map task keeps one row per symbol before the shuffle and a
+    symbol holding a third of gold costs no more than any other.
+    """
+    cols = [c for c in gold.columns if c not in ("symbol", "event_time")]
+    newest = F.max(F.struct("event_time", *cols)).alias("_row")
+    picked = gold.where(F.col("event_time") <= at).groupBy("symbol").agg(newest)
+    return picked.select("symbol", *[F.col(f"_row.{c}").alias(c) for c in ("event_time", *cols)]).select(*gold.columns)
+
+
+GOLD_ASOF_SQL = f"""
+SELECT symbol, price, event_time, moving_avg_10, price_diff FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY event_time DESC) AS rn
+  FROM ({_GOLD}) WHERE event_time <= TIMESTAMPTZ '2026-02-16 00:00:00+00'
+) WHERE rn = 1
+"""

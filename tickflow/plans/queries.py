@@ -152,6 +152,18 @@ def nth_latest_price(spark: SparkSession, data_dir: str, offset: int = 1) -> Dat
     return serving.nth_latest_price(gold(spark, data_dir), offset)
 
 
+def gold_history_asof(spark: SparkSession, data_dir: str, at: str = CUT) -> DataFrame:
+    """Each symbol's gold row in force at ``at`` (UTC), for point-in-time dashboards.
+
+    The trend measures look only at earlier seconds of a symbol, so the series
+    is cut at ``at`` before they are computed; rows up to ``at`` come out the
+    same as in a full build, and later seconds are never windowed.
+    """
+    instant = F.expr(f"TIMESTAMP'{at}+00:00'")
+    series = _series(spark, data_dir).where(F.col("event_time") <= instant)
+    return serving.gold_asof(trends.trends(series), instant)
+
+
 def trends_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.trends_newest_first(gold(spark, data_dir))
 
@@ -426,6 +438,14 @@ def load_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.load_bronze(spark, lake)
 
 
+def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores the landing log in bronze, loads it, and reports the quarantine the load left."""
+    lake = _lake(spark)
+    S.write_bronze(spark, lake.bronze, _landed(spark, data_dir))
+    jobs.load_bronze(spark, lake)
+    return quality.quarantine_report(S.read_quarantine(spark, lake.quarantine))
+
+
 def ingest_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.ingest_responses(spark, _responses(spark, data_dir), _lake(spark))
 
