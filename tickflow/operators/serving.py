@@ -139,3 +139,13 @@ SELECT symbol, price, event_time, moving_avg_10, price_diff FROM (
   FROM ({_GOLD}) WHERE event_time <= TIMESTAMPTZ '2026-02-16 00:00:00+00'
 ) WHERE rn = 1
 """
+
+
+def alerts_newest_first(alerts: DataFrame) -> DataFrame:
+    """Stored alerts with their serving position: newest first, then by symbol.
+
+    Alerts are keyed by (symbol, event_time), so the order is total. A table
+    never written reads as no rows.
+    """
+    order = [F.desc_nulls_first("event_time"), F.asc_nulls_last("symbol")]
+    return number_rows(alerts, order, name="position")

@@ -354,6 +354,15 @@ def price_jump_alerts(spark: SparkSession, data_dir: str, cut: str = CUT) -> Dat
     return jobs.alert_on_jumps(spark, _new(ticks, cut), lake)
 
 
+def alerts_scan(spark: SparkSession, data_dir: str, cut: str = CUT) -> DataFrame:
+    """The alerts table for serving, newest first, after the alert job ran on the new ticks."""
+    lake = _lake(spark)
+    ticks = _ticks(spark, data_dir)
+    S.overwrite_gold(_stored_gold(spark, data_dir, cut), lake.gold)
+    jobs.alert_on_jumps(spark, _new(ticks, cut), lake)
+    return serving.alerts_newest_first(S.read_alerts(spark, lake.alerts))
+
+
 # Silver maintenance.
 
 def tick_defaults(spark: SparkSession, data_dir: str, cut: str = CUT) -> DataFrame:
