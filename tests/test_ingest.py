@@ -267,3 +267,32 @@ def test_quarantine_report_over_the_landing_log_matches_python(spark, folder):
     for r in report:
         per_reason[r["reason"]] += r["objects"]
     assert dict(per_reason) == dict(Counter(want_rej.values()))
+
+
+def test_quarantine_report_of_a_load_with_bad_objects_matches_python(spark):
+    from collections import Counter
+
+    from tickflow.operators import quality
+
+    d = data_dir("odd")
+    log = [
+        (r["pair"], r["object_key"], r["landed_at"], r["payload"])
+        for r in spark.read.parquet(os.path.join(d, "landed_objects.parquet")).collect()
+    ]
+    # Made-up broken objects landed beside the real log: cut-off JSON, a bad number, an unlisted asset.
+    log += [
+        ("BTCUSDT", "BTCUSDT/2026/01/10/0001.json", T0, ticker()[:-5]),
+        ("ETHUSDT", "ETHUSDT/2026/01/11/0002.json", T0 + dt.timedelta(days=1), ticker(symbol="ETHUSDT", last="x")),
+        ("SOLUSDT", "SOLUSDT/2026/01/11/0003.json", T0 + dt.timedelta(days=1), ticker(symbol="FOOUSDT")),
+    ]
+    objects = spark.createDataFrame(log, "pair STRING, object_key STRING, landed_at TIMESTAMP, payload STRING")
+    lake = S.Lake(tempfile.mkdtemp(prefix="tickflow-lake-"))
+    S.write_bronze(spark, lake.bronze, objects)
+    jobs.load_bronze(spark, lake)
+    report = quality.quarantine_report(S.read_quarantine(spark, lake.quarantine)).collect()
+    _, want_rej = _brute_load(log)
+    assert want_rej
+    got = Counter()
+    for r in report:
+        got[r["reason"]] += r["objects"]
+    assert dict(got) == dict(Counter(want_rej.values()))
