@@ -157,10 +157,14 @@ def gold_history_asof(spark: SparkSession, data_dir: str, at: str = CUT) -> Data
 
     The trend measures look only at earlier seconds of a symbol, so the series
     is cut at ``at`` before they are computed; rows up to ``at`` come out the
-    same as in a full build, and later seconds are never windowed.
+    same as in a full build, and later seconds are never windowed. The raw
+    millisecond bound keeps every tick of a second up to ``at`` and is pushed
+    to the scan, so row groups of later ticks are skipped.
     """
     instant = F.expr(f"TIMESTAMP'{at}+00:00'")
-    series = _series(spark, data_dir).where(F.col("event_time") <= instant)
+    at_second = int(dt.datetime.fromisoformat(at).replace(tzinfo=dt.timezone.utc).timestamp())
+    ticks = _ticks(spark, data_dir).where(F.col("event_time") < F.lit((at_second + 1) * 1000))
+    series = prices.all_prices(ticks).where(F.col("event_time") <= instant)
     return serving.gold_asof(trends.trends(series), instant)
 
 
