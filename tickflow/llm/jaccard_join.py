@@ -1,20 +1,20 @@
-"""Groups of near-duplicate texts by an exact join in the metric space of Jaccard distances.
+"""Groups of near-duplicate texts by an exact join in the metric space of their shingle sets.
 
-Texts are sets of word shingles; two are linked if their distance is at most a
-quarter. Equal sets are one point of the space.
+Two sets are linked if their Jaccard distance is at most a quarter, which is the same as
+``7 * difference <= size + size`` for the number of shingles that only one of them has.
+That difference is a metric as well. Equal sets are one point of the space.
 
 1. *Regions.* Shingles are ranked in random orders, and each point belongs to the
-   region of the first of its shingles in ``ROWS`` orders at once. This is repeated
-   ``BANDS`` times with new orders; linked points then share no region with a
-   probability below 1e-9.
-2. *Pivots.* Every region has a pivot, to which the distances of its other points are
-   measured exactly.
-3. *Windows.* Two points of a region can be linked only if their distances to its
-   pivot differ by at most a quarter (triangle inequality). Points already connected
-   need no further test. What is left of a region is joined again with new pivots, taken
-   from its smallest parts, until all of its points are connected or told apart.
-
-Regions never meet in one task: all steps are joins and aggregations of single rows.
+   region of its first shingles in ``ROWS`` orders. This is repeated ``BANDS`` times with
+   new orders; linked points then share no region with a probability below 1e-9.
+   Points that share no region, or have too many shingles of their own, have no links.
+2. *Pivots.* The distances from every region's pivot to its other points are measured.
+3. *Windows.* By the triangle inequality, two points are as far apart as their distances
+   to the pivot differ. Shingles that no other point has make the bound sharper. Only
+   points within reach that aren't connected yet are joined again, with new pivots taken from
+   the region's smallest parts, until all its points are connected or told apart.
+
+A region's points never meet in one task: all steps are joins and aggregations of rows.
 """
 
 from __future__ import annotations
@@ -32,12 +32,11 @@ from tickflow.llm.components import connected_components
 from tickflow.llm.shingles import scramble, shingle_set
 from tickflow.sources.tables import checkpoint_dir, read_table
 
-#: Links have at least this share of common shingles, as a fraction of whole numbers.
-SIMILARITY = (75, 100)
-REACH = 1 - SIMILARITY[0] / SIMILARITY[1]
-ROWS, BANDS = 5, 77
-#: Pivots of a region in the second and later passes.
-PIVOTS = 32
+#: Links have at least this share of common shingles, in percent.
+SIMILARITY = 75
+ROWS, BANDS = 3, 38
+#: New pivots of a region in its second pass; each later pass takes four times as many.
+PIVOTS = 128
 #: Shingles of a text taken at once when it is dealt to regions.
 BLOCK = 4096
 
@@ -93,25 +92,43 @@ def _shingle_sets(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(batches, "point long, shingles binary")
 
 
-def _distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) with their exact ``distance`` and whether they are ``linked``."""
+def _own_shingles(sets: DataFrame) -> DataFrame:
+    """``point``, ``size`` and ``own``, the number of its shingles that no other point has."""
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
-            distances, linked = [], []
+            for point, shingles in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                values = np.frombuffer(shingles, np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(values), point)), pa.array(values)], names=["point", "shingle"]
+                )
+
+    rows = sets.mapInArrow(batches, "point long, shingle long")
+    owners = rows.groupBy("shingle").agg(F.min("point").alias("point"), F.max("point").alias("last"))
+    own = owners.where("point = last").groupBy("point").agg(F.count("*").alias("own"))
+    size = (F.octet_length("shingles") / 8).cast("long").alias("size")
+    return sets.select("point", size).join(own, "point", "left").select("point", "size", F.coalesce("own", F.lit(0)).alias("own"))
+
+
+def _differences(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) with ``difference``, the shingles of only one, and whether they are ``linked``."""
+
+    def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rows:
+            differences, linked = [], []
             for left, right in zip(*(c.to_pylist() for c in batch.columns[2:]), strict=True):
                 left, right = np.frombuffer(left, np.uint64), np.frombuffer(right, np.uint64)
                 common = len(np.intersect1d(left, right, assume_unique=True))
-                union = len(left) + len(right) - common
-                distances.append(1 - common / union)
-                linked.append(SIMILARITY[1] * common >= SIMILARITY[0] * union)
+                total = len(left) + len(right)
+                differences.append(total - 2 * common)
+                linked.append(100 * common >= SIMILARITY * (total - common))
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:2], pa.array(distances, pa.float64()), pa.array(linked, pa.bool_())],
-                names=["a", "b", "distance", "linked"],
+                [*batch.columns[:2], pa.array(differences, pa.int64()), pa.array(linked, pa.bool_())],
+                names=["a", "b", "difference", "linked"],
             )
 
     rows = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
-    return rows.select("a", "b", "left", "right").mapInArrow(batches, "a long, b long, distance double, linked boolean")
+    return rows.select("a", "b", "left", "right").mapInArrow(batches, "a long, b long, difference long, linked boolean")
 
 
 def _open_regions(members: DataFrame) -> DataFrame:
@@ -120,56 +137,73 @@ def _open_regions(members: DataFrame) -> DataFrame:
     return members.join(parts.where("low < high").select("region"), "region", "left_semi")
 
 
+def _candidates(points: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The points that may have links, as rows (point, regions, size, own), and their sets."""
+    placed = points.where("point IS NOT NULL").select("point", F.explode("regions").alias("region"))
+    shared = placed.groupBy("region").agg(F.min("point").alias("low"), F.max("point").alias("high"))
+    chosen = placed.join(shared.where("low < high"), "region", "left_semi").select("point").distinct()
+    chosen = points.join(chosen, "point").groupBy("point").agg(F.min(F.struct("key", "regions")).alias("row"))
+    chosen = chosen.select("point", "row.*").checkpoint()
+    rows = texts.join(chosen.select("point", "key"), "key").select("point", "text").dropDuplicates(["point"])
+    sets = _shingle_sets(rows).checkpoint()
+    candidates = chosen.join(_own_shingles(sets), "point").where(100 * (F.col("size") - F.col("own")) >= SIMILARITY * F.col("size"))
+    return candidates.select("point", "regions", "size", "own").checkpoint(), sets
+
+
 def _link(points: DataFrame, texts: DataFrame) -> DataFrame:
-    """``point`` and ``component`` of all points that are linked with another."""
-    members = points.where("point IS NOT NULL").select("point", F.explode("regions").alias("region"))
-    pivots = members.groupBy("region").agg(F.min("point").alias("pivot"), F.max("point").alias("last"))
-    members = members.join(pivots.where("pivot < last").drop("last"), "region").distinct().checkpoint()
-
-    chosen = members.select("point").distinct()
-    rows = points.join(chosen, "point").groupBy("point").agg(F.min("key").alias("key"))
-    texts = rows.join(texts.select("key", "text"), "key").select("point", "text").dropDuplicates(["point"])
-    sets = _shingle_sets(texts).checkpoint()
-
-    pairs = members.where("point <> pivot").select(F.col("point").alias("a"), F.col("pivot").alias("b")).distinct()
-    found = _distances(pairs, sets).checkpoint()
-    to_pivot = found.select(F.col("a").alias("point"), F.col("b").alias("pivot"), "distance")
+    """``node``, a point with links, and ``component``, the smallest point that they reach."""
+    candidates, sets = _candidates(points, texts)
+    members = candidates.withColumn("region", F.explode("regions"))
+    central = F.min(F.struct("own", "point"))["point"].alias("pivot")
+    pivots = members.groupBy("region").agg(central, F.min("point").alias("low"), F.max("point").alias("high"))
+    members = members.join(pivots.where("low < high").select("region", "pivot"), "region").where("point <> pivot")
+    found = _differences(members.select(F.col("point").alias("a"), F.col("pivot").alias("b")).distinct(), sets).checkpoint()
     links = found.where("linked").select("a", "b")
     components = connected_components(links)
     members = (
-        members.join(to_pivot, ["point", "pivot"])  # the pivots themselves are done
+        members.join(found.select(F.col("a").alias("point"), F.col("b").alias("pivot"), "difference"), ["point", "pivot"])
         .join(components.toDF("point", "component"), "point", "left")
-        .select("region", "point", "distance", F.coalesce("component", "point").alias("component"))
+        .select("region", "point", "regions", "size", "own", "difference", F.coalesce("component", "point").alias("component"))
     )
     members = _open_regions(members).checkpoint()
-    if members.isEmpty():
-        return components
+    count = PIVOTS
     while not members.isEmpty():
         part = Window.partitionBy("region", "component")
-        smallest = Window.partitionBy("region").orderBy("size", "component", "point")
-        members = members.withColumn("size", F.count("*").over(part)).withColumn("rank", F.row_number().over(smallest))
-        pivots = members.where(F.col("rank") <= PIVOTS).select(
-            "region", *[F.col(c).alias(f"pivot_{c}") for c in ("point", "component", "distance")]
-        )
-        apart = F.col("component") != F.col("pivot_component")
-        near = F.abs(F.col("distance") - F.col("pivot_distance")) <= REACH + 1e-9
-        pairs = members.join(pivots, "region").where(apart & near)
-        pairs = pairs.select(F.least("point", "pivot_point").alias("a"), F.greatest("point", "pivot_point").alias("b"))
-        new = _distances(pairs.distinct(), sets).where("linked").select("a", "b").checkpoint()
+        smallest = Window.partitionBy("region").orderBy("part", "component", "point")
+        members = members.withColumn("part", F.count("*").over(part)).withColumn("rank", F.row_number().over(smallest))
+        new = _differences(_within_reach(members, count), sets).where("linked").select("a", "b").checkpoint()
         links = links.unionByName(new)
 
         names = members.select("point", "component").distinct()
         between = new.join(names.toDF("a", "from"), "a").join(names.toDF("b", "to"), "b")
         merged = connected_components(between.select(F.col("from").alias("a"), F.col("to").alias("b")))
         members = (
-            members.where(F.col("rank") > PIVOTS)
+            members.where(F.col("rank") > count)
             .join(merged.toDF("component", "merged"), "component", "left")
-            .select("region", "point", "distance", F.coalesce("merged", "component").alias("component"))
+            .withColumn("component", F.coalesce("merged", "component"))
+            .drop("merged", "part", "rank")
         )
         members = _open_regions(members).checkpoint()
+        count *= 4
     return connected_components(links)
 
 
+def _within_reach(members: DataFrame, count: int) -> DataFrame:
+    """Pairs (a, b) of a region's first ``count`` members with all others that they may be linked with.
+
+    Both differ from the region's first pivot. Differences that no other point shares
+    add up, the rest may cancel out. A pair is taken in the first region that both share.
+    """
+    pivots = members.where(F.col("rank") <= count)
+    x, y = members.alias("x"), pivots.alias("y")
+    cancelled = F.least(F.expr("x.difference - x.own"), F.expr("y.difference - y.own"))
+    least = F.expr("x.difference + y.difference") - 2 * cancelled
+    reach = (100 - SIMILARITY) * F.expr("x.size + y.size") >= (100 + SIMILARITY) * least
+    apart = F.expr("x.region = y.region AND x.component <> y.component AND (x.rank > y.rank)")
+    once = F.expr("element_at(array_intersect(x.regions, y.regions), 1) = x.region")
+    return x.join(y, apart & reach & once).select(F.expr("x.point").alias("a"), F.expr("y.point").alias("b"))
+
+
 def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row: its :func:`row_key` as ``key``, the id, ``n_shingles``, ``component`` and ``component_id``.
 
