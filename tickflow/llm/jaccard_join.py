@@ -36,7 +36,7 @@ from tickflow.sources.tables import checkpoint_dir, read_table
 SIMILARITY = 75
 ROWS, BANDS = 3, 38
 #: New pivots of a region in its second pass; each later pass takes four times as many.
-PIVOTS = 128
+PIVOTS = 512
 #: Shingles of a text taken at once when it is dealt to regions.
 BLOCK = 4096
 
@@ -163,7 +163,7 @@ def _link(points: DataFrame, texts: DataFrame) -> DataFrame:
     members = (
         members.join(found.select(F.col("a").alias("point"), F.col("b").alias("pivot"), "difference"), ["point", "pivot"])
         .join(components.toDF("point", "component"), "point", "left")
-        .select("region", "point", "regions", "size", "own", "difference", F.coalesce("component", "point").alias("component"))
+        .select("region", "point", "difference", F.coalesce("component", "point").alias("component"))
     )
     members = _open_regions(members).checkpoint()
     count = PIVOTS
@@ -171,7 +171,7 @@ def _link(points: DataFrame, texts: DataFrame) -> DataFrame:
         part = Window.partitionBy("region", "component")
         smallest = Window.partitionBy("region").orderBy("part", "component", "point")
         members = members.withColumn("part", F.count("*").over(part)).withColumn("rank", F.row_number().over(smallest))
-        new = _differences(_within_reach(members, count), sets).where("linked").select("a", "b").checkpoint()
+        new = _differences(_within_reach(members, candidates, count), sets).where("linked").select("a", "b").checkpoint()
         links = links.unionByName(new)
 
         names = members.select("point", "component").distinct()
@@ -188,19 +188,22 @@ def _link(points: DataFrame, texts: DataFrame) -> DataFrame:
     return connected_components(links)
 
 
-def _within_reach(members: DataFrame, count: int) -> DataFrame:
+def _within_reach(members: DataFrame, candidates: DataFrame, count: int) -> DataFrame:
     """Pairs (a, b) of a region's first ``count`` members with all others that they may be linked with.
 
     Both differ from the region's first pivot. Differences that no other point shares
-    add up, the rest may cancel out. A pair is taken in the first region that both share.
+    add up, the rest may cancel out. A pair is taken in the first region that both share,
+    for which 31 bits of each region's name do.
     """
-    pivots = members.where(F.col("rank") <= count)
-    x, y = members.alias("x"), pivots.alias("y")
+    short = F.transform("regions", lambda r: r.bitwiseAND(0x7FFFFFFF).cast("int")).alias("regions")
+    rows = members.select("region", "point", "component", "difference", "rank")
+    rows = rows.join(candidates.select("point", "size", "own", short), "point")
+    x, y = rows.alias("x"), rows.where(F.col("rank") <= count).alias("y")
     cancelled = F.least(F.expr("x.difference - x.own"), F.expr("y.difference - y.own"))
     least = F.expr("x.difference + y.difference") - 2 * cancelled
     reach = (100 - SIMILARITY) * F.expr("x.size + y.size") >= (100 + SIMILARITY) * least
-    apart = F.expr("x.region = y.region AND x.component <> y.component AND (x.rank > y.rank)")
-    once = F.expr("element_at(array_intersect(x.regions, y.regions), 1) = x.region")
+    apart = F.expr("x.region = y.region AND x.component <> y.component AND x.rank > y.rank")
+    once = F.expr("element_at(array_intersect(x.regions, y.regions), 1) = cast(x.region & 2147483647 AS INT)")
     return x.join(y, apart & reach & once).select(F.expr("x.point").alias("a"), F.expr("y.point").alias("b"))
 
 
