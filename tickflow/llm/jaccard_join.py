@@ -81,12 +81,23 @@ def _points(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(batches, f"key long, id {kind}, point long, n_shingles long, regions array<long>")
 
 
+def _packed(shingles: np.ndarray) -> bytes:
+    """The low 48 bits of each hash, which are enough to compare two sets."""
+    return shingles.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def _unpacked(shingles: bytes) -> np.ndarray:
+    out = np.zeros((len(shingles) // 6, 8), np.uint8)
+    out[:, :6] = np.frombuffer(shingles, np.uint8).reshape(-1, 6)
+    return out.view("<i8").ravel()
+
+
 def _shingle_sets(texts: DataFrame) -> DataFrame:
     """``point`` and its set as bytes, per row (point, text)."""
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
-            sets = [shingle_set(t).tobytes() for t in batch.column(1).to_pylist()]
+            sets = [_packed(shingle_set(t)) for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], names=["point", "shingles"])
 
     return texts.mapInArrow(batches, "point long, shingles binary")
@@ -98,7 +109,7 @@ def _own_shingles(sets: DataFrame) -> DataFrame:
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
             for point, shingles in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                values = np.frombuffer(shingles, np.int64)
+                values = _unpacked(shingles)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(values), point)), pa.array(values)], names=["point", "shingle"]
                 )
@@ -106,7 +117,7 @@ def _own_shingles(sets: DataFrame) -> DataFrame:
     rows = sets.mapInArrow(batches, "point long, shingle long")
     owners = rows.groupBy("shingle").agg(F.min("point").alias("point"), F.max("point").alias("last"))
     own = owners.where("point = last").groupBy("point").agg(F.count("*").alias("own"))
-    size = (F.octet_length("shingles") / 8).cast("long").alias("size")
+    size = (F.octet_length("shingles") / 6).cast("long").alias("size")
     return sets.select("point", size).join(own, "point", "left").select("point", "size", F.coalesce("own", F.lit(0)).alias("own"))
 
 
@@ -117,7 +128,7 @@ def _differences(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         for batch in rows:
             differences, linked = [], []
             for left, right in zip(*(c.to_pylist() for c in batch.columns[2:]), strict=True):
-                left, right = np.frombuffer(left, np.uint64), np.frombuffer(right, np.uint64)
+                left, right = _unpacked(left), _unpacked(right)
                 common = len(np.intersect1d(left, right, assume_unique=True))
                 total = len(left) + len(right)
                 differences.append(total - 2 * common)
@@ -139,11 +150,12 @@ def _open_regions(members: DataFrame) -> DataFrame:
 
 def _candidates(points: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The points that may have links, as rows (point, regions, size, own), and their sets."""
-    placed = points.where("point IS NOT NULL").select("point", F.explode("regions").alias("region"))
-    shared = placed.groupBy("region").agg(F.min("point").alias("low"), F.max("point").alias("high"))
-    chosen = placed.join(shared.where("low < high"), "region", "left_semi").select("point").distinct()
-    chosen = points.join(chosen, "point").groupBy("point").agg(F.min(F.struct("key", "regions")).alias("row"))
-    chosen = chosen.select("point", "row.*").checkpoint()
+    unique = points.where("point IS NOT NULL").groupBy("point").agg(F.min(F.struct("key", "regions")).alias("row"))
+    unique = unique.select("point", "row.*").checkpoint()
+    region = Window.partitionBy("region")
+    placed = unique.select("point", F.explode("regions").alias("region"))
+    shared = placed.withColumn("low", F.min("point").over(region)).withColumn("high", F.max("point").over(region))
+    chosen = unique.join(shared.where("low < high").select("point").distinct(), "point")
     rows = texts.join(chosen.select("point", "key"), "key").select("point", "text").dropDuplicates(["point"])
     sets = _shingle_sets(rows).checkpoint()
     candidates = chosen.join(_own_shingles(sets), "point").where(100 * (F.col("size") - F.col("own")) >= SIMILARITY * F.col("size"))
