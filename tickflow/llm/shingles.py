@@ -19,21 +19,26 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
+def word_hashes(text: str | None) -> np.ndarray:
+    """A hash of each word between ASCII white space, with A-Z lower-cased."""
+    words = (text or "").encode("utf-8", "surrogatepass").lower().split()
+    if len(_hashes) > MAX_WORDS:
+        _hashes.clear()
+    for w in set(words).difference(_hashes):
+        _hashes[w] = int.from_bytes(blake2b(w, digest_size=8).digest(), "little")
+    return np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
+
+
 def shingle_set(text: str | None) -> np.ndarray:
     """The distinct shingles of the text's words, which lie between ASCII white space, with A-Z lower-cased.
 
     Fewer than ``WORDS`` words make one shingle; a text without words has none.
     """
-    words = (text or "").encode("utf-8", "surrogatepass").lower().split()
-    if not words:
+    hashes = word_hashes(text)
+    size = min(WORDS, len(hashes))
+    if not size:
         return np.empty(0, np.uint64)
-    if len(_hashes) > MAX_WORDS:
-        _hashes.clear()
-    for w in set(words).difference(_hashes):
-        _hashes[w] = int.from_bytes(blake2b(w, digest_size=8).digest(), "little")
-    hashes = np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
-    size = min(WORDS, len(words))
-    count = len(words) - size + 1
+    count = len(hashes) - size + 1
     out = np.full(count, size, np.uint64)
     for i in range(size):
         out = scramble(out ^ hashes[i : i + count])
