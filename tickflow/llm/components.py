@@ -22,7 +22,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     while seen != (seen := _fingerprint(links)):
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-        links = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        links = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         least = links.groupBy("a").agg(F.min("b").alias("least"))
         moved = links.join(least, "a").where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
         links = moved.unionByName(least.withColumnRenamed("least", "b")).distinct().checkpoint()

@@ -156,7 +156,7 @@ def _candidates(points: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFra
     placed = unique.select("point", F.explode("regions").alias("region"))
     shared = placed.withColumn("low", F.min("point").over(region)).withColumn("high", F.max("point").over(region))
     chosen = unique.join(shared.where("low < high").select("point").distinct(), "point")
-    rows = texts.join(chosen.select("point", "key"), "key").select("point", "text").dropDuplicates(["point"])
+    rows = texts.join(chosen.select("point", "key"), "key").dropDuplicates(["key"]).select("point", "text")
     sets = _shingle_sets(rows).checkpoint()
     candidates = chosen.join(_own_shingles(sets), "point").where(100 * (F.col("size") - F.col("own")) >= SIMILARITY * F.col("size"))
     return candidates.select("point", "regions", "size", "own").checkpoint(), sets
@@ -170,8 +170,7 @@ def _link(points: DataFrame, texts: DataFrame) -> DataFrame:
     pivots = members.groupBy("region").agg(central, F.min("point").alias("low"), F.max("point").alias("high"))
     members = members.join(pivots.where("low < high").select("region", "pivot"), "region").where("point <> pivot")
     found = _differences(members.select(F.col("point").alias("a"), F.col("pivot").alias("b")).distinct(), sets).checkpoint()
-    links = found.where("linked").select("a", "b")
-    components = connected_components(links)
+    components = connected_components(found.where("linked").select("a", "b"))
     members = (
         members.join(found.select(F.col("a").alias("point"), F.col("b").alias("pivot"), "difference"), ["point", "pivot"])
         .join(components.toDF("point", "component"), "point", "left")
@@ -184,20 +183,23 @@ def _link(points: DataFrame, texts: DataFrame) -> DataFrame:
         smallest = Window.partitionBy("region").orderBy("part", "component", "point")
         members = members.withColumn("part", F.count("*").over(part)).withColumn("rank", F.row_number().over(smallest))
         new = _differences(_within_reach(members, candidates, count), sets).where("linked").select("a", "b").checkpoint()
-        links = links.unionByName(new)
 
         names = members.select("point", "component").distinct()
         between = new.join(names.toDF("a", "from"), "a").join(names.toDF("b", "to"), "b")
         merged = connected_components(between.select(F.col("from").alias("a"), F.col("to").alias("b")))
-        members = (
-            members.where(F.col("rank") > count)
-            .join(merged.toDF("component", "merged"), "component", "left")
-            .withColumn("component", F.coalesce("merged", "component"))
-            .drop("merged", "part", "rank")
-        )
+        merged = merged.toDF("component", "merged").checkpoint()
+        members = _renamed(members.where(F.col("rank") > count).drop("part", "rank"), merged)
+        every = candidates.select(F.col("point").alias("node")).join(components, "node", "left")
+        components = _renamed(every.withColumn("component", F.coalesce("component", "node")), merged)
         members = _open_regions(members).checkpoint()
         count *= 4
-    return connected_components(links)
+    return components
+
+
+def _renamed(rows: DataFrame, merged: DataFrame) -> DataFrame:
+    """The rows with the component that theirs has been merged with, if any."""
+    joined = rows.join(merged, "component", "left")
+    return joined.withColumn("component", F.coalesce("merged", "component")).drop("merged").select(rows.columns)
 
 
 def _within_reach(members: DataFrame, candidates: DataFrame, count: int) -> DataFrame:
