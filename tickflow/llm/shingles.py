@@ -11,22 +11,40 @@ WORDS = 5
 MAX_WORDS = 500_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
-_hashes: dict[bytes, int] = {}
-
-
 def scramble(values: np.ndarray) -> np.ndarray:
     values = (values ^ (values >> np.uint64(31))) * MIX
     return values ^ (values >> np.uint64(29))
 
 
+class WordIndex(dict):
+    """Numbers words between ASCII white space, with A-Z lower-cased, in the order they come.
+
+    ``hashes`` has the hash of each number; its unused end is arbitrary.
+    """
+
+    def __init__(self):
+        self.hashes = np.empty(1 << 16, np.uint64)
+
+    def __missing__(self, word: bytes) -> int:
+        number = self[word] = len(self)
+        if number == len(self.hashes):
+            self.hashes = np.concatenate([self.hashes, self.hashes])
+        self.hashes[number] = int.from_bytes(blake2b(word, digest_size=8).digest(), "little")
+        return number
+
+    def read(self, text: str | None) -> list[int]:
+        return list(map(self.__getitem__, (text or "").encode("utf-8", "surrogatepass").lower().split()))
+
+
+_index = WordIndex()
+
+
 def word_hashes(text: str | None) -> np.ndarray:
-    """A hash of each word between ASCII white space, with A-Z lower-cased."""
-    words = (text or "").encode("utf-8", "surrogatepass").lower().split()
-    if len(_hashes) > MAX_WORDS:
-        _hashes.clear()
-    for w in set(words).difference(_hashes):
-        _hashes[w] = int.from_bytes(blake2b(w, digest_size=8).digest(), "little")
-    return np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
+    """The hash of each word of the text."""
+    if len(_index) > MAX_WORDS:
+        _index.clear()
+    numbers = _index.read(text)
+    return _index.hashes[np.array(numbers, np.int64)]
 
 
 def shingle_set(text: str | None) -> np.ndarray:
