@@ -16,6 +16,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 from uuid import uuid4
 
@@ -36,9 +37,12 @@ END_ID = 0
 #: Documents read from the files at once.
 READ_ROWS = 1000
 
-#: White space as the byte-level pre-tokenizer sees it. It never joins a word to the white space
-#: after it, so a text may be cut there.
-WORD = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
+#: Parts that the byte-level pre-tokenizer never joins: white space begins a new part after anything
+#: else, and so do the usual stops after a letter. Its white space excludes the separators 1C to 1F.
+BLANK, OTHER = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
+WORD = re.compile(rf"{BLANK}*+[^\W\d_]++(?=[,.;:!?])|{BLANK}*{OTHER}+|{BLANK}+")
+#: Words handed to the tokenizer at once; its answers take much more memory than their ids.
+WORDS_AT_ONCE = 10_000
 
 
 def _open_folder(uri: str) -> tuple[pa.fs.FileSystem, str]:
@@ -52,9 +56,12 @@ def _cache(tokenizer: str) -> WordCache:
     model.encode_special_tokens = True
 
     def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [x.ids for x in model.encode_batch_fast(words, add_special_tokens=False)]
+        found = []
+        for first in range(0, len(words), WORDS_AT_ONCE):
+            part = model.encode_batch_fast(words[first : first + WORDS_AT_ONCE], add_special_tokens=False)
+            found += [x.ids for x in part]
         counts = np.fromiter(map(len, found), np.int64, len(found))
-        return np.fromiter((i for ids in found for i in ids), np.int64, counts.sum()), counts
+        return np.fromiter(chain.from_iterable(found), np.int64, counts.sum()), counts
 
     return WordCache(WORD.findall, encode)
 

@@ -18,6 +18,14 @@ def ragged(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + counts, counts)
 
 
+class _Numbers(dict):
+    """Numbers its keys in the order in which they are asked for."""
+
+    def __missing__(self, word: str) -> int:
+        number = self[word] = len(self)
+        return number
+
+
 class WordCache:
     """Encodes each distinct word once.
 
@@ -33,7 +41,7 @@ class WordCache:
         self._clear()
 
     def _clear(self) -> None:
-        self.index: dict[str, int] = {}
+        self.index = _Numbers()
         self.ids, self.starts, self.counts = (np.empty(0, np.int64) for _ in range(3))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
@@ -44,7 +52,7 @@ class WordCache:
         for text in texts:
             words = self.split(text)
             n_words.append(len(words))
-            found += [index.setdefault(w, len(index)) for w in words]
+            found.extend(map(index.__getitem__, words))
         if len(index) > known:
             ids, counts = self.encode_words(list(islice(index, known, None)))
             self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(counts) - counts])
