@@ -152,14 +152,16 @@ class SequenceReader:
         files, _ = _open_folder(folder)
         local = isinstance(files, pa.fs.LocalFileSystem)
         self.file = pa.ipc.open_file(pa.memory_map(path) if local else files.open_input_file(path))
+        self.number, self.ids = None, None  # of the batch read last
 
     def __getitem__(self, span: slice) -> np.ndarray:
         """The ids from ``span.start`` up to ``span.stop``."""
         size = BATCH * LENGTH
         runs = []
         for k in range(span.start // size, (span.stop - 1) // size + 1):
-            ids = self.file.get_batch(k).column(0).flatten().to_numpy()
-            runs.append(ids[max(0, span.start - k * size) : span.stop - k * size])
+            if k != self.number:
+                self.number, self.ids = k, self.file.get_batch(k).column(0).flatten().to_numpy()
+            runs.append(self.ids[max(0, span.start - k * size) : span.stop - k * size])
         return runs[0] if len(runs) == 1 else np.concatenate(runs)
 
 

@@ -8,7 +8,7 @@ from itertools import islice
 import numpy as np
 
 #: Distinct words held before the cache starts anew, and characters of text taken at once.
-MAX_WORDS = 400_000
+MAX_WORDS = 700_000
 CHUNK_CHARS = 4_000_000
 
 
