@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickflow.llm.batches import use_small_batches
 from tickflow.llm.columns import row_key
 from tickflow.llm.components import connected_components
 from tickflow.llm.shingles import scramble, shingle_set
@@ -127,8 +128,8 @@ def _differences(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
             differences, linked = [], []
-            for left, right in zip(*(c.to_pylist() for c in batch.columns[2:]), strict=True):
-                left, right = _unpacked(left), _unpacked(right)
+            for left, right in zip(*batch.columns[2:], strict=True):
+                left, right = _unpacked(left.as_buffer()), _unpacked(right.as_buffer())
                 common = len(np.intersect1d(left, right, assume_unique=True))
                 total = len(left) + len(right)
                 differences.append(total - 2 * common)
@@ -228,6 +229,7 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     that are NULL, empty or without words have no shingles and no links.
     """
     checkpoint_dir(docs.sparkSession)
+    use_small_batches(docs.sparkSession)
     texts = docs.select(row_key(id_col, text_col).alias("key"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     points = _points(texts).checkpoint()
     rows = points.join(_link(points, texts).toDF("point", "component"), "point", "left").select(

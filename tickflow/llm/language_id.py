@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickflow.llm.batches import use_small_batches
 from tickflow.sources.tables import read_table
 
 UNKNOWN = "und"
@@ -162,6 +163,7 @@ def predict_language(docs: DataFrame, languages: LanguageFilter, text_col: str =
                 columns = [part.column(0), pa.array(langs, pa.string()), pa.array(scores, pa.float64())]
                 yield pa.RecordBatch.from_arrays(columns, names=["row", "lang_pred", "score"])
 
+    use_small_batches(docs.sparkSession)
     sent = docs.sparkSession.sparkContext.broadcast(languages)
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("lang_pred", "score")]
     rows = docs.select(F.struct(*kept).alias("row"), F.col(f"`{text_col}`").alias("text"))
