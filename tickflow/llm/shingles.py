@@ -8,7 +8,7 @@ import numpy as np
 
 #: Words in a shingle, and distinct words whose hashes a task remembers.
 WORDS = 5
-MAX_WORDS = 500_000
+MAX_WORDS = 250_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 def scramble(values: np.ndarray) -> np.ndarray:

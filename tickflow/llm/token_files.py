@@ -43,6 +43,7 @@ BLANK, OTHER = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
 WORD = re.compile(rf"{BLANK}*+[^\W\d_]++(?=[,.;:!?])|{BLANK}*{OTHER}+|{BLANK}+")
 #: Words handed to the tokenizer at once; its answers take much more memory than their ids.
 WORDS_AT_ONCE = 10_000
+MAX_WORDS = 700_000
 
 
 def _open_folder(uri: str) -> tuple[pa.fs.FileSystem, str]:
@@ -63,7 +64,7 @@ def _cache(tokenizer: str) -> WordCache:
         counts = np.fromiter(map(len, found), np.int64, len(found))
         return np.fromiter(chain.from_iterable(found), np.int64, counts.sum()), counts
 
-    return WordCache(WORD.findall, encode)
+    return WordCache(WORD.findall, encode, MAX_WORDS)
 
 
 class SequenceFile:

@@ -8,7 +8,7 @@ from itertools import islice
 import numpy as np
 
 #: Distinct words held before the cache starts anew, and characters of text taken at once.
-MAX_WORDS = 700_000
+MAX_WORDS = 200_000
 CHUNK_CHARS = 4_000_000
 
 
@@ -35,9 +35,12 @@ class WordCache:
     """
 
     def __init__(
-        self, split: Callable[[str], list[str]], encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
+        self,
+        split: Callable[[str], list[str]],
+        encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]],
+        max_words: int = MAX_WORDS,
     ):
-        self.split, self.encode_words = split, encode
+        self.split, self.encode_words, self.max_words = split, encode, max_words
         self._clear()
 
     def _clear(self) -> None:
@@ -46,7 +49,7 @@ class WordCache:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """One array of ids for each text."""
-        if len(self.index) > MAX_WORDS:
+        if len(self.index) > self.max_words:
             self._clear()
         index, known, found, n_words = self.index, len(self.index), [], []
         for text in texts:
