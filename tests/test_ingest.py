@@ -296,3 +296,14 @@ def test_quarantine_report_of_a_load_with_bad_objects_matches_python(spark):
     for r in report:
         got[r["reason"]] += r["objects"]
     assert dict(got) == dict(Counter(want_rej.values()))
+
+
+def test_event_seconds_of_any_integer(spark):
+    """Times far outside the calendar, such as nanoseconds taken for milliseconds, give NULL and no error."""
+    from tickflow.functions.time import epoch_ms_date, epoch_to_second
+
+    times = [1770940800999, -1500, 1770940800000000000, -(2**63), None]
+    rows = spark.createDataFrame([(t,) for t in times], "t long")
+    got = rows.select(epoch_to_second("t").cast("long").alias("s"), epoch_ms_date("t").alias("d")).collect()
+    assert [r.s for r in got] == [1770940800, -1, None, None, None]
+    assert [r.d is None for r in got] == [False, False, True, True, True]

@@ -71,7 +71,7 @@ def _series(spark, seed: int):
 
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
-@pytest.mark.parametrize("bucket_seconds", [1, 60, 3600])
+@pytest.mark.parametrize("bucket_seconds", [1, 3600, 24 * 3600, 7 * 24 * 3600])
 def test_bucketed_window_equals_plain_window(spark, seed, bucket_seconds):
     series = _series(spark, seed)
     split = trends.with_trends(series, bucket_seconds=bucket_seconds)

@@ -32,4 +32,4 @@ LAST_N = 10
 # Polling cadence of the ingest cycle.
 CYCLE_SECONDS = 5 * 60
 # Width of the time buckets that split one symbol's series across tasks.
-BUCKET_SECONDS = 3600
+BUCKET_SECONDS = 7 * 24 * 3600

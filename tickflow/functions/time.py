@@ -6,6 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# The first and the last second of the TIMESTAMP type.
+FIRST_SECOND = -62_135_596_800
+LAST_SECOND = 253_402_300_799
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -14,20 +19,15 @@ def epoch_to_second(epoch_ms: Column | str) -> Column:
     """Epoch milliseconds to a TIMESTAMP cut to the whole second.
 
     Integer division truncating toward zero, so milliseconds are dropped and
-    never rounded up.
+    never rounded up. NULL outside the years 1 to 9999.
     """
-    return F.timestamp_seconds(epoch_seconds(epoch_ms))
+    seconds = epoch_seconds(epoch_ms)
+    return F.timestamp_seconds(F.when(seconds.between(FIRST_SECOND, LAST_SECOND), seconds))
 
 
 def epoch_seconds(epoch_ms: Column | str) -> Column:
     """Epoch milliseconds integer-divided by 1000, as BIGINT."""
-    ms = _col(epoch_ms)
-    return ((ms - ms % F.lit(1000)) / F.lit(1000)).cast("long")
-
-
-def instant(text: str) -> Column:
-    """A TIMESTAMP literal for a UTC wall-clock text such as '2026-02-16 00:00:00'."""
-    return F.expr(f"TIMESTAMP'{text}+00:00'")
+    return F.call_function("div", _col(epoch_ms), F.lit(1000))
 
 
 def wall_clock(text: str) -> Column:

@@ -22,9 +22,6 @@ from tickflow.functions.numbers import (
 from tickflow.functions.symbols import pair_to_asset, pair_to_table
 from tickflow.functions.time import utc_date, utc_minute_path
 
-# Watchlists longer than this are applied as a semi-join instead of IN (...).
-INLINE_LIST_LIMIT = 1000
-
 _INT_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
@@ -66,14 +63,9 @@ def bronze_keys(responses: DataFrame) -> DataFrame:
 def in_list(df: DataFrame, column: str, values: Sequence[str]) -> DataFrame:
     """Rows whose ``column`` equals one of ``values`` exactly.
 
-    Short lists become an IN filter that reaches the scan; long ones a
-    left-semi join, which the planner broadcasts only when the list is small.
+    The filter reaches the scan.
     """
-    values = list(values)
-    if len(values) <= INLINE_LIST_LIMIT:
-        return df.where(F.col(column).isin(values))
-    keys = df.sparkSession.createDataFrame([(v,) for v in values], f"`{column}` string").distinct()
-    return df.join(keys, column, "left_semi")
+    return df.where(F.col(column).isin(list(values)))
 
 
 def ticker_objects(responses: DataFrame, watchlist: Sequence[str] | None = WATCHLIST) -> DataFrame:

@@ -36,8 +36,6 @@ from tickflow.operators.trends import TREND_COLUMNS, with_trends
 
 # Width of the buckets that turn the slice range join into an equi-join.
 SLICE_BUCKET_SECONDS = 3600
-# Cycle tables up to this many rows are broadcast to the tick side.
-BROADCAST_CYCLES = 2_000_000
 
 
 def load_cycle(loaded_at: Column, origin: str, interval_seconds: int = CYCLE_SECONDS) -> Column:
@@ -95,8 +93,6 @@ def replay_trends(
         "j", "m_prev", lo.alias("lo"), F.col("m").alias("hi"),
         F.explode(F.sequence(F.floor(lo / b), F.floor(F.col("m") / b))).alias("bucket"),
     )
-    if slices.count() <= BROADCAST_CYCLES:
-        slices = F.broadcast(slices)
 
     loads = (
         ticks.select("symbol", "price", epoch_seconds("event_time").alias("s"), cycle.alias("cycle"))
@@ -105,8 +101,6 @@ def replay_trends(
         .agg(F.max("price").alias("price"))
     )
     dense = cycles.select("cycle", F.col("j").alias("jc"))
-    if cycles.count() <= BROADCAST_CYCLES:
-        dense = F.broadcast(dense)
     loads = loads.join(dense, "cycle").withColumn("bucket", F.floor(F.col("s") / b))
     seen = (
         loads.join(slices, "bucket")
