@@ -1,5 +1,7 @@
 """Defaults of the price pipeline, each overridable by argument."""
 
+from collections.abc import Sequence
+
 # The eight exchange pairs the pipeline watches, all quoted in USDT.
 WATCHLIST = (
     "BTCUSDT",
@@ -12,16 +14,21 @@ WATCHLIST = (
     "DOTUSDT",
 )
 
-# The watchlist's assets: each pair with its quote currency removed.
-ASSETS = ("BTC", "ETH", "SOL", "BNB", "ADA", "DOGE", "XRP", "DOT")
-
 QUOTE = "USDT"
+
+
+def assets_of(watchlist: Sequence[str]) -> tuple[str, ...]:
+    """The assets of a watchlist: each pair with its quote currency removed, in upper case."""
+    return tuple(pair.replace(QUOTE, "").upper() for pair in watchlist)
+
+
+ASSETS = assets_of(WATCHLIST)
+
 TABLE_PREFIX = "prices_"
 
 # Rows in the moving-average frame: the row itself and nine before it.
 MOVING_AVG_ROWS = 10
 # Event time re-read before the high-water mark on an incremental refresh.
-LOOKBACK = "30 minutes"
 LOOKBACK_SECONDS = 30 * 60
 # A rise of this many percent or more raises an alert.
 JUMP_THRESHOLD = 5.0

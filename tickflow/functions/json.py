@@ -1,16 +1,18 @@
 """JSON parsing with Spark's VARIANT type.
 
-``try_parse_json`` is a strict parser: malformed or truncated text, a leading
-byte-order mark and duplicate keys all give NULL instead of an error, so one
-bad payload never stops a job.
+``try_parse_json`` is a strict parser: malformed or truncated text and a leading
+byte-order mark give NULL instead of an error, so one bad payload never stops a job.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-BOM = "﻿"
+
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Lets objects that repeat a key parse, the last value counting; otherwise they are NULL."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def parse(text: Column) -> Column:

@@ -30,14 +30,16 @@ def ticker_explode(responses: DataFrame) -> DataFrame:
 
     ``position`` is the 0-based index and ``ticker`` the element as compact
     JSON text with its keys in their original order. NULL, malformed, empty
-    and non-array bodies give no rows.
+    and non-array bodies give no rows. ``from_json`` shortens long unquoted
+    numbers, so an element that has any is written out from its parsed value.
     """
+    J.accept_repeated_keys(responses.sparkSession)
     items = J.elements(J.parse(F.col("body")))
     texts = F.from_json(F.col("body"), "array<string>")
     zipped = F.arrays_zip(items.alias("v"), texts.alias("t"))
     exploded = responses.select("response_id", "landed_at", F.posexplode(zipped).alias("position", "_e"))
-    structured = J.json_type(F.col("_e.v")).startswith("OBJECT") | J.json_type(F.col("_e.v")).startswith("ARRAY")
-    text = F.when(F.coalesce(structured, F.lit(False)), F.col("_e.t")).otherwise(F.to_json(F.col("_e.v")))
+    exact = F.to_json(F.col("_e.v"))
+    text = F.when(F.to_json(J.parse(F.col("_e.t"))) == exact, F.col("_e.t")).otherwise(exact)
     return exploded.select("response_id", "landed_at", F.col("position").cast("int"), text.alias("ticker"))
 
 
@@ -133,6 +135,7 @@ def watchlist_filter(objects: DataFrame, watchlist: Sequence[str] = WATCHLIST) -
 
 def json_decode(objects: DataFrame) -> DataFrame:
     """The four loader fields of each payload as text, and whether it parsed as an object."""
+    J.accept_repeated_keys(objects.sparkSession)
     v = J.parse(F.col("payload"))
     ok = J.is_object(v)
 
@@ -161,6 +164,7 @@ def tick_project(objects: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     ``missing_field``, ``bad_number`` and ``out_of_range``. Rejected rows carry
     NULL tick fields. Columns named in ``keep`` are passed through first.
     """
+    J.accept_repeated_keys(objects.sparkSession)
     v = J.parse(F.col("payload"))
     price_text, price_ok = _number_field(v, "lastPrice")
     vol_text, vol_ok = _number_field(v, "volume")

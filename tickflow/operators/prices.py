@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.functions.symbols import table_to_asset
-from tickflow.functions.time import epoch_to_second
+from tickflow.functions.time import FIRST_SECOND, LAST_SECOND, epoch_to_second
 
 
 def all_prices(ticks: DataFrame) -> DataFrame:
@@ -25,6 +25,23 @@ def all_prices(ticks: DataFrame) -> DataFrame:
     )
 
 
+def publish_all_prices(spark: SparkSession, name: str, path: str) -> None:
+    """Registers :func:`all_prices` over the ticks stored at ``path`` as the temporary view ``name``.
+
+    The view keeps its SQL text, so every read lists the files anew and sees ticks
+    that were appended since. The table must have a file.
+    """
+    second = "event_time div 1000"
+    spark.sql(f"""
+        CREATE OR REPLACE TEMPORARY VIEW {name} AS
+        SELECT symbol, max(price) AS price, event_time FROM (
+          SELECT CAST(symbol AS STRING) AS symbol, CAST(price AS DECIMAL(18, 8)) AS price,
+                 timestamp_seconds(CASE WHEN {second} BETWEEN {FIRST_SECOND} AND {LAST_SECOND} THEN {second} END) AS event_time
+          FROM parquet.`{path.replace("`", "``")}`
+        ) GROUP BY symbol, event_time
+    """)
+
+
 def distinct_prices(ticks: DataFrame) -> DataFrame:
     """Silver without repeated loads: distinct (symbol, price, volume, event_time)."""
     return ticks.select("symbol", "price", "volume", "event_time").distinct()
@@ -55,14 +72,6 @@ def union_assets(legacy: DataFrame) -> DataFrame:
     return per_second.select(table_to_asset("source_table").alias("symbol"), "price", "event_time")
 
 
-def union_tables(frames: list[DataFrame]) -> DataFrame:
-    """Stacks per-asset frames with equal columns, matched by name."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
 ALL_PRICES_SQL = """
 SELECT symbol, max(price) AS price, to_timestamp(event_time // 1000) AS event_time
 FROM ticks

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.config import ASSETS
+from tickflow.functions.time import utc_date
 from tickflow.functions.time import epoch_to_second
 
 
@@ -101,6 +102,6 @@ def quarantine_report(quarantine: DataFrame) -> DataFrame:
     floods the quarantine adds one partial row per task to the shuffle.
     """
     return quarantine.groupBy(
-        "pair", "reason", F.to_date("landed_at").alias("landed_date")
+        "pair", "reason", utc_date("landed_at").alias("landed_date")
     ).agg(F.count(F.lit(1)).alias("objects"), F.min("landed_at").alias("first_landed_at"),
           F.max("landed_at").alias("last_landed_at"))

@@ -6,15 +6,17 @@ Each job takes its inputs as DataFrames or paths, writes through
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.config import ASSETS, BASELINE_OFFSET, JUMP_THRESHOLD, LOOKBACK_SECONDS, WATCHLIST
+from tickflow.config import BASELINE_OFFSET, JUMP_THRESHOLD, LOOKBACK_SECONDS, WATCHLIST, assets_of
 from tickflow.operators import alerts, ingest, quality
 from tickflow.operators.incremental import exact_refresh, incremental_rows, mark_value, range_rebuild
-from tickflow.operators.prices import all_prices
+from tickflow.operators.prices import all_prices, legacy_to_silver, publish_all_prices
 from tickflow.operators.ranking import number_rows
 from tickflow.operators.trends import trends
 from tickflow.sources import storage as S
@@ -44,14 +46,15 @@ def land_responses(
 
 # Silver.
 
-def next_ids(rows: DataFrame, start: DataFrame, order: list[Column], name: str = "id") -> DataFrame:
-    """Numbers ``rows`` 1, 2, ... in ``order`` and adds the one-row ``start`` offset (column ``base``).
-
-    The offset is one aggregate value, fetched first and added as a literal.
-    """
+def next_ids(rows: DataFrame, base: int, order: list[Column]) -> DataFrame:
+    """Adds ``id``: the rows numbered ``base + 1``, ``base + 2``, ... in ``order``."""
     numbered = number_rows(rows, order, name="_n")
-    base = start.select(F.coalesce(F.col("base"), F.lit(0)).cast("long").alias("b")).first()["b"]
-    return numbered.withColumn(name, F.lit(base).cast("long") + F.col("_n").cast("long")).drop("_n")
+    return numbered.withColumn("id", F.lit(base).cast("long") + F.col("_n").cast("long")).drop("_n")
+
+
+def last_id(mark: S.LoadMark, ids: DataFrame) -> int:
+    """The greatest id given so far: the mark's, or a greater one in the column ``id`` of ``ids``."""
+    return max(mark.last_id, ids.agg(F.max("id").alias("m")).first()["m"] or 0)
 
 
 def load_objects(
@@ -60,74 +63,121 @@ def load_objects(
     lake: S.Lake,
     loaded_at: Column | None = None,
     watchlist: Sequence[str] = WATCHLIST,
-    assets: Sequence[str] = ASSETS,
+    bronze_ms: int | None = None,
 ) -> DataFrame:
     """Validates bronze objects, appends good ticks to silver and rejects to quarantine.
 
-    Objects whose write is already in silver or quarantine are skipped, so a
-    rerun or a restart after a stop loads nothing twice. New ids continue
-    silver's greatest id. Returns the accepted rows of this load.
+    Every write is recorded in the ledger and never loads again, even after its
+    tick has been purged. The ledger is written last; what a stopped load had stored is
+    found in the files of silver and quarantine written since the last complete
+    load. New ids continue the greatest id ever given. ``bronze_ms`` says that ``objects``
+    are all that the watchlist's bronze files held at that time. Returns the ticks of this load.
     """
+    started_ms = int(time.time() * 1000)
     S.create_silver(spark, lake.silver)
+    mark = S.read_load_mark(spark, lake.load_mark)
     when = loaded_at if loaded_at is not None else F.localtimestamp()
-    candidates = ingest.watchlist_filter(objects, watchlist).withColumn(
-        "source", write_identity(F.col("object_key"), F.col("landed_at"), F.col("payload"))
+    written = ingest.watchlist_filter(objects, watchlist).select(
+        "*", write_identity(F.col("object_key"), F.col("landed_at"), F.col("payload")).alias("source"),
+        S.ledger_date(F.col("object_key")).alias("key_date"),
     )
-    done = S.read_silver_sources(spark, lake.silver).unionByName(
-        S.read_quarantine(spark, lake.quarantine).select("source")
-    ).where(F.col("source").isNotNull())
-    fresh = candidates.join(done, "source", "left_anti").dropDuplicates(["source"])
-    checked = ingest.validate_objects(fresh.withColumnRenamed("source", "_source"), assets, keep=("payload", "_source"))
-    checked = checked.checkpoint(eager=True)
-    good = checked.where(F.col("reason").isNull())
-    base = S.read_silver(spark, lake.silver).agg(F.max("id").alias("base"))
-    ticks = next_ids(good, base, [F.col("_source")]).select(
-        "id", "symbol", "price", "volume", "event_time", when.cast("timestamp_ntz").alias("loaded_at"),
-        F.col("_source").alias("source"),
+    new = written.join(S.read_loaded(spark, lake.loaded, written), "source", "left_anti").dropDuplicates(["source"])
+    recent = S.read_silver_sources(spark, lake.silver, mark.stored_since())
+    refused = S.read_quarantine(spark, lake.quarantine, mark.stored_since())
+    stored = recent.select("source").unionByName(refused.select("source")).distinct().withColumn("stored", F.lit(True))
+    checked = (
+        ingest.validate_objects(new, assets_of(watchlist), keep=("payload", "source", "key_date"))
+        .join(stored, "source", "left")
+        .checkpoint(eager=True)
+    )
+    fresh = checked.where(F.col("stored").isNull())
+    base = last_id(mark, recent)
+    ticks = next_ids(fresh.where(F.col("reason").isNull()), base, [F.col("source")]).select(
+        "id", "symbol", "price", "volume", "event_time", when.cast("timestamp_ntz").alias("loaded_at"), "source"
     ).checkpoint(eager=True)
     S.append_silver(ticks, lake.silver, source="source")
-    rejects = checked.where(F.col("reason").isNotNull()).select(
-        "object_key", "pair", "landed_at", "payload", "reason", F.col("_source").alias("source")
-    )
-    S.append_quarantine(rejects, lake.quarantine)
+    S.append_quarantine(fresh.where(F.col("reason").isNotNull()), lake.quarantine)
+    S.append_loaded(checked, lake.loaded)
+    done = replace(mark, number=mark.number + 1, last_id=max(base, last_id(mark, ticks)), started_ms=started_ms)
+    if bronze_ms is not None:
+        done = replace(done, bronze_ms=bronze_ms, pairs=tuple(watchlist))
+    S.write_load_mark(spark, lake.load_mark, done)
     return ticks.drop("source")
 
 
+def load_new_objects(
+    spark: SparkSession, lake: S.Lake, loaded_at: Column | None = None, watchlist: Sequence[str] = WATCHLIST
+) -> DataFrame:
+    """Loads the watchlist's bronze objects that no load has read yet; returns their ticks.
+
+    Bronze files older than the last load are not opened, unless the watchlist has new pairs.
+    """
+    now_ms = int(time.time() * 1000)
+    since_ms = S.read_load_mark(spark, lake.load_mark).bronze_since(watchlist)
+    return load_objects(spark, S.read_bronze(spark, lake.bronze, since_ms), lake, loaded_at, watchlist, now_ms)
+
+
 def load_bronze(
     spark: SparkSession, lake: S.Lake, loaded_at: Column | None = None, watchlist: Sequence[str] = WATCHLIST
 ) -> DataFrame:
-    """Loads every stored bronze object of the watchlist into silver; returns silver."""
-    load_objects(spark, S.read_bronze(spark, lake.bronze), lake, loaded_at, watchlist)
+    """Brings every stored bronze object of the watchlist into silver; returns silver."""
+    load_new_objects(spark, lake, loaded_at, watchlist)
     return S.read_silver(spark, lake.silver)
 
 
-def ingest_responses(spark: SparkSession, responses: DataFrame, lake: S.Lake, loaded_at: Column | None = None) -> DataFrame:
+def ingest_responses(
+    spark: SparkSession,
+    responses: DataFrame,
+    lake: S.Lake,
+    loaded_at: Column | None = None,
+    watchlist: Sequence[str] = WATCHLIST,
+) -> DataFrame:
     """Lands fetched replies in bronze, then loads every stored watchlist object into silver."""
-    land_responses(spark, responses, lake)
-    return load_bronze(spark, lake, loaded_at)
+    land_responses(spark, responses, lake, watchlist)
+    return load_bronze(spark, lake, loaded_at, watchlist)
+
+
+def reset_silver(spark: SparkSession, lake: S.Lake) -> None:
+    """Empties silver and forgets its loads: the next one takes all of bronze and numbers from 1."""
+    S.reset_loads(spark, lake)
+    S.reset_silver(spark, lake.silver)
 
 
 def migrate_legacy(spark: SparkSession, legacy: DataFrame, lake: S.Lake) -> DataFrame:
     """Appends the legacy per-asset rows to silver with new ids; returns the appended rows.
 
-    Each row keeps its old id as ``legacy_id``; new ids continue silver's.
+    Each row keeps its old id as ``legacy_id``; new ids continue the greatest id ever given.
     """
-    from tickflow.operators.prices import legacy_to_silver
-
     S.create_silver(spark, lake.silver)
-    rows = legacy_to_silver(legacy)
-    base = S.read_silver(spark, lake.silver).agg(F.max("id").alias("base"))
-    numbered = next_ids(rows, base, [F.asc_nulls_last("symbol"), F.col("legacy_id")]).checkpoint(eager=True)
+    mark = S.read_load_mark(spark, lake.load_mark)
+    base = last_id(mark, S.read_silver_sources(spark, lake.silver, mark.stored_since()))
+    order = [F.asc_nulls_last("symbol"), F.col("legacy_id")]
+    numbered = next_ids(legacy_to_silver(legacy), base, order).checkpoint(eager=True)
     S.append_silver(numbered.select(*S.TICK_COLUMNS), lake.silver)
+    S.write_load_mark(
+        spark, lake.load_mark, replace(mark, number=mark.number + 1, last_id=max(base, last_id(mark, numbered)))
+    )
     return numbered.select("symbol", "legacy_id", "price", "volume", "event_time", "loaded_at")
 
 
 # Gold.
 
+def publish_prices(spark: SparkSession, path: str) -> None:
+    """Publishes the per-second series of the ticks stored at ``path`` as the view ``all_prices``.
+
+    Ticks appended later appear in it. A table without ticks gives a view without rows,
+    which the next call replaces.
+    """
+    ticks = S.read_silver(spark, path)
+    if ticks.isEmpty():
+        all_prices(ticks).createOrReplaceTempView(PRICES_VIEW)
+    else:
+        publish_all_prices(spark, PRICES_VIEW, path)
+
+
 def build_trends_full(spark: SparkSession, ticks: DataFrame, lake: S.Lake) -> DataFrame:
-    """Publishes the per-second view over silver and replaces gold with its trend series."""
-    all_prices(ticks).createOrReplaceTempView(PRICES_VIEW)
-    S.overwrite_gold(trends(spark.table(PRICES_VIEW)), lake.gold)
+    """Replaces gold with the trend series of all ticks."""
+    S.overwrite_gold(trends(all_prices(ticks)), lake.gold)
     return S.read_gold(spark, lake.gold)
 
 
@@ -164,18 +214,18 @@ def refresh_trends_exact(spark: SparkSession, ticks: DataFrame, new_ticks: DataF
 
 
 def rebuild_dates(spark: SparkSession, ticks: DataFrame, lake: S.Lake, start, end) -> DataFrame:
-    """Recomputes gold for event times in [start, end) with full history, replacing only those dates."""
-    rows = range_rebuild(ticks, start, end)
-    S.replace_gold_dates(spark, lake.gold, rows)
+    """Recomputes gold for event times in [start, end) with full history, replacing only those rows."""
+    S.replace_gold_range(spark, lake.gold, range_rebuild(ticks, start, end), start, end)
     return S.read_gold(spark, lake.gold)
 
 
-def rebuild_from_bronze(spark: SparkSession, lake: S.Lake, loaded_at: Column | None = None) -> DataFrame:
+def rebuild_from_bronze(
+    spark: SparkSession, lake: S.Lake, loaded_at: Column | None = None, watchlist: Sequence[str] = WATCHLIST
+) -> DataFrame:
     """Replaces silver with every valid stored watchlist object and gold with its trends."""
-    S.reset_silver(spark, lake.silver)
+    reset_silver(spark, lake)
     S.reset_quarantine(spark, lake.quarantine)
-    load_objects(spark, S.read_bronze(spark, lake.bronze), lake, loaded_at)
-    silver = S.read_silver(spark, lake.silver)
+    silver = load_bronze(spark, lake, loaded_at, watchlist)
     S.overwrite_gold(trends(all_prices(silver)), lake.gold)
     return S.read_gold(spark, lake.gold)
 
@@ -208,19 +258,21 @@ def run_cycle(
     lake: S.Lake,
     loaded_at: Column | None = None,
     purge_before_ms: int | None = None,
+    watchlist: Sequence[str] = WATCHLIST,
 ) -> dict[str, DataFrame]:
     """One pass from fetched replies to checked gold, in the production order.
 
     Land the replies, load new bronze objects into silver, raise alerts for
     the new ticks against gold as it stands, purge expired silver (only with
-    a cutoff), refresh gold incrementally, then run the data tests. Failed
+    a cutoff), publish the per-second view, refresh gold incrementally, then run the data tests. Failed
     tests are reported, not raised.
     """
-    land_responses(spark, responses, lake)
-    new_ticks = load_objects(spark, S.read_bronze(spark, lake.bronze), lake, loaded_at)
+    land_responses(spark, responses, lake, watchlist)
+    new_ticks = load_new_objects(spark, lake, loaded_at, watchlist)
     found = alert_on_jumps(spark, new_ticks, lake)
     S.purge_silver(spark, lake.silver, purge_before_ms)
+    publish_prices(spark, lake.silver)
     silver = S.read_silver(spark, lake.silver)
     gold = refresh_trends_incremental(spark, silver, lake)
-    report = quality.quality_report(all_prices(silver))
+    report = quality.quality_report(all_prices(silver), assets_of(watchlist))
     return {"silver": silver, "alerts": found, "gold": gold, "quality": report}

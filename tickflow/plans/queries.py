@@ -17,7 +17,7 @@ from tickflow.functions.time import wall_clock
 from tickflow.operators import alerts, incremental, ingest, prices, quality, replay, serving, trends
 from tickflow.plans import jobs
 from tickflow.sources import storage as S
-from tickflow.sources.tables import read_table, run_folder, use_utc
+from tickflow.sources.tables import read_table, run_folder, table_path, use_utc
 
 # Load time that splits ticks into stored history (before) and a new batch.
 CUT = "2026-02-16 00:00:00"
@@ -312,7 +312,10 @@ def gold_upsert(spark: SparkSession, data_dir: str, cut: str = CUT, batch_from:
 
 
 def build_trends_full(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.build_trends_full(spark, _ticks(spark, data_dir), _lake(spark))
+    """Publishes the per-second view over the ticks and builds gold from them."""
+    ticks = _ticks(spark, data_dir)
+    jobs.publish_prices(spark, table_path(data_dir, "ticks"))
+    return jobs.build_trends_full(spark, ticks, _lake(spark))
 
 
 def gold_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -388,7 +391,8 @@ def silver_scan(spark: SparkSession, data_dir: str, symbol: str = "BTC") -> Data
 
 def view_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registers the per-second series as a view and reads it back by name."""
-    prices.all_prices(_ticks(spark, data_dir)).createOrReplaceTempView(jobs.PRICES_VIEW)
+    use_utc(spark)
+    jobs.publish_prices(spark, table_path(data_dir, "ticks"))
     return spark.table(jobs.PRICES_VIEW)
 
 
@@ -398,7 +402,7 @@ def silver_reset(spark: SparkSession, data_dir: str) -> DataFrame:
     S.append_silver(ticks, lake.silver)
     S.write_bronze(spark, lake.bronze, _landed(spark, data_dir))
     jobs.build_trends_full(spark, ticks, lake)
-    S.reset_silver(spark, lake.silver)
+    jobs.reset_silver(spark, lake)
     return S.read_silver(spark, lake.silver)
 
 

@@ -12,6 +12,8 @@
   backfills rewrite only the dates they touch (dynamic partition overwrite).
 * quarantine: objects that could not become ticks, with the reason.
 * alerts: price-jump alert rows keyed by (symbol, event_time).
+* loaded and load_mark: which bronze writes have been loaded, and how far. They
+  outlive the ticks, so a retention purge never makes a write load again.
 
 Parquet folders have no MERGE or DELETE. Every rewrite reads the affected
 partitions, merges, cuts the lineage with ``checkpoint()`` (so the job no
@@ -21,15 +23,19 @@ Writers are assumed to be one job at a time per table.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    ArrayType,
     DateType,
     DecimalType,
     DoubleType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -52,7 +58,7 @@ def _fields(*pairs) -> StructType:
 
 
 # ``source`` names the bronze write a tick came from (NULL for ticks from
-# elsewhere); reruns of a load skip sources already in silver or quarantine.
+# elsewhere). It shows what a load had stored if it was stopped before its end.
 SILVER_SCHEMA = _fields(
     ("id", LongType()), ("price", PRICE), ("volume", PRICE), ("event_time", LongType()),
     ("loaded_at", TimestampNTZType()), ("source", StringType()), ("symbol", StringType()), ("event_date", DateType()),
@@ -86,12 +92,20 @@ def _exists(spark: SparkSession, path: str) -> bool:
 JSON_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-def _read(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet", **options: str) -> DataFrame:
-    """The table at ``path``; a table never written reads as no rows of ``schema``."""
+def _read(
+    spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet", since_ms: int | None = None, **options: str
+) -> DataFrame:
+    """The table at ``path``; a table never written reads as no rows of ``schema``.
+
+    With ``since_ms`` (epoch milliseconds) only files written from then on are opened.
+    """
     if not _exists(spark, path):
         return spark.createDataFrame([], schema)
     try:
-        return spark.read.schema(schema).format(fmt).options(**options).load(path)
+        rows = spark.read.schema(schema).format(fmt).options(**options).load(path)
+        if since_ms is None:
+            return rows
+        return rows.where(F.col("_metadata.file_modification_time") >= F.timestamp_millis(F.lit(since_ms)))
     except AnalysisException as e:
         # An emptied table is a folder with no data files.
         if "UNABLE_TO_INFER_SCHEMA" in str(e) or "PATH_NOT_FOUND" in str(e):
@@ -158,6 +172,14 @@ class Lake:
     def alerts(self) -> str:
         return self.path("alerts")
 
+    @property
+    def loaded(self) -> str:
+        return self.path("loaded")
+
+    @property
+    def load_mark(self) -> str:
+        return self.path("load_mark")
+
 
 # Silver.
 
@@ -175,8 +197,9 @@ def read_silver(spark: SparkSession, path: str) -> DataFrame:
     return _read(spark, path, SILVER_SCHEMA).select(*TICK_COLUMNS)
 
 
-def read_silver_sources(spark: SparkSession, path: str) -> DataFrame:
-    return _read(spark, path, SILVER_SCHEMA).select("source")
+def read_silver_sources(spark: SparkSession, path: str, since_ms: int | None = None) -> DataFrame:
+    """``id`` and ``source`` of silver's ticks, or of those in files written since a time."""
+    return _read(spark, path, SILVER_SCHEMA, since_ms=since_ms).select("id", "source")
 
 
 def scan_symbol(spark: SparkSession, path: str, symbol: str) -> DataFrame:
@@ -208,7 +231,7 @@ def append_silver(
 
 
 def reset_silver(spark: SparkSession, path: str, by: tuple[str, ...] = SILVER_PARTITIONS) -> None:
-    """Empties silver. Ids restart at 1 because a load numbers on from silver's greatest id."""
+    """Empties silver."""
     spark.createDataFrame([], SILVER_SCHEMA).write.mode("overwrite").option(
         "partitionOverwriteMode", "static"
     ).partitionBy(*by).parquet(path)
@@ -309,11 +332,20 @@ def upsert_gold(spark: SparkSession, path: str, batch: DataFrame, null_time_matc
     ).parquet(path)
 
 
-def replace_gold_dates(spark: SparkSession, path: str, rows: DataFrame) -> None:
-    """Overwrites the gold date partitions present in ``rows``; other dates stay as they are."""
-    _gold_rows(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+def replace_gold_range(spark: SparkSession, path: str, rows: DataFrame, start: dt.datetime, end: dt.datetime) -> None:
+    """Replaces gold's rows with event time in [start, end) by ``rows``.
+
+    Only the range's dates are read and rewritten. A date left without rows is deleted.
+    """
+    first, last, time = F.lit(start), F.lit(end), F.col("event_time")
+    stored = read_gold(spark, path).where(F.col("event_date").between(utc_date(first), utc_date(last)))
+    outside = stored.where((time < first) | (time >= last))
+    merged = _cut(with_event_date(outside.unionByName(rows, allowMissingColumns=True)))
+    emptied = _cut(stored.select("event_date").distinct().join(merged.select("event_date").distinct(), "event_date", "left_anti"))
+    _gold_rows(merged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "event_date"
     ).parquet(path)
+    _delete_partitions(spark, path, emptied)
 
 
 # Bronze.
@@ -324,9 +356,9 @@ def key_date(object_key) -> object:
     return F.try_to_date(F.concat_ws("-", parts[1], parts[2], parts[3]), "yyyy-MM-dd")
 
 
-def read_bronze(spark: SparkSession, path: str) -> DataFrame:
-    """Every stored object: pair, object_key, landed_at, payload."""
-    return _read(spark, path, BRONZE_SCHEMA, "json", timestampFormat=JSON_TIME_FORMAT).select(
+def read_bronze(spark: SparkSession, path: str, since_ms: int | None = None) -> DataFrame:
+    """Every stored object (pair, object_key, landed_at, payload), or those in files written since a time."""
+    return _read(spark, path, BRONZE_SCHEMA, "json", since_ms, timestampFormat=JSON_TIME_FORMAT).select(
         "pair", "object_key", "landed_at", "payload"
     )
 
@@ -370,8 +402,8 @@ def reset_quarantine(spark: SparkSession, path: str) -> None:
     spark.createDataFrame([], QUARANTINE_SCHEMA).write.mode("overwrite").parquet(path)
 
 
-def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    return _read(spark, path, QUARANTINE_SCHEMA)
+def read_quarantine(spark: SparkSession, path: str, since_ms: int | None = None) -> DataFrame:
+    return _read(spark, path, QUARANTINE_SCHEMA, since_ms=since_ms)
 
 
 def append_alerts(spark: SparkSession, path: str, alerts: DataFrame) -> None:
@@ -386,6 +418,87 @@ def read_alerts(spark: SparkSession, path: str) -> DataFrame:
     return _read(spark, path, ALERT_SCHEMA)
 
 
+# The load ledger.
+
+LOADED_SCHEMA = _fields(("source", StringType()), ("key_date", DateType()))
+LOAD_MARK_SCHEMA = _fields(
+    ("number", LongType()), ("last_id", LongType()), ("started_ms", LongType()), ("bronze_ms", LongType()),
+    ("pairs", ArrayType(StringType())), ("slot", IntegerType()),
+)
+# Files up to an hour older than a mark are read again. That covers clocks that differ
+# and writers that were still busy; the ledger keeps their rows from loading twice.
+OVERLAP_MS = 3_600_000
+
+
+@dataclass(frozen=True)
+class LoadMark:
+    """How far the loads have come.
+
+    ``last_id`` is the greatest id given so far, ``started_ms`` the start of the last
+    complete load, and ``bronze_ms`` the time up to which the bronze files of ``pairs``
+    have been read. Times are epoch milliseconds.
+    """
+
+    number: int = 0
+    last_id: int = 0
+    started_ms: int | None = None
+    bronze_ms: int | None = None
+    pairs: tuple[str, ...] = ()
+
+    def stored_since(self) -> int | None:
+        """The time since which a load that was stopped can have stored rows; None if unknown."""
+        return None if self.started_ms is None else self.started_ms - OVERLAP_MS
+
+    def bronze_since(self, watchlist: Sequence[str]) -> int | None:
+        """The time since which bronze files can hold unread objects of the watchlist; None for all."""
+        known = self.bronze_ms is not None and set(watchlist) <= set(self.pairs)
+        return self.bronze_ms - OVERLAP_MS if known else None
+
+
+def read_load_mark(spark: SparkSession, path: str) -> LoadMark:
+    row = _read(spark, path, LOAD_MARK_SCHEMA).drop("slot").orderBy(F.desc("number")).first()
+    return LoadMark(**{**row.asDict(), "pairs": tuple(row["pairs"])}) if row else LoadMark()
+
+
+def write_load_mark(spark: SparkSession, path: str, mark: LoadMark) -> None:
+    """Stores ``mark`` over the last but one, so a stop while writing leaves the last one whole."""
+    row = (mark.number, mark.last_id, mark.started_ms, mark.bronze_ms, list(mark.pairs), mark.number % 2)
+    spark.createDataFrame([row], LOAD_MARK_SCHEMA).coalesce(1).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy("slot").parquet(path)
+
+
+def ledger_date(object_key: Column) -> Column:
+    """The ledger's partition of an object: its key's date, or 1970-01-01 for a key without one."""
+    return F.coalesce(key_date(object_key), F.lit(dt.date(1970, 1, 1)))
+
+
+def read_loaded(spark: SparkSession, path: str, objects: DataFrame) -> DataFrame:
+    """``source`` of the loaded writes, from the partitions that ``objects`` (``key_date``) can be in."""
+    if not _exists(spark, path):
+        return spark.createDataFrame([], LOADED_SCHEMA).select("source")
+    # A list of days, so the calendar bounds its length.
+    dates = [r["key_date"] for r in objects.select("key_date").distinct().collect()]
+    return _read(spark, path, LOADED_SCHEMA).where(F.col("key_date").isin(dates)).select("source")
+
+
+def append_loaded(rows: DataFrame, path: str) -> None:
+    """Records loaded writes; a date has at most 1,440 keys a pair, so one task can write it."""
+    rows.select("source", "key_date").repartition("key_date").write.mode("append").partitionBy("key_date").parquet(path)
+
+
+def reset_loads(spark: SparkSession, lake: Lake) -> None:
+    """Forgets all loads: every bronze object counts as new and ids restart after silver's greatest.
+
+    The mark goes first. Without it a load looks through all of silver, so a stop
+    between the two steps makes nothing load twice.
+    """
+    for path, schema, by in ((lake.load_mark, LOAD_MARK_SCHEMA, "slot"), (lake.loaded, LOADED_SCHEMA, "key_date")):
+        spark.createDataFrame([], schema).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
+            by
+        ).parquet(path)
+
+
 # Relational databases.
 
 def write_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None) -> None:

@@ -7,15 +7,16 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-TICKS_SCHEMA = (
-    "id BIGINT, symbol STRING, price DECIMAL(18,8), volume DECIMAL(18,8), event_time BIGINT, loaded_at TIMESTAMP_NTZ"
-)
 TICK_COLUMNS = ["id", "symbol", "price", "volume", "event_time", "loaded_at"]
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """``<data_dir>/<name>.parquet`` as a DataFrame; filters and projections reach the scan."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -41,13 +42,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or d
 
 
-def fresh_database(spark: SparkSession, prefix: str = "tickflow") -> str:
-    """Creates a new, empty database for one run's tables and returns its name."""
-    name = f"{prefix}_{uuid.uuid4().hex[:12]}"
-    spark.sql(f"CREATE DATABASE {name}")
-    return name
-
-
 def run_folder(spark: SparkSession, kind: str) -> str:
     """A new folder under the checkpoint directory for one run's stream state."""
     return f"{checkpoint_dir(spark).rstrip('/')}/{kind}-{uuid.uuid4().hex[:12]}"
