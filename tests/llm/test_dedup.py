@@ -95,6 +95,15 @@ def test_benchmark_text_is_found_with_substituted_words(spark, odd_docs, no_docs
     assert drop_contaminated(no_docs, benchmark).count() == 0
 
 
+def test_short_benchmark_items_are_found_at_any_position(spark):
+    rng = random.Random(3)
+    items = {n: sentence(rng, n) for n in (8, 9, 10)}
+    texts = {(n, at): f"{sentence(rng, 20 + at)} {item} {sentence(rng, 20)}" for n, item in items.items() for at in range(4)}
+    docs = spark.createDataFrame([(10 * n + at, t, "en", "s", 1) for (n, at), t in texts.items()], SCHEMA)
+    benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    assert sorted(r.item_ids for r in find_contamination(docs, benchmark).collect()) == sorted([n] for n, _ in texts)
+
+
 def test_repeated_passages_go_and_offsets_fit(spark, odd_docs, no_docs):
     rng = random.Random(4)
     passage = ". ".join(sentence(rng, 15) for _ in range(4)) + "."

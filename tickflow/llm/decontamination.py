@@ -1,11 +1,10 @@
 """Benchmark decontamination by spaced-seed hashing.
 
 A seed is a span of eight words of which a fixed mask ignores some, so two spans
-that differ only in ignored words still share a seed. Every benchmark item is
-hashed at each of its words and every document at each ``STRIDE``-th word: any
-passage of ``SPAN + STRIDE - 1`` shared words holds a seed of both. Around each hit
-the two texts are laid over each other and compared word by word, which tolerates
-substituted words.
+that differ only in ignored words still share a seed. Benchmark items and documents
+are hashed at each of their words, so any passage of ``SPAN`` shared words holds a
+seed of both, wherever it stands. Around each hit the two texts are laid over each
+other and compared word by word, which tolerates substituted words.
 """
 
 from __future__ import annotations
@@ -19,7 +18,6 @@ from tickflow.sources.tables import read_table
 #: Word positions that each mask compares; the others may differ.
 MASKS = ((0, 1, 3, 4, 6, 7), (0, 2, 3, 5, 7), (0, 1, 2, 5, 6, 7))
 SPAN = 8
-STRIDE = 4
 #: A document is contaminated if this share of the words in a window of an item agrees.
 WINDOW = 25
 AGREEMENT = 0.8
@@ -27,20 +25,14 @@ AGREEMENT = 0.8
 BROADCAST_SEEDS = 1_000_000
 
 
-def _seeds(tokens: Column, stride: int) -> Column:
-    """(pos, seeds) for every ``stride``-th span; pos counts from 0. Short texts have none."""
-    starts = F.when(F.size(tokens) >= SPAN, F.sequence(F.lit(0), F.size(tokens) - SPAN, F.lit(stride)))
-
-    def hashed(pos: Column) -> Column:
-        masks = [F.xxhash64(F.lit(k), *[F.get(tokens, pos + i) for i in mask]) for k, mask in enumerate(MASKS)]
-        return F.struct(pos.alias("pos"), F.array(*masks).alias("seeds"))
-
-    return F.transform(starts, hashed)
-
-
-def _exploded(rows: DataFrame, keys: list[str], stride: int) -> DataFrame:
-    spans = rows.select(*keys, F.explode(_seeds(F.col("tokens"), stride)).alias("span"))
-    return spans.select(*keys, "span.pos", F.explode("span.seeds").alias("seed"))
+def _exploded(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys, pos and seed of each mask at every span of the tokens; pos counts from 0. Short texts have none."""
+    starts = F.when(F.size("tokens") >= SPAN, F.sequence(F.lit(0), F.size("tokens") - SPAN))
+    spans = rows.select(*keys, "tokens", F.explode(starts).alias("pos"))
+    masks = [
+        F.xxhash64(F.lit(k), *[F.get("tokens", F.col("pos") + i) for i in mask]) for k, mask in enumerate(MASKS)
+    ]
+    return spans.select(*keys, "pos", F.explode(F.array(*masks)).alias("seed"))
 
 
 def _agreement(doc: Column, item: Column, shift: Column, start: Column, width: Column) -> Column:
@@ -64,12 +56,12 @@ def find_contamination(
     items = benchmark.select(
         "item_id", row_key("item_id", "text").alias("item"), words(F.col("text")).alias("tokens")
     ).distinct()
-    seeds = _exploded(items, ["item"], 1).withColumnRenamed("pos", "item_pos")
+    seeds = _exploded(items, ["item"]).withColumnRenamed("pos", "item_pos")
     if seeds.count() <= BROADCAST_SEEDS:
         seeds = F.broadcast(seeds)
     rows = docs.select(row_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
     hits = (
-        _exploded(rows.select("key", words(F.col("text")).alias("tokens")), ["key"], STRIDE)
+        _exploded(rows.select("key", words(F.col("text")).alias("tokens")), ["key"])
         .join(seeds, "seed")
         .groupBy("key", "item", (F.col("pos") - F.col("item_pos")).alias("shift"))
         .agg(F.min("item_pos").alias("first"), F.max("item_pos").alias("last"))
