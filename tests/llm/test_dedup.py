@@ -121,6 +121,21 @@ def test_repeated_passages_go_and_offsets_fit(spark, odd_docs, no_docs):
     assert remove_repeated_passages(no_docs).count() == 0
 
 
+def test_repeated_passages_go_where_they_end_inside_a_sentence(spark):
+    rng = random.Random(6)
+    head, middle, tail, everyday = (sentence(rng, n) for n in (20, 8, 20, 8))
+    texts = [  # made-up near copies: the sentences around the middle one have other words at their far ends
+        f"{middle}. {sentence(rng, 30)}.",
+        f"one {head}. {middle}. {tail} two. {everyday}.",
+        f"three {head}. {middle}. {tail} four. {sentence(rng, 9)}. {everyday}.",
+    ]
+    docs = spark.createDataFrame([(i, t, "en", "s", 1) for i, t in enumerate(texts)], SCHEMA)
+    got = {r.doc_id: r for r in remove_repeated_passages(docs).collect()}
+    assert got[0].removed == got[1].removed == []
+    (span,) = got[2].removed
+    assert texts[2][span.start : span.end] == f"{head}. {middle}. {tail}"
+
+
 def test_lines_on_many_sites_go(spark, odd_docs, no_docs):
     rows = [(i, f"own line {i}\n Shared LINE \nnear{i // 9}", "en", f"site{i}", 1) for i in range(18)]
     got = remove_boilerplate(spark.createDataFrame(rows, SCHEMA), min_sites=10).collect()

@@ -4,6 +4,9 @@ Texts are cut into sentences and lines. Each unit is hashed in a normal form wit
 case, punctuation and spacing, and the earliest place of every repeated hash is found by
 aggregation. Later places are candidates; they are cut out where candidates in a row
 make a passage of ``MIN_WORDS`` words, so that short everyday sentences stay.
+
+Around a candidate, the text is also compared word by word with the earlier text, so a
+shared passage of ``MIN_WORDS`` words goes even if it begins or ends inside a sentence.
 """
 
 from __future__ import annotations
@@ -17,13 +20,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.llm.columns import row_key
-from tickflow.sources.tables import read_table
+from tickflow.sources.tables import checkpoint_dir, read_table
 
 #: Words of the shortest passage that is removed.
 MIN_WORDS = 25
 #: Shorter units aren't hashed; they go with the passage around them.
 UNIT_WORDS = 3
 
+SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+SPANS_TYPE = "array<struct<start: long, end: long>>"
 GAP = re.compile(r"(?<=[.!?…。！？])\s+|\s*\n\s*")
 WORD = re.compile(r"\w+")
 
@@ -58,39 +63,129 @@ def repeated_spans(text: str, repeated: set[int]) -> list[tuple[int, int]]:
     return spans
 
 
+class Words:
+    """The words of a text, their offsets, and for each unit the number of its first word.
+
+    A unit's first and last word take the punctuation at its ends with them.
+    """
+
+    def __init__(self, text: str):
+        self.words, self.starts, self.ends, self.first = [], [], [], []
+        for start, end, _ in units(text):
+            self.first.append(len(self.words))
+            for word in WORD.finditer(text, start, end):
+                self.words.append(word[0].lower())
+                self.starts.append(word.start())
+                self.ends.append(word.end())
+            self.starts[self.first[-1]], self.ends[-1] = start, end
+
+
+def shared_spans(text: Words, earlier: Words, anchors: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Start and end of the passages of ``MIN_WORDS`` words that both texts have around the anchors.
+
+    An anchor is the number of a unit in the text and that of its equal in the earlier one.
+    """
+    a, b, spans, done = text.words, earlier.words, [], {}
+    for unit, other in sorted(anchors):
+        i, j = text.first[unit], earlier.first[other]
+        if i < done.get(i - j, 0):
+            continue
+        start = end = 0
+        while start < min(i, j) and a[i - start - 1] == b[j - start - 1]:
+            start += 1
+        while end < min(len(a) - i, len(b) - j) and a[i + end] == b[j + end]:
+            end += 1
+        done[i - j] = i + end
+        if start + end >= MIN_WORDS:
+            spans.append((text.starts[i - start], text.ends[i + end - 1]))
+    return spans
+
+
+def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The spans in order, those that overlap as one."""
+    out = []
+    for start, end in sorted(spans):
+        if out and start <= out[-1][1]:
+            out[-1] = (out[-1][0], max(end, out[-1][1]))
+        else:
+            out.append((start, end))
+    return out
+
+
+def _digest(words: list[str], mark: str = "") -> int:
+    digest = blake2b((mark + " ".join(words)).encode("utf-8", "surrogatepass"), digest_size=8).digest()
+    return int.from_bytes(digest, "little", signed=True)
+
+
 def _hashed_units(texts: DataFrame) -> DataFrame:
-    """``digest``, ``id``, ``key`` and ``unit``, its number in the text, per row (id, key, text)."""
+    """``digest``, ``id``, ``key``, ``unit``, its number in the text, and ``sides`` per row (id, key, text).
+
+    The sides are digests of the unit with the words before it and with those after it. A shared
+    passage of ``MIN_WORDS`` words has at least half of the words that the unit lacks on one side.
+    """
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
-            digests, numbers, owners = [], [], []
+            digests, numbers, owners, sides = [], [], [], []
             for i, text in enumerate(batch.column(2).to_pylist()):
-                for number, (_, _, words) in enumerate(units(text or "")):
-                    if len(words) >= UNIT_WORDS:
-                        digest = blake2b(" ".join(words).encode("utf-8", "surrogatepass"), digest_size=8).digest()
-                        digests.append(int.from_bytes(digest, "little", signed=True))
+                found = units(text or "")
+                flat, at = [word for _, _, words in found for word in words], 0
+                for number, (_, _, words) in enumerate(found):
+                    n = len(words)
+                    if n >= UNIT_WORDS:
+                        more = max(0, MIN_WORDS - n + 1) // 2
+                        before = [_digest(flat[at - more : at + n], f"{n}<")] if at >= more else []
+                        after = [_digest(flat[at : at + n + more], f"{n}>")] if at + n + more <= len(flat) else []
+                        digests.append(_digest(words))
                         numbers.append(number)
                         owners.append(i)
+                        sides.append(before + after)
+                    at += n
             columns = [pa.array(digests, pa.int64()), *(c.take(pa.array(owners, pa.int64())) for c in batch.columns[:2])]
             yield pa.RecordBatch.from_arrays(
-                [*columns, pa.array(numbers, pa.int32())], names=["digest", "id", "key", "unit"]
+                [*columns, pa.array(numbers, pa.int32()), pa.array(sides, pa.list_(pa.int64()))],
+                names=["digest", "id", "key", "unit", "sides"],
             )
 
     kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(batches, f"digest long, id {kind}, key long, unit int")
+    return texts.mapInArrow(batches, f"digest long, id {kind}, key long, unit int, sides array<long>")
+
+
+def _later(places: DataFrame, by: str) -> DataFrame:
+    """The places (``by``, place) whose ``by`` stands elsewhere too, with the ``first`` of these places."""
+    first = places.groupBy(by).agg(F.min("place").alias("first"), F.max("place").alias("last"))
+    return places.join(first.where("first <> last").drop("last"), by)
 
 
 def repeated_units(texts: DataFrame) -> DataFrame:
-    """``key`` and ``units``, the numbers of the units that stand elsewhere before, per row (id, key, text).
+    """The units that stand more than once: ``place``, ``first``, that of the first one, and ``sides``.
 
     Places are ranked by id, rows without one last, and by their place in the text.
     """
-    found = _hashed_units(texts)
-    rank = F.struct(F.col("id").isNull().alias("late"), "id", "key", "unit")
-    first = found.groupBy("digest").agg(F.min(rank).alias("first"), F.max(rank).alias("last"))
-    first = first.where("first <> last").select("digest", "first")
-    later = found.join(first, "digest").where(rank != F.col("first"))
-    return later.groupBy("key").agg(F.collect_set("unit").alias("units"))
+    place = F.struct(F.col("id").isNull().alias("late"), "id", "key", "unit").alias("place")
+    return _later(_hashed_units(texts).select("digest", place, "sides"), "digest").drop("digest")
+
+
+def _shared_passages(texts: DataFrame, repeated: DataFrame) -> DataFrame:
+    """``key`` and ``shared``, the spans that an earlier text has word by word, per row (id, key, text)."""
+
+    def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rows:
+            found = []
+            for text, earlier, anchors in zip(*(c.to_pylist() for c in batch.columns[1:]), strict=True):
+                spans = shared_spans(Words(text), Words(earlier), [(x["unit"], x["other"]) for x in anchors])
+                found.append([{"start": start, "end": end} for start, end in spans])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, SPANS)], names=["key", "spans"])
+
+    sides = _later(repeated.select("place", F.explode("sides").alias("side")), "side").where("place <> first")
+    anchor = F.struct("place.unit", F.col("first.unit").alias("other"))
+    pairs = sides.groupBy(F.col("place.key").alias("key"), F.col("first.key").alias("source"))
+    pairs = pairs.agg(F.collect_set(anchor).alias("anchors")).checkpoint()
+    keys = pairs.select(F.explode(F.array("key", "source")).alias("key")).distinct()
+    known = texts.select("key", "text").join(keys, "key", "left_semi").dropDuplicates(["key"])
+    both = pairs.join(known, "key").join(known.toDF("source", "earlier"), "source")
+    spans = both.select("key", "text", "earlier", "anchors").mapInArrow(batches, f"key long, spans {SPANS_TYPE}")
+    return spans.where(F.size("spans") > 0).groupBy("key").agg(F.flatten(F.collect_set("spans")).alias("shared"))
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -103,22 +198,27 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
             texts, removed = [], []
-            for text, numbers in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
+            for text, numbers, shared in zip(*(c.to_pylist() for c in batch.columns[1:]), strict=True):
                 spans = repeated_spans(text, set(numbers)) if text and numbers else []
+                spans = merged(spans + [(x["start"], x["end"]) for x in shared or []])
                 removed.append([{"start": start, "end": end} for start, end in spans])
                 starts = [0, *(end for _, end in spans)]
                 ends = [*(start for start, _ in spans), len(text or "")]
                 texts.append("".join(text[a:b] for a, b in zip(starts, ends, strict=True)) if spans else text)
-            spans_kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(texts, pa.string()), pa.array(removed, spans_kind)],
+                [batch.column(0), pa.array(texts, pa.string()), pa.array(removed, SPANS)],
                 names=["id", "text", "removed"],
             )
 
     texts = docs.select(F.col(id_col).alias("id"), row_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
-    rows = texts.join(repeated_units(texts), "key", "left").select("id", "text", "units")
+    checkpoint_dir(docs.sparkSession)
+    repeated = repeated_units(texts).checkpoint()
+    later = repeated.where("place <> first").groupBy(F.col("place.key").alias("key"))
+    later = later.agg(F.collect_set("place.unit").alias("units"))
+    found = later.join(_shared_passages(texts, repeated), "key", "left")
+    rows = texts.join(found, "key", "left").select("id", "text", "units", "shared")
     kind = rows.schema["id"].dataType.simpleString()
-    out = rows.mapInArrow(batches, f"id {kind}, text string, removed array<struct<start: long, end: long>>")
+    out = rows.mapInArrow(batches, f"id {kind}, text string, removed {SPANS_TYPE}")
     return out.withColumnRenamed("id", id_col)
 
 
