@@ -23,6 +23,7 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,9 +36,10 @@ from tickflow.sources.tables import read_table, run_folder
 
 #: Share of all links above which a pair's count is sent to all tasks.
 FREQUENT_PAIR = 4e-6
-#: Distinct words whose ids a task remembers for side A, and characters of text aligned at once.
+#: Distinct words whose ids a task remembers for side A, bytes of text aligned and rows of links rated at once.
 MAX_WORDS = 300_000
-CHUNK_CHARS = 1_000_000
+CHUNK_BYTES = 500_000
+ROWS = 500
 
 
 def _byte_of_letter() -> dict[str, int]:
@@ -147,8 +149,7 @@ def align_tokens(docs: DataFrame, tokenizer_path: str, model_path: str, id_col:
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         side_a, side_b, cache = _sides(tokenizer, model)
         for batch in rows:
-            sizes = np.cumsum([len(t) for t in batch.column(1).to_pylist() if t] or [0])
-            parts = min(max(1, batch.num_rows), 1 + int(sizes[-1]) // CHUNK_CHARS)
+            parts = min(max(1, batch.num_rows), 1 + (pc.sum(pc.binary_length(batch.column(1))).as_py() or 0) // CHUNK_BYTES)
             for part in np.array_split(np.arange(batch.num_rows), parts):
                 rows_here = batch.slice(int(part[0]) if len(part) else 0, len(part))
                 texts = [t or "" for t in rows_here.column(1).to_pylist()]
@@ -185,7 +186,7 @@ def rate_links(aligned: DataFrame, size_b: int) -> DataFrame:
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, count, best = sent.value
-        for batch in rows:
+        for batch in (b.slice(first, ROWS) for b in rows for first in range(0, b.num_rows, ROWS)):
             lists = batch.column(1)
             links = lists.flatten().to_numpy(zero_copy_only=False)
             sizes = lists.value_lengths().to_numpy(zero_copy_only=False)
