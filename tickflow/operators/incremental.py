@@ -15,12 +15,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.config import LOOKBACK_SECONDS, MOVING_AVG_ROWS
-from tickflow.functions.time import minus_interval
+from tickflow.functions.time import minus_interval, utc_date
 from tickflow.operators.prices import all_prices
 from tickflow.operators.trends import TREND_COLUMNS, with_trends
 
 KEY = ["symbol", "event_time"]
 
+# Days before the earliest new tick in which its symbols' last rows are looked for, before all of gold is read.
+BACK_DAYS = (2, 60)
+
 
 def high_water_mark(gold: DataFrame) -> DataFrame:
     """One row: the newest non-NULL event time in gold over all symbols."""
@@ -129,10 +132,10 @@ def upsert(gold: DataFrame, batch: DataFrame, null_time_matches: bool = False) -
 
 
 def _prior_rows(history: DataFrame, starts: DataFrame, carry: int) -> DataFrame:
-    """For each symbol in ``starts``, its last ``carry`` rows of ``history`` before its start."""
+    """For each symbol in ``starts``, its last ``carry`` timed rows of ``history`` before its start."""
     s = starts.select(F.col("symbol").alias("_ss"), "_start")
     before = history.join(s, history["symbol"].eqNullSafe(s["_ss"]), "inner").where(
-        F.col("_start").isNull() | (F.col("event_time") < F.col("_start"))
+        F.col("event_time").isNotNull() & (F.col("_start").isNull() | (F.col("event_time") < F.col("_start")))
     )
     w = Window.partitionBy("symbol").orderBy(F.desc("event_time"))
     return before.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= carry).select(
@@ -140,45 +143,59 @@ def _prior_rows(history: DataFrame, starts: DataFrame, carry: int) -> DataFrame:
     )
 
 
-def recompute_from(
-    prices: DataFrame, history: DataFrame, starts: DataFrame, rows: int = MOVING_AVG_ROWS
-) -> DataFrame:
+def _since(gold: DataFrame, day: dt.date | None) -> DataFrame:
+    """Gold's rows from a date on and those without a time; the date limits the folders that are read."""
+    return gold if day is None else gold.where(F.col("event_date").isNull() | (F.col("event_date") >= F.lit(day)))
+
+
+def _prior_gold(gold: DataFrame, starts: DataFrame, carry: int, first: dt.date | None) -> DataFrame:
+    """:func:`_prior_rows` of gold, read from a few days before ``first`` on, and further back only where rows lack."""
+    for days in BACK_DAYS:
+        found = _prior_rows(_since(gold, first and first - dt.timedelta(days)), starts, carry).checkpoint(eager=True)
+        counts = found.groupBy(F.col("symbol").alias("_fs")).agg(F.count("*").alias("_n"))
+        full = starts.join(counts, starts["symbol"].eqNullSafe(counts["_fs"])).where(F.col("_n") == carry)
+        if first is None or full.count() == starts.count():
+            return found
+    return _prior_rows(gold, starts, carry)
+
+
+def recompute_from(prices: DataFrame, prior: DataFrame, starts: DataFrame, rows: int = MOVING_AVG_ROWS) -> DataFrame:
     """Trend rows of each symbol from its ``_start`` second on, with exact frames.
 
-    ``prices`` is the per-second series over all ticks, ``history`` a series
-    whose rows before each start are correct (gold, or ``prices`` itself), and
-    ``starts`` has one row per symbol (``symbol``, ``_start``); a NULL
-    ``_start`` means only the symbol's NULL-time row. The ``rows - 1`` rows
-    before a start are stacked in front of the range and dropped afterwards.
+    ``prices`` is a per-second series that is whole from each start on, ``prior`` holds the
+    ``rows - 1`` rows before it, and ``starts`` has one row per symbol (``symbol``, ``_start``); a NULL
+    ``_start`` means only the symbol's NULL-time row. The prior rows are
+    stacked in front of the range and dropped afterwards.
     """
     s = starts.select(F.col("symbol").alias("_ss"), "_start")
     in_range = prices.join(s, prices["symbol"].eqNullSafe(s["_ss"]), "inner").where(
         F.col("event_time").isNull() | (F.col("event_time") >= F.col("_start"))
-    ).select("symbol", "price", "event_time", F.lit(False).alias("_prior"))
-    prior = _prior_rows(history.where(F.col("event_time").isNotNull()), starts, rows - 1)
-    stacked = in_range.unionByName(prior.withColumn("_prior", F.lit(True)))
-    computed = with_trends(stacked.drop("_prior"), rows=rows)
-    marks = stacked.where("_prior").select(F.col("symbol").alias("_ps"), F.col("event_time").alias("_pt"))
+    ).select("symbol", "price", "event_time")
+    computed = with_trends(in_range.unionByName(prior), rows=rows)
+    marks = prior.select(F.col("symbol").alias("_ps"), F.col("event_time").alias("_pt"))
     cond = computed["symbol"].eqNullSafe(marks["_ps"]) & (computed["event_time"] == marks["_pt"])
     return computed.join(marks, cond, "left_anti")
 
 
-def exact_refresh(ticks: DataFrame, gold: DataFrame, new_ticks: DataFrame, rows: int = MOVING_AVG_ROWS) -> DataFrame:
+def exact_refresh(gold: DataFrame, new_ticks: DataFrame, rows: int = MOVING_AVG_ROWS) -> DataFrame:
     """Gold rows whose values change when ``new_ticks`` join silver (exact mode).
 
-    Each symbol is recomputed from the earliest second the new ticks touch;
-    rows identical to gold are left out, so only changed rows are written.
+    Gold holds the greatest price of each second, so the new ticks are merged with gold's own
+    prices and silver isn't read. Each symbol is recomputed from the earliest second that its new
+    ticks touch; rows identical to gold are left out, so only changed rows are written.
     """
-    touched = all_prices(new_ticks)
-    starts = touched.groupBy("symbol").agg(F.min("event_time").alias("_start"))
-    fresh = recompute_from(all_prices(ticks), gold, starts, rows=rows)
-    g = gold.select(*[F.col(c).alias(f"_g_{c}") for c in TREND_COLUMNS])
+    touched = all_prices(new_ticks).checkpoint(eager=True)
+    starts = touched.groupBy("symbol").agg(F.min("event_time").alias("_start")).checkpoint(eager=True)
+    first = starts.agg(F.min(utc_date("_start"))).first()[0]
+    recent = _since(gold, first)
+    merged = recent.select("symbol", "price", "event_time").unionByName(touched.select("symbol", "price", "event_time"))
+    merged = merged.groupBy("symbol", "event_time").agg(F.max("price").alias("price"))
+    fresh = recompute_from(merged, _prior_gold(gold, starts, rows - 1, first), starts, rows=rows)
+    g = recent.select(*[F.col(c).alias(f"_g_{c}") for c in TREND_COLUMNS], F.lit(True).alias("_known"))
     cond = fresh["symbol"].eqNullSafe(g["_g_symbol"]) & fresh["event_time"].eqNullSafe(g["_g_event_time"])
-    same = (
-        F.col("price").eqNullSafe(F.col("_g_price"))
-        & F.col("moving_avg_10").eqNullSafe(F.col("_g_moving_avg_10"))
-        & F.col("price_diff").eqNullSafe(F.col("_g_price_diff"))
-    )
+    same = F.col("_known").isNotNull()
+    for column in ("price", "moving_avg_10", "price_diff"):
+        same = same & F.col(column).eqNullSafe(F.col(f"_g_{column}"))
     return fresh.join(g, cond, "left").where(~same).select(*TREND_COLUMNS)
 
 
@@ -187,7 +204,7 @@ def range_rebuild(ticks: DataFrame, start: dt.datetime, end: dt.datetime, rows:
     prices = all_prices(ticks)
     in_range = prices.where((F.col("event_time") >= F.lit(start)) & (F.col("event_time") < F.lit(end)))
     starts = in_range.groupBy("symbol").agg(F.lit(start).alias("_start"))
-    fresh = recompute_from(in_range, prices, starts, rows=rows)
+    fresh = recompute_from(in_range, _prior_rows(prices, starts, rows - 1), starts, rows=rows)
     return fresh.where(F.col("event_time").isNotNull())
 
 

@@ -57,6 +57,23 @@ def last_id(mark: S.LoadMark, ids: DataFrame) -> int:
     return max(mark.last_id, ids.agg(F.max("id").alias("m")).first()["m"] or 0)
 
 
+def settle_loads(spark: SparkSession, lake: S.Lake) -> S.LoadMark:
+    """Enters what a stopped load had stored in the ledger, whatever its watchlist was; returns the mark."""
+    mark = S.read_load_mark(spark, lake.load_mark)
+    begun = S.read_version(spark, lake.load_begun, S.BEGUN_SCHEMA).where(F.col("number") == mark.number + 1)
+    first = begun.first()
+    if first is None:
+        return mark
+    since = first["started_ms"] - S.OVERLAP_MS
+    silver = S.read_silver_sources(spark, lake.silver, since)
+    stored = silver.select("source").unionByName(S.read_quarantine(spark, lake.quarantine, since).select("source"))
+    left = begun.join(stored, "source", "left_semi").join(S.read_loaded(spark, lake.loaded, begun), "source", "left_anti")
+    S.append_loaded(left.checkpoint(eager=True), lake.loaded)
+    mark = replace(mark, number=mark.number + 1, last_id=last_id(mark, silver))
+    S.write_load_mark(spark, lake.load_mark, mark)
+    return mark
+
+
 def load_objects(
     spark: SparkSession,
     objects: DataFrame,
@@ -68,35 +85,29 @@ def load_objects(
     """Validates bronze objects, appends good ticks to silver and rejects to quarantine.
 
     Every write is recorded in the ledger and never loads again, even after its
-    tick has been purged. The ledger is written last; what a stopped load had stored is
-    found in the files of silver and quarantine written since the last complete
-    load. New ids continue the greatest id ever given. ``bronze_ms`` says that ``objects``
-    are all that the watchlist's bronze files held at that time. Returns the ticks of this load.
+    tick has been purged. A load notes what it is about to store first and enters it in the
+    ledger last; the next load settles what a stopped one had stored. New ids
+    continue the greatest id ever given. ``bronze_ms`` says that ``objects`` are all that
+    the watchlist's bronze files held at that time. Returns the ticks of this load.
     """
     started_ms = int(time.time() * 1000)
     S.create_silver(spark, lake.silver)
-    mark = S.read_load_mark(spark, lake.load_mark)
+    mark = settle_loads(spark, lake)
     when = loaded_at if loaded_at is not None else F.localtimestamp()
     written = ingest.watchlist_filter(objects, watchlist).select(
         "*", write_identity(F.col("object_key"), F.col("landed_at"), F.col("payload")).alias("source"),
         S.ledger_date(F.col("object_key")).alias("key_date"),
     )
     new = written.join(S.read_loaded(spark, lake.loaded, written), "source", "left_anti").dropDuplicates(["source"])
-    recent = S.read_silver_sources(spark, lake.silver, mark.stored_since())
-    refused = S.read_quarantine(spark, lake.quarantine, mark.stored_since())
-    stored = recent.select("source").unionByName(refused.select("source")).distinct().withColumn("stored", F.lit(True))
-    checked = (
-        ingest.validate_objects(new, assets_of(watchlist), keep=("payload", "source", "key_date"))
-        .join(stored, "source", "left")
-        .checkpoint(eager=True)
-    )
-    fresh = checked.where(F.col("stored").isNull())
-    base = last_id(mark, recent)
-    ticks = next_ids(fresh.where(F.col("reason").isNull()), base, [F.col("source")]).select(
+    checked = ingest.validate_objects(new, assets_of(watchlist), keep=("payload", "source", "key_date")).checkpoint(eager=True)
+    base = last_id(mark, S.read_silver_sources(spark, lake.silver, mark.stored_since()))
+    ticks = next_ids(checked.where(F.col("reason").isNull()), base, [F.col("source")]).select(
         "id", "symbol", "price", "volume", "event_time", when.cast("timestamp_ntz").alias("loaded_at"), "source"
     ).checkpoint(eager=True)
+    begun = checked.select("source", "key_date", F.lit(started_ms).cast("long").alias("started_ms"))
+    S.write_version(begun, lake.load_begun, mark.number + 1)
     S.append_silver(ticks, lake.silver, source="source")
-    S.append_quarantine(fresh.where(F.col("reason").isNotNull()), lake.quarantine)
+    S.append_quarantine(checked.where(F.col("reason").isNotNull()), lake.quarantine)
     S.append_loaded(checked, lake.loaded)
     done = replace(mark, number=mark.number + 1, last_id=max(base, last_id(mark, ticks)), started_ms=started_ms)
     if bronze_ms is not None:
@@ -200,19 +211,34 @@ def refresh_trends_incremental(
 def refresh_trends_exact(spark: SparkSession, ticks: DataFrame, new_ticks: DataFrame, lake: S.Lake) -> DataFrame:
     """Merges ``new_ticks`` (already part of ``ticks``) so that gold equals a full rebuild.
 
-    Each symbol is recomputed from the earliest second its new ticks touch;
-    only rows whose values change are upserted, and only their dates rewritten.
+    Each symbol is recomputed from the earliest second its new ticks touch, out of gold's own
+    prices; only rows whose values change are upserted, and only their dates rewritten.
     """
     gold = S.read_gold(spark, lake.gold)
-    has_rows, _ = mark_value(gold)
-    if not has_rows:
+    if gold.isEmpty():
         return build_trends_full(spark, ticks, lake)
-    changed = exact_refresh(ticks, gold.drop("event_date"), new_ticks).checkpoint(eager=True)
+    changed = exact_refresh(gold, new_ticks).checkpoint(eager=True)
     if not changed.isEmpty():
         S.upsert_gold(spark, lake.gold, changed, null_time_matches=True)
     return S.read_gold(spark, lake.gold)
 
 
+def update_gold(spark: SparkSession, lake: S.Lake) -> DataFrame:
+    """Brings gold up to date with all ticks appended to silver since the last call.
+
+    Late ticks correct the averages and differences of later rows. The gold mark is written last,
+    and ticks that gold already has change nothing, so a stopped call can be repeated.
+    """
+    started_ms = int(time.time() * 1000)
+    new, number = S.read_new_ticks(spark, lake)
+    new = new.checkpoint(eager=True)
+    newest = new.agg(F.max("id")).first()[0]
+    if newest is not None:
+        refresh_trends_exact(spark, S.read_silver(spark, lake.silver), new, lake)
+        S.write_gold_mark(spark, lake, newest, started_ms, number + 1)
+    return S.read_gold(spark, lake.gold)
+
+
 def rebuild_dates(spark: SparkSession, ticks: DataFrame, lake: S.Lake, start, end) -> DataFrame:
     """Recomputes gold for event times in [start, end) with full history, replacing only those rows."""
     S.replace_gold_range(spark, lake.gold, range_rebuild(ticks, start, end), start, end)

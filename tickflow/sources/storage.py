@@ -3,30 +3,32 @@
 * bronze: raw ticker objects as JSON lines, partitioned by pair and the date
   of the object key's minute. A key always lives in one partition, so a key
   written again replaces its earlier object by rewriting that partition only.
-* silver: typed ticks as Parquet, partitioned by symbol and event date, so a
-  one-symbol read lists and opens only that symbol's folders and a retention
-  purge drops whole folders. Rows are range-split on (symbol, date, time)
+* silver: typed ticks as Parquet, partitioned by event date, then symbol, so a
+  one-symbol read opens only that symbol's folders and a retention purge drops
+  one folder for each expired date. Rows are range-split on (date, symbol, time)
   before writing, so each folder gets a few sorted files and a symbol-day
   holding a large share of all ticks is cut across several tasks.
 * gold: the trend series as Parquet, partitioned by event date; upserts and
   backfills rewrite only the dates they touch (dynamic partition overwrite).
 * quarantine: objects that could not become ticks, with the reason.
 * alerts: price-jump alert rows keyed by (symbol, event_time).
-* loaded and load_mark: which bronze writes have been loaded, and how far. They
-  outlive the ticks, so a retention purge never makes a write load again.
+* loaded, load_begun and load_mark: which bronze writes have been loaded, and how far.
+  They outlive the ticks, so a retention purge never makes a write load again.
+* gold_mark: the greatest silver id whose tick is part of gold.
 
 Parquet folders have no MERGE or DELETE. Every rewrite reads the affected
-partitions, merges, cuts the lineage with ``checkpoint()`` (so the job no
-longer reads the files it replaces) and overwrites just those partitions.
+partitions, merges, and overwrites just those partitions. Spark deletes a partition before
+it moves the new one in place, so gold and silver are rewritten from a whole copy beside the
+table (:func:`swap_partitions`); after a stop, the next writer puts that copy in place.
 Writers are assumed to be one job at a time per table.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -143,6 +145,70 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+# Rewrites that survive a stop.
+
+SWAPPED = "_SWAPPED"
+
+
+def _file_system(spark: SparkSession, path: str) -> tuple:
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
+def _put_in_place(spark: SparkSession, copy: str, path: str, schema: StructType, by: Sequence[str]) -> None:
+    rows = spark.read.schema(schema).parquet(copy)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
+    files, done = _file_system(spark, f"{copy}/{SWAPPED}")
+    files.create(done, True).close()
+
+
+def swap_partitions(spark: SparkSession, rows: DataFrame, path: str, schema: StructType, by: Sequence[str]) -> None:
+    """Replaces the partitions of the table at ``path`` that ``rows`` fall into.
+
+    ``rows`` may come from the table itself: they are written beside it first, and only a whole
+    copy is put in place. The copy is removed in the end.
+    """
+    finish_swap(spark, path, schema, by)
+    copy = f"{path}_swap/{uuid.uuid4().hex}"
+    rows.write.partitionBy(*by).parquet(copy)
+    _put_in_place(spark, copy, path, schema, by)
+    files, made = _file_system(spark, copy)
+    files.delete(made, True)
+
+
+def finish_swap(spark: SparkSession, path: str, schema: StructType, by: Sequence[str]) -> None:
+    """Puts in place what a stopped :func:`swap_partitions` had copied in whole; every writer calls it first.
+
+    The copies of stopped jobs stay in ``<path>_swap`` and can be removed by hand.
+    """
+    files, top = _file_system(spark, f"{path}_swap")
+    if not files.exists(top):
+        return
+    for found in files.listStatus(top):
+        copy = found.getPath().toString()
+        if _exists(spark, f"{copy}/_SUCCESS") and not _exists(spark, f"{copy}/{SWAPPED}"):
+            _put_in_place(spark, copy, path, schema, by)
+
+
+# Small tables that keep their last two versions.
+
+
+def write_version(rows: DataFrame, path: str, number: int) -> None:
+    """Stores ``rows`` as version ``number`` over the last but one, so a stop while writing leaves the last one whole."""
+    rows.withColumn("number", F.lit(number).cast("long")).withColumn("slot", F.lit(number % 2)).coalesce(1).write.mode(
+        "overwrite"
+    ).option("partitionOverwriteMode", "dynamic").partitionBy("slot").parquet(path)
+
+
+def read_version(spark: SparkSession, path: str, schema: StructType, before: int | None = None) -> DataFrame:
+    """The newest version with its ``number``, or the newest below ``before``; no rows if there is none."""
+    versions = StructType([*schema.fields, StructField("number", LongType())])
+    rows = _read(spark, path, versions).select(*versions.fieldNames())
+    if before is not None:
+        rows = rows.where(F.col("number") < before)
+    return rows.where(F.col("number") == rows.agg(F.max("number")).first()[0])
+
+
 @dataclass(frozen=True)
 class Lake:
     """Paths of the pipeline's tables under ``root``."""
@@ -180,10 +246,20 @@ class Lake:
     def load_mark(self) -> str:
         return self.path("load_mark")
 
+    @property
+    def load_begun(self) -> str:
+        return self.path("load_begun")
+
+    @property
+    def gold_mark(self) -> str:
+        return self.path("gold_mark")
+
 
 # Silver.
 
-SILVER_PARTITIONS = ("symbol", "event_date")
+SILVER_PARTITIONS = ("event_date", "symbol")
+# Size of the files that compaction aims for.
+FILE_BYTES = 128 * 1024 * 1024
 
 
 def create_silver(spark: SparkSession, path: str, by: tuple[str, ...] = SILVER_PARTITIONS) -> None:
@@ -226,6 +302,7 @@ def append_silver(
         "id", "price", "volume", "event_time", "loaded_at", src.alias("source"), "symbol",
         epoch_ms_date("event_time").alias("event_date"),
     ).select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SILVER_SCHEMA.fields])
+    finish_swap(ticks.sparkSession, path, SILVER_SCHEMA, by)
     clustered = _ranged(rows, by, ("symbol", "event_time"))
     clustered.write.mode("append").partitionBy(*by).parquet(path)
 
@@ -237,33 +314,55 @@ def reset_silver(spark: SparkSession, path: str, by: tuple[str, ...] = SILVER_PA
     ).partitionBy(*by).parquet(path)
 
 
-def purge_silver(spark: SparkSession, path: str, cutoff_ms: int | None, by: tuple[str, ...] = SILVER_PARTITIONS) -> None:
+def purge_silver(spark: SparkSession, path: str, cutoff_ms: int | None) -> None:
     """Removes ticks with event_time before ``cutoff_ms``; NULL times are kept.
 
-    Whole expired date folders are deleted; the boundary date, which holds
-    both kinds, is rewritten with its kept rows. Without a cutoff nothing happens.
+    The folder of each date before the cutoff's is deleted whole; the cutoff's own date, which
+    holds both kinds, is rewritten with its kept rows. Without a cutoff nothing happens.
     """
     if cutoff_ms is None or not _exists(spark, path):
         return
+    finish_swap(spark, path, SILVER_SCHEMA, SILVER_PARTITIONS)
     stored = _read(spark, path, SILVER_SCHEMA)
     cutoff_date = spark.range(1).select(epoch_ms_date(F.lit(cutoff_ms)).alias("d")).first()["d"]
-    # Folders entirely before the cutoff date: deleted without reading their rows.
-    expired = stored.where(F.col("event_date") < F.lit(cutoff_date)).select(*by).distinct()
+    _delete_partitions(spark, path, stored.where(F.col("event_date") < F.lit(cutoff_date)).select("event_date").distinct())
     boundary = stored.where(F.col("event_date") == F.lit(cutoff_date))
-    kept = _cut(boundary.where(F.col("event_time") >= F.lit(cutoff_ms)))
-    _delete_partitions(spark, path, expired)
-    touched = boundary.select(*by).distinct()
-    # Boundary folders are replaced by their kept rows; a folder left with no
-    # rows would stay behind under dynamic overwrite, so those are deleted.
-    left = kept.select(*by).distinct()
-    same = [touched[c].eqNullSafe(left[c]) for c in by]
-    emptied = _cut(touched.join(left, same[0] if len(same) == 1 else reduce(Column.__and__, same), "left_anti"))
-    _ranged(kept.select(*SILVER_SCHEMA.fieldNames()), by, ("symbol", "event_time")).write.mode(
-        "overwrite"
-    ).option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
+    expired = boundary.where(F.col("event_time") < F.lit(cutoff_ms)).select("symbol").distinct()
+    touched = boundary.join(expired, boundary["symbol"].eqNullSafe(expired["symbol"]), "left_semi")
+    kept = _cut(touched.where(F.col("event_time") >= F.lit(cutoff_ms)))
+    # A folder left with no rows would stay behind under dynamic overwrite, so those are deleted.
+    parts, left = (x.select(*SILVER_PARTITIONS).distinct() for x in (touched, kept))
+    emptied = _cut(parts.join(left, parts["symbol"].eqNullSafe(left["symbol"]), "left_anti"))
+    rows = _ranged(kept.select(*SILVER_SCHEMA.fieldNames()), SILVER_PARTITIONS, ("symbol", "event_time"))
+    swap_partitions(spark, rows, path, SILVER_SCHEMA, SILVER_PARTITIONS)
     _delete_partitions(spark, path, emptied)
 
 
+def compact_silver(spark: SparkSession, path: str, file_bytes: int = FILE_BYTES) -> int:
+    """Merges the files of partitions that have more than their size needs; returns how many partitions did.
+
+    A partition's rows are dealt evenly to as many files as it takes at ``file_bytes`` each, so
+    one that holds a large share of all ticks is written by several tasks. No row changes,
+    and partitions in good order are neither read nor written.
+    """
+    finish_swap(spark, path, SILVER_SCHEMA, SILVER_PARTITIONS)
+    stored, by = _read(spark, path, SILVER_SCHEMA), list(SILVER_PARTITIONS)
+    if stored.isEmpty():
+        return 0
+    files = stored.select(*by, "_metadata.file_path", "_metadata.file_size").distinct()
+    sizes = files.groupBy(*by).agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
+    sizes = sizes.withColumn("needed", F.ceil(F.col("bytes") / file_bytes)).where("files > needed")
+    crowded = _cut(sizes.select(*[F.col(c).alias(f"_{c}") for c in by], "needed"))
+    count = crowded.count()
+    if count:
+        same = [stored[c].eqNullSafe(crowded[f"_{c}"]) for c in by]
+        rows = stored.join(crowded, same[0] & same[1]).withColumn("piece", F.pmod(F.xxhash64("id"), "needed"))
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        rows = rows.repartition(tasks, *by, "piece").sortWithinPartitions(*by, "piece", "event_time")
+        swap_partitions(spark, rows.select(*SILVER_SCHEMA.fieldNames()), path, SILVER_SCHEMA, by)
+    return count
+
+
 def _delete_partitions(spark: SparkSession, path: str, parts: DataFrame) -> None:
     """Deletes partition folders listed in ``parts`` (one row per folder).
 
@@ -287,6 +386,9 @@ def _delete_partitions(spark: SparkSession, path: str, parts: DataFrame) -> None
 
 # Gold.
 
+GOLD_PARTITIONS = ("event_date",)
+
+
 def with_event_date(trends: DataFrame) -> DataFrame:
     """Trend rows in gold's column types, with their date; every file of gold then has one schema."""
     typed = [F.col(f.name).cast(f.dataType).alias(f.name) for f in GOLD_SCHEMA.fields if f.name != "event_date"]
@@ -305,6 +407,7 @@ def read_gold(spark: SparkSession, path: str) -> DataFrame:
 
 def overwrite_gold(trends: DataFrame, path: str) -> None:
     """Replaces all of gold with ``trends``, partitioned by event date."""
+    finish_swap(trends.sparkSession, path, GOLD_SCHEMA, GOLD_PARTITIONS)
     _gold_rows(trends).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
         "event_date"
     ).parquet(path)
@@ -323,13 +426,13 @@ def upsert_gold(spark: SparkSession, path: str, batch: DataFrame, null_time_matc
     if not _exists(spark, path):
         _gold_rows(batch).write.mode("overwrite").partitionBy("event_date").parquet(path)
         return
-    gold = read_gold(spark, path)
-    dates = rows.select("event_date").distinct()
-    touched = gold.join(dates, gold["event_date"].eqNullSafe(dates["event_date"]), "left_semi")
-    merged = _cut(upsert(touched.select(*TREND_COLUMNS), rows.select(*TREND_COLUMNS), null_time_matches))
-    _gold_rows(merged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "event_date"
-    ).parquet(path)
+    finish_swap(spark, path, GOLD_SCHEMA, GOLD_PARTITIONS)
+    # A list of days, so the calendar bounds its length; it limits the folders that are read.
+    dates = [r["event_date"] for r in rows.select("event_date").distinct().collect()]
+    known = F.col("event_date").isin([d for d in dates if d is not None])
+    touched = read_gold(spark, path).where(known | F.col("event_date").isNull() if None in dates else known)
+    merged = upsert(touched.select(*TREND_COLUMNS), rows.select(*TREND_COLUMNS), null_time_matches)
+    swap_partitions(spark, _gold_rows(merged), path, GOLD_SCHEMA, GOLD_PARTITIONS)
 
 
 def replace_gold_range(spark: SparkSession, path: str, rows: DataFrame, start: dt.datetime, end: dt.datetime) -> None:
@@ -337,14 +440,13 @@ def replace_gold_range(spark: SparkSession, path: str, rows: DataFrame, start: d
 
     Only the range's dates are read and rewritten. A date left without rows is deleted.
     """
+    finish_swap(spark, path, GOLD_SCHEMA, GOLD_PARTITIONS)
     first, last, time = F.lit(start), F.lit(end), F.col("event_time")
     stored = read_gold(spark, path).where(F.col("event_date").between(utc_date(first), utc_date(last)))
     outside = stored.where((time < first) | (time >= last))
     merged = _cut(with_event_date(outside.unionByName(rows, allowMissingColumns=True)))
     emptied = _cut(stored.select("event_date").distinct().join(merged.select("event_date").distinct(), "event_date", "left_anti"))
-    _gold_rows(merged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "event_date"
-    ).parquet(path)
+    swap_partitions(spark, _gold_rows(merged), path, GOLD_SCHEMA, GOLD_PARTITIONS)
     _delete_partitions(spark, path, emptied)
 
 
@@ -418,9 +520,28 @@ def read_alerts(spark: SparkSession, path: str) -> DataFrame:
     return _read(spark, path, ALERT_SCHEMA)
 
 
+# How far gold has come.
+
+GOLD_MARK_SCHEMA = _fields(("last_id", LongType()), ("started_ms", LongType()))
+
+
+def read_new_ticks(spark: SparkSession, lake: Lake) -> tuple[DataFrame, int]:
+    """Silver's ticks that gold doesn't have yet, and the number of the gold mark; files gold has seen aren't opened."""
+    mark = read_version(spark, lake.gold_mark, GOLD_MARK_SCHEMA).first()
+    if mark is None:
+        return read_silver(spark, lake.silver), 0
+    rows = _read(spark, lake.silver, SILVER_SCHEMA, since_ms=mark["started_ms"] - OVERLAP_MS)
+    return rows.where(F.col("id") > mark["last_id"]).select(*TICK_COLUMNS), mark["number"]
+
+
+def write_gold_mark(spark: SparkSession, lake: Lake, last_id: int, started_ms: int, number: int) -> None:
+    write_version(spark.createDataFrame([(last_id, started_ms)], GOLD_MARK_SCHEMA), lake.gold_mark, number)
+
+
 # The load ledger.
 
 LOADED_SCHEMA = _fields(("source", StringType()), ("key_date", DateType()))
+BEGUN_SCHEMA = _fields(("source", StringType()), ("key_date", DateType()), ("started_ms", LongType()))
 LOAD_MARK_SCHEMA = _fields(
     ("number", LongType()), ("last_id", LongType()), ("started_ms", LongType()), ("bronze_ms", LongType()),
     ("pairs", ArrayType(StringType())), ("slot", IntegerType()),
@@ -493,7 +614,13 @@ def reset_loads(spark: SparkSession, lake: Lake) -> None:
     The mark goes first. Without it a load looks through all of silver, so a stop
     between the two steps makes nothing load twice.
     """
-    for path, schema, by in ((lake.load_mark, LOAD_MARK_SCHEMA, "slot"), (lake.loaded, LOADED_SCHEMA, "key_date")):
+    slot = StructField("slot", IntegerType())
+    gold_mark = StructType([*GOLD_MARK_SCHEMA.fields, StructField("number", LongType()), slot])
+    begun = StructType([*BEGUN_SCHEMA.fields, StructField("number", LongType()), slot])
+    for path, schema, by in (
+        (lake.load_mark, LOAD_MARK_SCHEMA, "slot"), (lake.load_begun, begun, "slot"),
+        (lake.loaded, LOADED_SCHEMA, "key_date"), (lake.gold_mark, gold_mark, "slot"),
+    ):
         spark.createDataFrame([], schema).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
             by
         ).parquet(path)

@@ -1,4 +1,4 @@
-"""Structured Streaming jobs: load, per-second collapse, trends and alerts.
+"""Structured Streaming jobs: load, live gold, per-second collapse, trends and alerts.
 
 Ticks and bronze objects arrive as streaming DataFrames. Ticks belong to the
 five-minute load cycle of their ``loaded_at``; a micro-batch may carry several
@@ -6,7 +6,12 @@ cycles, which every job applies in cycle order, so results match a run with
 one micro-batch per cycle. Progress is checkpointed in a folder under the
 session's checkpoint directory. Sinks are ``foreachBatch`` functions that
 write each micro-batch's output under its batch id, overwriting on replay, so
-a batch retried after a failure adds nothing twice.
+a batch retried after a failure adds nothing twice. What a batch must know of the earlier
+ones lies in a small table beside the output, of which the last two versions are kept.
+
+Every job takes ``every``, the time from one look for new input to the next, such as
+``"5 minutes"``; it then runs until it is stopped. Without it, a job ends when the input
+that is there has been processed.
 """
 
 from __future__ import annotations
@@ -16,23 +21,22 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType, TimestampType
 
 from tickflow.config import BASELINE_OFFSET, CYCLE_SECONDS, JUMP_THRESHOLD, MOVING_AVG_ROWS
-from tickflow.functions.alerts import alert_message
-from tickflow.functions.time import epoch_seconds
+from tickflow.functions.time import epoch_to_second
+from tickflow.operators.alerts import ALERT_COLUMNS, with_message
 from tickflow.operators.replay import load_cycle
+from tickflow.plans.jobs import load_objects, update_gold
 from tickflow.sources import storage as S
 from tickflow.streaming import state as T
 
 BatchFn = Callable[[DataFrame, int], None]
 
 
-def _start(stream: DataFrame, batch: BatchFn, checkpoint: str, name: str | None = None) -> StreamingQuery:
-    """Runs ``batch`` on every micro-batch until the available input is processed."""
-    writer = stream.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint).trigger(availableNow=True)
-    if name:
-        writer = writer.queryName(name)
-    return writer.start()
+def _start(stream: DataFrame, batch: BatchFn, checkpoint: str, every: str | None) -> StreamingQuery:
+    writer = stream.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)
+    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -44,20 +48,18 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Everything a ``foreachBatch`` sink of this module wrote; no rows before the first batch."""
-    from pyspark.sql.types import LongType, StructField, StructType
-
     st = StructType(list(spark.createDataFrame([], schema).schema.fields) + [StructField("batch_id", LongType())])
     return S._read(spark, path, st)
 
 
-def _timed(ticks: DataFrame, origin: str, interval_seconds: int) -> DataFrame:
-    return ticks.select(
-        "symbol", "price", epoch_seconds("event_time").alias("s"),
-        load_cycle(F.col("loaded_at"), origin, interval_seconds).alias("cycle"),
-    ).where(F.col("s").isNotNull())
+def _seconds(ticks: DataFrame, origin: str, interval_seconds: int) -> DataFrame:
+    """The greatest price of each symbol, load cycle and second; ticks without a time are left out."""
+    cycle = load_cycle(F.col("loaded_at"), origin, interval_seconds).alias("cycle")
+    timed = ticks.select("symbol", "price", epoch_to_second("event_time").alias("event_time"), cycle)
+    return timed.where(F.col("event_time").isNotNull()).groupBy("symbol", "cycle", "event_time").agg(F.max("price").alias("price"))
 
 
-# Loading bronze objects into silver.
+# Loading bronze objects into silver, and on into gold.
 
 def ingest_batch(lake: S.Lake) -> BatchFn:
     """Loads one micro-batch of bronze writes into silver and quarantine.
@@ -65,7 +67,6 @@ def ingest_batch(lake: S.Lake) -> BatchFn:
     Writes already in silver or quarantine are skipped, so a replayed batch
     adds nothing.
     """
-    from tickflow.plans.jobs import load_objects
 
     def run(batch: DataFrame, batch_id: int) -> None:
         load_objects(batch.sparkSession, batch, lake)
@@ -73,14 +74,43 @@ def ingest_batch(lake: S.Lake) -> BatchFn:
     return run
 
 
-def start_ingest(objects: DataFrame, lake: S.Lake, checkpoint: str, batch: BatchFn | None = None) -> StreamingQuery:
+def start_ingest(
+    objects: DataFrame, lake: S.Lake, checkpoint: str, batch: BatchFn | None = None, every: str | None = None
+) -> StreamingQuery:
     """Streams landed objects (pair, object_key, landed_at, payload) into silver."""
-    return _start(objects, batch or ingest_batch(lake), checkpoint)
+    return _start(objects, batch or ingest_batch(lake), checkpoint, every)
+
+
+def gold_batch(lake: S.Lake) -> BatchFn:
+    """Loads one micro-batch of bronze writes into silver, then brings gold up to date.
+
+    Gold takes all ticks that silver has gained since its own mark, so a batch stopped between
+    the two steps is made good by its replay.
+    """
+    load = ingest_batch(lake)
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        load(batch, batch_id)
+        update_gold(batch.sparkSession, lake)
+
+    return run
+
+
+def start_bronze_to_gold(
+    objects: DataFrame, lake: S.Lake, checkpoint: str, every: str | None = f"{CYCLE_SECONDS} seconds"
+) -> StreamingQuery:
+    """The live feed: landed objects go through silver into gold until the job is stopped.
+
+    An object that lands late corrects the averages and differences of later rows in gold, so
+    gold always equals a full build over silver, however the objects are split into batches.
+    """
+    return _start(objects, gold_batch(lake), checkpoint, every)
 
 
 # Per-second collapse with a global zero-delay watermark.
 
-PER_SECOND_SCHEMA = "symbol STRING, s LONG, price DECIMAL(18,8), mark LONG"
+PER_SECOND_SCHEMA = "symbol STRING, event_time TIMESTAMP, price DECIMAL(18,8)"
+MARK_SCHEMA = StructType([StructField("mark", TimestampType())])
 
 
 def per_second_batch(out: str, origin: str, interval_seconds: int = CYCLE_SECONDS, delay_seconds: int = 0) -> BatchFn:
@@ -88,92 +118,104 @@ def per_second_batch(out: str, origin: str, interval_seconds: int = CYCLE_SECOND
 
     The mark before a cycle is the greatest second of all earlier cycles, over
     all symbols, minus ``delay_seconds``; a tick whose second is before it is
-    late and dropped. The mark carried between micro-batches is the greatest
-    one recorded by earlier batch ids, so a replayed batch sees the same mark.
+    late and dropped. The mark that a micro-batch leaves is kept in a table of its own.
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        done = read_batches(spark, out, PER_SECOND_SCHEMA).where(F.col("batch_id") < batch_id)
-        carried = done.agg(F.max("mark").alias("m")).first()["m"]
-        ticks = _timed(batch, origin, interval_seconds).checkpoint(eager=True)
-        # One row per cycle of this micro-batch: a small table, ordered by cycle.
-        order = Window.orderBy("cycle")
-        cycles = ticks.groupBy("cycle").agg(F.max("s").alias("newest"))
-        before = F.max("newest").over(order.rowsBetween(Window.unboundedPreceding, -1))
-        carried_col = F.lit(carried).cast("long")
-        marks = cycles.select("cycle", F.greatest(before, carried_col).alias("m_before"))
-        kept = ticks.join(F.broadcast(marks), "cycle").where(
-            F.col("m_before").isNull() | (F.col("s") >= F.col("m_before") - F.lit(delay_seconds))
+        carried = S.read_version(spark, f"{out}_mark", MARK_SCHEMA, before=batch_id).select(
+            F.lit(T.EARLIER).cast("long").alias("cycle"), F.col("mark").alias("newest")
         )
-        collapsed = kept.groupBy("symbol", "s").agg(F.max("price").alias("price"))
-        newest = ticks.agg(F.max("s")).first()[0]
-        mark = max(v for v in (carried, newest) if v is not None) if (carried is not None or newest is not None) else None
-        _write_batch(collapsed.withColumn("mark", F.lit(mark).cast("long")), out, batch_id)
+        seconds = _seconds(batch, origin, interval_seconds).checkpoint(eager=True)
+        # One row per cycle of this micro-batch: a small table, ordered by cycle.
+        cycles = seconds.groupBy("cycle").agg(F.max("event_time").alias("newest")).unionByName(carried).checkpoint(eager=True)
+        earlier = Window.orderBy("cycle").rowsBetween(Window.unboundedPreceding, -1)
+        marks = cycles.select("cycle", F.max("newest").over(earlier).alias("mark"))
+        bound = F.col("mark") - F.make_dt_interval(secs=F.lit(delay_seconds))
+        kept = seconds.join(marks, "cycle").where(F.col("mark").isNull() | (F.col("event_time") >= bound))
+        _write_batch(kept.groupBy("symbol", "event_time").agg(F.max("price").alias("price")), out, batch_id)
+        S.write_version(cycles.agg(F.max("newest").alias("mark")), f"{out}_mark", batch_id)
 
     return run
 
 
-def start_per_second(ticks: DataFrame, out: str, checkpoint: str, origin: str, delay_seconds: int = 0) -> StreamingQuery:
-    return _start(ticks, per_second_batch(out, origin, delay_seconds=delay_seconds), checkpoint)
+def start_per_second(
+    ticks: DataFrame, out: str, checkpoint: str, origin: str, delay_seconds: int = 0, every: str | None = None
+) -> StreamingQuery:
+    return _start(ticks, per_second_batch(out, origin, delay_seconds=delay_seconds), checkpoint, every)
 
 
 def per_second_result(spark: SparkSession, out: str) -> DataFrame:
     """The final per-second series: per (symbol, second) the greatest kept price over all batches."""
     rows = read_batches(spark, out, PER_SECOND_SCHEMA)
-    return rows.groupBy("symbol", "s").agg(F.max("price").alias("price")).select(
-        "symbol", F.timestamp_seconds("s").alias("event_time"), "price"
-    )
+    return rows.groupBy("symbol", "event_time").agg(F.max("price").alias("price"))
 
 
 # Stateful trends and alerts.
 
-def _stateful(ticks: DataFrame, origin: str, interval_seconds: int, fn, schema: str) -> DataFrame:
-    return _timed(ticks, origin, interval_seconds).groupBy("symbol").applyInPandasWithState(
-        fn, outputStructType=schema, stateStructType=T.STATE_SCHEMA, outputMode="append", timeoutConf="NoTimeout"
-    )
+TREND_SCHEMA = "symbol STRING, price DECIMAL(18,8), event_time TIMESTAMP, moving_avg_10 DOUBLE, price_diff DECIMAL(19,8)"
+ALERT_SCHEMA = "symbol STRING, event_time TIMESTAMP, price DOUBLE, previous_price DOUBLE, pct_change DOUBLE, cycle LONG"
+STATE_SCHEMA = StructType(
+    [StructField("symbol", StringType()), StructField("event_time", TimestampType()), StructField("price", DecimalType(18, 8))]
+)
+
+
+def _series_batch(
+    out: str, origin: str, interval_seconds: int, keep: int, result: Callable[[DataFrame, DataFrame, DataFrame], DataFrame]
+) -> BatchFn:
+    """Writes ``result`` of a micro-batch's seconds, those that join the series, and each symbol's last ``keep`` rows before."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        state = S.read_version(batch.sparkSession, f"{out}_state", STATE_SCHEMA, before=batch_id).drop("number").checkpoint(eager=True)
+        seconds = _seconds(batch, origin, interval_seconds).checkpoint(eager=True)
+        joined = T.new_rows(seconds, state).checkpoint(eager=True)
+        _write_batch(result(seconds, joined, state), out, batch_id)
+        series = joined.select("symbol", "event_time", "price").unionByName(state)
+        S.write_version(T.last_rows(series, keep), f"{out}_state", batch_id)
+
+    return run
 
 
 def start_trends(
     ticks: DataFrame, out: str, checkpoint: str, origin: str, rows: int = MOVING_AVG_ROWS,
-    interval_seconds: int = CYCLE_SECONDS,
+    interval_seconds: int = CYCLE_SECONDS, every: str | None = None,
 ) -> StreamingQuery:
-    """Streams the trend series: each symbol's state carries its last emitted rows.
+    """Streams the trend series: each symbol's state is its last emitted rows.
 
     Per cycle, ticks collapse per second to the greatest price; seconds at or
     before the symbol's last emitted second are dropped; the rest are emitted
     in event order with the ten-row average and the change from the previous
     emitted row, earlier cycles included.
     """
-    emitted = _stateful(ticks, origin, interval_seconds, T.trends_state(rows), T.TREND_SCHEMA)
-    return _start(emitted, lambda df, bid: _write_batch(df, out, bid), checkpoint)
+
+    def result(seconds: DataFrame, joined: DataFrame, state: DataFrame) -> DataFrame:
+        return T.new_trends(joined, state, rows)
+
+    return _start(ticks, _series_batch(out, origin, interval_seconds, max(rows - 1, 1), result), checkpoint, every)
 
 
 def trends_result(spark: SparkSession, out: str) -> DataFrame:
-    return read_batches(spark, out, T.TREND_SCHEMA).select(
-        "symbol", "price", F.timestamp_seconds("s").alias("event_time"), "moving_avg_10", "price_diff"
-    )
+    return read_batches(spark, out, TREND_SCHEMA).drop("batch_id")
 
 
 def start_alerts(
-    ticks: DataFrame, out: str, checkpoint: str, origin: str, rows: int = MOVING_AVG_ROWS,
-    threshold: float = JUMP_THRESHOLD, offset: int = BASELINE_OFFSET, interval_seconds: int = CYCLE_SECONDS,
+    ticks: DataFrame, out: str, checkpoint: str, origin: str, threshold: float = JUMP_THRESHOLD,
+    offset: int = BASELINE_OFFSET, interval_seconds: int = CYCLE_SECONDS, every: str | None = None,
 ) -> StreamingQuery:
-    """Streams alerts: each cycle's per-second rows against the streamed gold before that cycle."""
-    found = _stateful(ticks, origin, interval_seconds, T.alerts_state(rows, threshold, offset), T.ALERT_SCHEMA)
-    return _start(found, lambda df, bid: _write_batch(df, out, bid), checkpoint)
+    """Streams alerts: each cycle's per-second rows against the streamed series before that cycle."""
+
+    def result(seconds: DataFrame, joined: DataFrame, state: DataFrame) -> DataFrame:
+        return T.new_alerts(seconds, joined, state, threshold, offset)
+
+    return _start(ticks, _series_batch(out, origin, interval_seconds, offset + 1, result), checkpoint, every)
 
 
 def alerts_result(
     spark: SparkSession, out: str, origin: str, interval_seconds: int = CYCLE_SECONDS
 ) -> DataFrame:
     """All streamed alert rows, with the text and the start of the cycle that raised them."""
-    rows = read_batches(spark, out, T.ALERT_SCHEMA)
     start = F.timestamp_seconds(
         F.unix_seconds(F.expr(f"TIMESTAMP'{origin}+00:00'")) + F.col("cycle") * F.lit(interval_seconds)
     )
-    return rows.select(
-        "symbol", F.timestamp_seconds("s").alias("event_time"), "price", "previous_price", "pct_change",
-        alert_message(F.col("symbol"), F.col("pct_change"), F.col("price"), F.col("previous_price")).alias("message"),
-        start.alias("batch_start"),
-    )
+    rows = with_message(read_batches(spark, out, ALERT_SCHEMA))
+    return rows.select(*ALERT_COLUMNS, start.alias("batch_start"))

@@ -1,147 +1,73 @@
-"""Per-symbol stream state for trends and alerts, applied one load cycle at a time.
+"""Streamed series: which rows of a micro-batch join a symbol's series, and what the next one must know.
 
-The state of a symbol is the second of its last emitted row and the prices of
-its last emitted rows (enough for the moving-average frame and for the alert
-baseline, the second-newest row). Prices are held as integers scaled by 10^8,
-so sums and differences are exact; averages are the exact sum, correctly
-rounded to a double, divided by the count, as in the batch plan.
-
-A micro-batch may carry several cycles; they are applied in cycle order, so
-the result does not depend on how cycles were grouped into micro-batches.
+A micro-batch may carry several load cycles. A row joins its symbol's series if it is later than
+every second that the symbol had in earlier cycles, so the series grows at its end only. The
+state is a table of each symbol's last rows; windows run over these and the new rows together.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from decimal import Decimal
-from fractions import Fraction
-
-import pandas as pd
-
-SCALE = 10**8
-STATE_SCHEMA = "last_second LONG, window STRING"
-TREND_SCHEMA = "symbol STRING, price DECIMAL(18,8), s LONG, moving_avg_10 DOUBLE, price_diff DECIMAL(19,8)"
-ALERT_SCHEMA = "symbol STRING, s LONG, price DOUBLE, previous_price DOUBLE, pct_change DOUBLE, cycle LONG"
-
-
-def _scaled(p) -> int | None:
-    if p is None or (isinstance(p, float) and p != p):
-        return None
-    return int(Decimal(p).scaleb(8))
-
-
-def _decimal(v: int | None, places: int = 8) -> Decimal | None:
-    return None if v is None else Decimal(v).scaleb(-places)
-
-
-def _double(v: int) -> float:
-    return float(Fraction(v, SCALE))
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
+from tickflow.operators.alerts import jump_rows
+from tickflow.operators.trends import over_series, with_trends
 
-def _encode(window: list[int | None]) -> str:
-    return ",".join("" if p is None else str(p) for p in window)
+#: Cycle of the rows that earlier micro-batches have left.
+EARLIER = -1
 
 
-def _decode(text: str | None) -> list[int | None]:
-    if not text:
-        return []
-    return [None if t == "" else int(t) for t in text.split(",")]
+def new_rows(seconds: DataFrame, state: DataFrame) -> DataFrame:
+    """The rows (symbol, cycle, event_time, price) that join the series.
 
-
-def _cycles(pdfs: Iterator[pd.DataFrame]) -> list[tuple[int, list[tuple[int, int | None]]]]:
-    """Rows grouped by cycle (ascending), each cycle's seconds ascending with their greatest price."""
-    best: dict[tuple[int, int], int | None] = {}
-    for pdf in pdfs:
-        for cycle, s, p in zip(pdf["cycle"].tolist(), pdf["s"].tolist(), pdf["price"].tolist()):
-            k = (int(cycle), int(s))
-            v = _scaled(p)
-            if k not in best:
-                best[k] = v
-            elif v is not None and (best[k] is None or v > best[k]):
-                best[k] = v
-    out: dict[int, list[tuple[int, int | None]]] = {}
-    for (cycle, s), v in sorted(best.items()):
-        out.setdefault(cycle, []).append((s, v))
-    return sorted(out.items())
-
-
-class SeriesState:
-    """Carries one symbol's emitted series across cycles."""
-
-    def __init__(self, last_second: int | None, window: list[int | None], keep: int):
-        self.last_second = last_second
-        self.window = window
-        self.keep = keep
-
-    def baseline(self, offset: int) -> int | None:
-        """Price of the emitted row ``offset`` places below the newest; None if absent or NULL."""
-        return self.window[-(offset + 1)] if len(self.window) > offset else None
-
-    def extend(self, rows: list[tuple[int, int | None]], frame: int):
-        """Emits the rows after the last emitted second, in order, with their trend values."""
-        for s, p in rows:
-            if self.last_second is not None and s <= self.last_second:
-                continue
-            prev = self.window[-1] if self.window else None
-            recent = [v for v in self.window[-(frame - 1):] if v is not None] if frame > 1 else []
-            if p is not None:
-                recent.append(p)
-            avg = _double(sum(recent)) / len(recent) if recent else None
-            diff = p - prev if (p is not None and prev is not None) else None
-            yield s, p, avg, diff
-            self.window.append(p)
-            del self.window[: max(len(self.window) - self.keep, 0)]
-            self.last_second = s
+    The window has one row for each symbol and cycle of the micro-batch.
+    """
+    earlier = Window.partitionBy("symbol").orderBy("cycle").rowsBetween(Window.unboundedPreceding, -1)
+    known = state.select("symbol", F.lit(EARLIER).cast("long").alias("cycle"), "event_time")
+    newest = seconds.select("symbol", "cycle", "event_time").unionByName(known).groupBy("symbol", "cycle")
+    marks = newest.agg(F.max("event_time").alias("newest")).withColumn("mark", F.max("newest").over(earlier))
+    marks = marks.select(F.col("symbol").alias("_symbol"), F.col("cycle").alias("_cycle"), "mark")
+    same = seconds["symbol"].eqNullSafe(marks["_symbol"]) & (seconds["cycle"] == marks["_cycle"])
+    late = F.coalesce(F.col("event_time") <= F.col("mark"), F.lit(False))
+    return seconds.join(marks, same).where(~late).select(*seconds.columns)
 
 
-def _restore(state, keep: int) -> SeriesState:
-    if state.exists:
-        last_second, window = state.get
-        return SeriesState(last_second, _decode(window), keep)
-    return SeriesState(None, [], keep)
+def last_rows(series: DataFrame, count: int) -> DataFrame:
+    """Each symbol's ``count`` latest rows (symbol, event_time, price)."""
+    latest = Window.partitionBy("symbol").orderBy(F.desc("event_time"))
+    rows = series.select("symbol", "event_time", "price").withColumn("rank", F.row_number().over(latest))
+    return rows.where(F.col("rank") <= count).drop("rank")
 
 
-def trends_state(rows: int):
-    """State function emitting trend rows (``TREND_SCHEMA``)."""
+def _without(rows: DataFrame, state: DataFrame) -> DataFrame:
+    """The rows that the state doesn't hold."""
+    known = state.select(F.col("symbol").alias("_symbol"), F.col("event_time").alias("_time"))
+    same = rows["symbol"].eqNullSafe(known["_symbol"]) & (rows["event_time"] == known["_time"])
+    return rows.join(known, same, "left_anti")
 
-    def step(key, pdfs, state):
-        symbol = key[0]
-        st = _restore(state, max(rows - 1, 2))
-        out = []
-        for _, seconds in _cycles(pdfs):
-            for s, p, avg, diff in st.extend(seconds, rows):
-                out.append((symbol, _decimal(p), s, avg, _decimal(diff)))
-        state.update((st.last_second, _encode(st.window)))
-        yield pd.DataFrame(out, columns=["symbol", "price", "s", "moving_avg_10", "price_diff"])
 
-    return step
+def new_trends(joined: DataFrame, state: DataFrame, rows: int) -> DataFrame:
+    """The trend rows of the new rows, with frames that reach back into the state."""
+    series = joined.select("symbol", "event_time", "price").unionByName(state)
+    return _without(with_trends(series, rows=rows), state)
 
 
-def alerts_state(rows: int, threshold: float, offset: int):
-    """State function emitting alert rows (``ALERT_SCHEMA``).
+def new_alerts(seconds: DataFrame, joined: DataFrame, state: DataFrame, threshold: float, offset: int) -> DataFrame:
+    """Alert rows with their ``cycle``: each of a cycle's rows against the series before that cycle.
 
-    Each cycle's rows are compared with the baseline as it stood before the
-    cycle: the price ``offset`` rows below the newest emitted row.
+    The baseline lies ``offset`` rows below the series' newest row.
     """
-
-    def step(key, pdfs, state):
-        symbol = key[0]
-        st = _restore(state, max(rows - 1, offset + 1))
-        out = []
-        for cycle, seconds in _cycles(pdfs):
-            base = st.baseline(offset)
-            if base is not None and base != 0:
-                b = _double(base)
-                for s, p in seconds:
-                    if p is None:
-                        continue
-                    new = _double(p)
-                    pct = ((new - b) / b) * 100.0
-                    if pct >= threshold:
-                        out.append((symbol, s, new, b, pct, cycle))
-            for _ in st.extend(seconds, rows):
-                pass
-        state.update((st.last_second, _encode(st.window)))
-        yield pd.DataFrame(out, columns=["symbol", "s", "price", "previous_price", "pct_change", "cycle"])
-
-    return step
+    known = state.withColumn("cycle", F.lit(EARLIER).cast("long"))
+    series = joined.select(*known.columns).unionByName(known)
+    below = over_series(series, max(offset, 1), lambda w: [F.lag("price", offset).over(w).alias("baseline")])
+    ends = series.groupBy(F.col("symbol").alias("_symbol"), "cycle").agg(F.max("event_time").alias("_end"))
+    same = below["symbol"].eqNullSafe(ends["_symbol"]) & (below["event_time"] == ends["_end"])
+    after = below.join(ends, same).select("symbol", "cycle", F.struct("baseline").alias("after"))
+    # One row for each symbol and cycle, with the baseline that the last cycle to add rows has left.
+    earlier = Window.partitionBy("symbol").orderBy("cycle").rowsBetween(Window.unboundedPreceding, -1)
+    cycles = seconds.select("symbol", "cycle").distinct().withColumn("after", F.lit(None).cast("struct<baseline: decimal(18,8)>"))
+    cycles = cycles.unionByName(after).groupBy("symbol", "cycle").agg(F.first("after", ignorenulls=True).alias("after"))
+    cycles = cycles.withColumn("before", F.last("after", ignorenulls=True).over(earlier))
+    cycles = cycles.select(F.col("symbol").alias("_symbol"), F.col("cycle").alias("_cycle"), F.col("before.baseline").alias("previous_price"))
+    same = seconds["symbol"].eqNullSafe(cycles["_symbol"]) & (seconds["cycle"] == cycles["_cycle"])
+    return jump_rows(seconds.join(cycles, same), threshold, "cycle")
