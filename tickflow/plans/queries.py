@@ -9,6 +9,7 @@ return what the job left there, read back.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from tickflow.functions.time import wall_clock
 from tickflow.operators import alerts, incremental, ingest, prices, quality, replay, serving, trends
 from tickflow.plans import jobs
 from tickflow.sources import storage as S
+from tickflow.sources.database import Database, publish_gold, read_published
 from tickflow.sources.tables import read_table, run_folder, table_path, use_utc
 
 # Load time that splits ticks into stored history (before) and a new batch.
@@ -417,10 +419,22 @@ def migrate_legacy_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.migrate_legacy(spark, _legacy(spark, data_dir), _lake(spark))
 
 
+def _new_database(spark: SparkSession) -> Database:
+    """A database that only this process sees."""
+    url = f"jdbc:derby:memory:tickflow_{uuid.uuid4().hex[:12]};create=true"
+    return Database(spark, url, {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"})
+
+
+def publish_gold_to_database(spark: SparkSession, data_dir: str, cut: str = CUT) -> DataFrame:
+    """Publishes gold as of ``cut``, then gold over all ticks, to one table; returns the table read back."""
+    database = _new_database(spark)
+    publish_gold(_stored_gold(spark, data_dir, cut), database)
+    publish_gold(gold(spark, data_dir), database)
+    return read_published(database)
+
+
 def jdbc_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Appends all ticks to a table of an in-process database and reads it back in parallel ranges."""
-    import uuid
-
     ticks = _ticks(spark, data_dir)
     url = f"jdbc:derby:memory:tickflow_{uuid.uuid4().hex[:12]};create=true"
     props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
@@ -497,4 +511,5 @@ SILVER_SCAN_SQL = f"{SILVER_APPEND_SQL} WHERE symbol = 'BTC'"
 SILVER_RESET_SQL = f"{SILVER_APPEND_SQL} WHERE false"
 RETENTION_PURGE_SQL = f"{SILVER_APPEND_SQL} WHERE event_time >= {PURGE_BEFORE_MS} OR event_time IS NULL"
 JDBC_ROUNDTRIP_SQL = SILVER_APPEND_SQL
+PUBLISHED_GOLD_SQL = trends.TRENDS_SQL
 VIEW_PUBLISH_SQL = prices.ALL_PRICES_SQL
