@@ -40,3 +40,5 @@ LAST_N = 10
 CYCLE_SECONDS = 5 * 60
 # Width of the time buckets that split one symbol's series across tasks.
 BUCKET_SECONDS = 7 * 24 * 3600
+# Days that silver keeps ticks for in the daily retention cycle.
+KEEP_DAYS = 3

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.config import ASSETS, WATCHLIST
+from tickflow.config import QUOTE, ASSETS, WATCHLIST
 from tickflow.functions import json as J
 from tickflow.functions.numbers import (
     epoch_from_text,
@@ -233,9 +233,16 @@ def json_encode(ticks: DataFrame) -> DataFrame:
     return ticks.select("id", F.to_json(record, options).alias("json"))
 
 
-def watchlist_json(watchlist: Sequence[str] = WATCHLIST) -> Column:
-    """The watchlist as a compact JSON array of its pair strings."""
-    return F.to_json(F.array(*[F.lit(p) for p in watchlist]))
+def wide_watchlist(pairs: DataFrame, first: Sequence[str] = WATCHLIST, quote: str = QUOTE) -> DataFrame:
+    """One row with ``pairs``: ``first``, then every other pair that trades in the quote currency, in order."""
+    trading = pairs.where((F.col("quote_asset") == quote) & (F.col("status") == "TRADING"))
+    known = F.array(*map(F.lit, first))
+    return trading.agg(F.array_distinct(F.concat(known, F.array_sort(F.collect_set("pair")))).alias("pairs"))
+
+
+def watchlist_json(watchlist: DataFrame) -> DataFrame:
+    """The watchlist (``pairs``) as the compact JSON array that a ticker request takes, with its length."""
+    return watchlist.select(F.size("pairs").cast("long").alias("n_pairs"), F.to_json("pairs").alias("symbols"))
 
 
 def pair_assets(pairs: DataFrame) -> DataFrame:
@@ -332,3 +339,11 @@ SELECT pair, object_key, landed_at, payload FROM (
 
 BRONZE_WRITE_SQL = _landed_sql("")
 LAND_TICKER_RESPONSES_SQL = _landed_sql(f"WHERE pair IN ({_WATCH})")
+
+
+WATCHLIST_JSON_SQL = f"""
+WITH w AS (SELECT DISTINCT pair FROM pairs WHERE quote_asset = '{QUOTE}' AND status = 'TRADING' AND pair NOT IN ({_WATCH}))
+SELECT {len(WATCHLIST)} + count(*) AS n_pairs,
+  '[' || '{",".join(f'"{p}"' for p in WATCHLIST)}' || coalesce(string_agg(',"' || pair || '"', '' ORDER BY pair), '') || ']' AS symbols
+FROM w
+"""

@@ -6,14 +6,16 @@ Each job takes its inputs as DataFrames or paths, writes through
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickflow.config import BASELINE_OFFSET, JUMP_THRESHOLD, LOOKBACK_SECONDS, WATCHLIST, assets_of
+from tickflow.config import BASELINE_OFFSET, JUMP_THRESHOLD, KEEP_DAYS, LOOKBACK_SECONDS, WATCHLIST, assets_of
+from tickflow.functions.time import as_utc_wall_clock, epoch_ms_date, utc_date
 from tickflow.operators import alerts, ingest, quality
 from tickflow.operators.incremental import exact_refresh, incremental_rows, mark_value, range_rebuild
 from tickflow.operators.prices import all_prices, legacy_to_silver, publish_all_prices
@@ -251,11 +253,91 @@ def rebuild_from_bronze(
     """Replaces silver with every valid stored watchlist object and gold with its trends."""
     reset_silver(spark, lake)
     S.reset_quarantine(spark, lake.quarantine)
+    started_ms = int(time.time() * 1000)
     silver = load_bronze(spark, lake, loaded_at, watchlist)
     S.overwrite_gold(trends(all_prices(silver)), lake.gold)
+    S.write_gold_mark(spark, lake, silver.agg(F.max("id")).first()[0] or 0, started_ms, 1)
     return S.read_gold(spark, lake.gold)
 
 
+# The watchlist.
+
+def release_quarantine(spark: SparkSession, lake: S.Lake, watchlist: Sequence[str]) -> None:
+    """Loads quarantined objects whose asset the watchlist now admits.
+
+    Their release is entered last, and ticks that silver already has aren't appended, so a stopped call can be repeated.
+    """
+    mark = settle_loads(spark, lake)
+    unknown = S.read_quarantine(spark, lake.quarantine).where(F.col("reason") == "unknown_symbol")
+    checked = ingest.validate_objects(ingest.in_list(unknown, "pair", watchlist), assets_of(watchlist), keep=("payload", "source"))
+    admitted = checked.where(F.col("reason").isNull()).checkpoint(eager=True)
+    if admitted.isEmpty():
+        return
+    silver = S.read_silver_sources(spark, lake.silver)
+    base = last_id(mark, S.read_silver_sources(spark, lake.silver, mark.stored_since()))
+    ticks = next_ids(admitted.join(silver, "source", "left_anti"), base, [F.col("source")])
+    ticks = ticks.withColumn("loaded_at", F.localtimestamp()).checkpoint(eager=True)
+    S.append_silver(ticks, lake.silver, source="source")
+    S.append_quarantine(admitted.withColumn("reason", F.lit(S.RELEASED)), lake.quarantine)
+    S.write_load_mark(spark, lake.load_mark, replace(mark, number=mark.number + 1, last_id=max(base, last_id(mark, ticks))))
+
+
+def widen_watchlist(spark: SparkSession, lake: S.Lake, watchlist: Sequence[str]) -> DataFrame:
+    """Loads what a wider watchlist admits, quarantined objects included, and updates gold, as if it had always held.
+
+    Objects that are already loaded stay as they are; widening again changes nothing.
+    """
+    load_new_objects(spark, lake, watchlist=watchlist)
+    release_quarantine(spark, lake, watchlist)
+    return update_gold(spark, lake)
+
+
+# Retention.
+
+def _midnight_ms(day: dt.date) -> int:
+    return int(dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc).timestamp() * 1000)
+
+
+def run_retention_cycles(
+    spark: SparkSession, objects: DataFrame, lake: S.Lake, keep_days: int = KEEP_DAYS, watchlist: Sequence[str] = WATCHLIST
+) -> DataFrame:
+    """Loads each day's landed objects and purges ticks over ``keep_days`` old, for all days since the last call.
+
+    Returns the ledger: per UTC date how many objects were loaded and rejected, how many ticks that day's purge
+    removed, and what silver then held. A tick's purge is the first midnight more than ``keep_days`` after it, or
+    its loading day if that is later, so any number of missed days is made up in one pass with the same ledger as one by one.
+    The ledger is written before the purge, which the next call repeats. Objects landed on days that are already in it are left out.
+    """
+    ledger = S.read_cycles(spark, lake.cycles)
+    done = ledger.orderBy(F.desc("cycle_date")).first()
+    if done:
+        S.purge_silver(spark, lake.silver, _midnight_ms(done["cycle_date"] - dt.timedelta(keep_days)))
+    landed = utc_date("landed_at")
+    new = objects.where(landed > F.lit(done["cycle_date"])) if done else objects
+    first, last = new.agg(F.min(landed), F.max(landed)).first()
+    if last is None:
+        return ledger
+    first = done["cycle_date"] + dt.timedelta(1) if done else first
+    load_objects(spark, new, lake, loaded_at=as_utc_wall_clock("landed_at"), watchlist=watchlist)
+
+    silver = S.read_silver(spark, lake.silver)
+    loaded_on, expired_on = F.to_date("loaded_at"), F.date_add(epoch_ms_date("event_time"), keep_days + 1)
+    loaded = silver.where(loaded_on >= F.lit(first)).groupBy(loaded_on.alias("cycle_date")).agg(F.count("*").alias("loaded"))
+    purged_on = F.greatest(expired_on, loaded_on, F.lit(first))
+    purged = silver.where(expired_on <= F.lit(last)).groupBy(purged_on.alias("cycle_date")).agg(F.count("*").alias("purged"))
+    refused = S.read_quarantine(spark, lake.quarantine).where(landed >= F.lit(first))
+    rejected = refused.groupBy(landed.alias("cycle_date")).agg(F.count("*").alias("rejected"))
+    days = spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("cycle_date"))
+    for counts in (loaded, rejected, purged):
+        days = days.join(counts, "cycle_date", "left")
+    days = days.fillna(0)
+    so_far = Window.orderBy("cycle_date")  # one row for each day
+    held = F.lit(done["silver_rows"] if done else 0) + F.sum(F.col("loaded") - F.col("purged")).over(so_far)
+    S.append_cycles(days.withColumn("silver_rows", held), lake.cycles)
+    S.purge_silver(spark, lake.silver, _midnight_ms(last - dt.timedelta(keep_days)))
+    return S.read_cycles(spark, lake.cycles)
+
+
 # Alerts.
 
 def alert_on_jumps(

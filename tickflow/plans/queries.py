@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.functions.time import wall_clock
-from tickflow.operators import alerts, incremental, ingest, prices, quality, replay, serving, trends
+from tickflow.operators import alerts, incremental, ingest, market, prices, quality, replay, serving, trends
 from tickflow.plans import jobs
 from tickflow.sources import storage as S
 from tickflow.sources.database import Database, publish_gold, read_published
-from tickflow.sources.tables import read_table, run_folder, table_path, use_utc
+from tickflow.sources.tables import checkpoint_dir, read_table, run_folder, table_path, use_utc
 
 # Load time that splits ticks into stored history (before) and a new batch.
 CUT = "2026-02-16 00:00:00"
@@ -89,6 +89,22 @@ def trends_range_rebuild(
     return gold.where(in_range)
 
 
+# Market views.
+
+def price_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return market.price_candles(_series(spark, data_dir))
+
+
+def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    checkpoint_dir(spark)
+    return market.feed_gaps(_ticks(spark, data_dir))
+
+
+def beta_to_btc(spark: SparkSession, data_dir: str) -> DataFrame:
+    checkpoint_dir(spark)
+    return market.beta_to(_series(spark, data_dir))
+
+
 # Legacy per-asset tables.
 
 def _legacy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -415,6 +431,20 @@ def retention_purge(spark: SparkSession, data_dir: str, cutoff_ms: int | None =
     return S.read_silver(spark, lake.silver)
 
 
+def compact_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver with a file for each day of loading, as daily loads leave them, after its compaction."""
+    lake = _lake(spark)
+    rows = S.silver_rows(_ticks(spark, data_dir)).repartition(F.to_date("loaded_at"))
+    rows.write.partitionBy(*S.SILVER_PARTITIONS).parquet(lake.silver)
+    S.compact_silver(spark, lake.silver)
+    return S.read_silver(spark, lake.silver)
+
+
+def retention_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily ledger of loads and purges over the whole landing log."""
+    return jobs.run_retention_cycles(spark, _landed(spark, data_dir), _lake(spark))
+
+
 def migrate_legacy_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.migrate_legacy(spark, _legacy(spark, data_dir), _lake(spark))
 
@@ -487,6 +517,22 @@ def rebuild_from_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.rebuild_from_bronze(spark, lake)
 
 
+def _wide_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.wide_watchlist(read_table(spark, data_dir, "pairs"))
+
+
+def watchlist_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.watchlist_json(_wide_watchlist(spark, data_dir))
+
+
+def widen_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold of the usual watchlist, after every pair that trades in its quote currency has been added."""
+    lake = _lake(spark)
+    S.write_bronze(spark, lake.bronze, _landed(spark, data_dir))
+    jobs.rebuild_from_bronze(spark, lake)
+    return jobs.widen_watchlist(spark, lake, _wide_watchlist(spark, data_dir).first()["pairs"])
+
+
 def run_cycle(spark: SparkSession, data_dir: str, cut: str = CUT) -> DataFrame:
     """One cycle on top of stored history: silver and gold hold the ticks loaded before ``cut``
     and bronze the landing log; the replies landed at or after ``cut`` are the cycle's input.

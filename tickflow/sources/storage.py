@@ -250,6 +250,10 @@ class Lake:
     def load_begun(self) -> str:
         return self.path("load_begun")
 
+    @property
+    def cycles(self) -> str:
+        return self.path("cycles")
+
     @property
     def gold_mark(self) -> str:
         return self.path("gold_mark")
@@ -288,6 +292,13 @@ def scan_symbol(spark: SparkSession, path: str, symbol: str) -> DataFrame:
     return read_silver(spark, path).where(F.col("symbol") == F.lit(symbol))
 
 
+def silver_rows(ticks: DataFrame, source: str | None = None) -> DataFrame:
+    """Ticks in silver's columns and types; ``source`` is the column that names their bronze write."""
+    src = F.col(source) if source else F.lit(None).cast("string")
+    rows = ticks.select(*TICK_COLUMNS, src.alias("source"), epoch_ms_date("event_time").alias("event_date"))
+    return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SILVER_SCHEMA.fields])
+
+
 def append_silver(
     ticks: DataFrame, path: str, source: str | None = None, by: tuple[str, ...] = SILVER_PARTITIONS
 ) -> None:
@@ -297,13 +308,8 @@ def append_silver(
     :func:`_ranged`), so each folder gets a few files sorted by time instead
     of one per upstream task.
     """
-    src = F.col(source) if source else F.lit(None).cast("string")
-    rows = ticks.select(
-        "id", "price", "volume", "event_time", "loaded_at", src.alias("source"), "symbol",
-        epoch_ms_date("event_time").alias("event_date"),
-    ).select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SILVER_SCHEMA.fields])
     finish_swap(ticks.sparkSession, path, SILVER_SCHEMA, by)
-    clustered = _ranged(rows, by, ("symbol", "event_time"))
+    clustered = _ranged(silver_rows(ticks, source), by, ("symbol", "event_time"))
     clustered.write.mode("append").partitionBy(*by).parquet(path)
 
 
@@ -496,6 +502,10 @@ def write_bronze(spark: SparkSession, path: str, objects: DataFrame) -> None:
 
 # Quarantine and alerts.
 
+# An object leaves quarantine by a second row with this reason, so a release is one append.
+RELEASED = "released"
+
+
 def append_quarantine(rows: DataFrame, path: str) -> None:
     rows.select(*QUARANTINE_SCHEMA.fieldNames()).write.mode("append").parquet(path)
 
@@ -505,7 +515,10 @@ def reset_quarantine(spark: SparkSession, path: str) -> None:
 
 
 def read_quarantine(spark: SparkSession, path: str, since_ms: int | None = None) -> DataFrame:
-    return _read(spark, path, QUARANTINE_SCHEMA, since_ms=since_ms)
+    """The objects in quarantine, without those released since."""
+    rows = _read(spark, path, QUARANTINE_SCHEMA, since_ms=since_ms)
+    released = rows.where(F.col("reason") == RELEASED).select(F.col("source").alias("_released")).distinct()
+    return rows.join(released, F.col("source") == F.col("_released"), "left_anti")
 
 
 def append_alerts(spark: SparkSession, path: str, alerts: DataFrame) -> None:
@@ -538,6 +551,23 @@ def write_gold_mark(spark: SparkSession, lake: Lake, last_id: int, started_ms: i
     write_version(spark.createDataFrame([(last_id, started_ms)], GOLD_MARK_SCHEMA), lake.gold_mark, number)
 
 
+# The daily ledger of loads and purges.
+
+CYCLES_SCHEMA = _fields(
+    ("cycle_date", DateType()), ("loaded", LongType()), ("rejected", LongType()), ("purged", LongType()),
+    ("silver_rows", LongType()),
+)
+
+
+def read_cycles(spark: SparkSession, path: str) -> DataFrame:
+    return _read(spark, path, CYCLES_SCHEMA)
+
+
+def append_cycles(rows: DataFrame, path: str) -> None:
+    """Adds days to the ledger in one file, so all of them or none are there."""
+    rows.select(*CYCLES_SCHEMA.fieldNames()).coalesce(1).write.mode("append").parquet(path)
+
+
 # The load ledger.
 
 LOADED_SCHEMA = _fields(("source", StringType()), ("key_date", DateType()))
