@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import defaultdict
 
 from tickflow.llm.decontamination import drop_contaminated, find_contamination
@@ -136,6 +137,47 @@ def test_repeated_passages_go_where_they_end_inside_a_sentence(spark):
     assert texts[2][span.start : span.end] == f"{head}. {middle}. {tail}"
 
 
+def brute_passages(texts):
+    """The texts left when every run of 25 words that stands earlier is cut, in plain Python."""
+    seen, out = set(), {}
+    for key, text in texts:
+        words = [(m.start(), m.end(), m[0].lower()) for m in re.finditer(r"\w+", text)]
+        cut = [False] * len(words)
+        for i in range(len(words) - 24):
+            window = tuple(w for *_, w in words[i : i + 25])
+            if window in seen:
+                cut[i : i + 25] = [True] * 25
+            seen.add(window)
+        out[key] = " ".join(w for (*_, w), gone in zip(words, cut, strict=True) if not gone)
+    return out
+
+
+def test_passages_equal_looking_up_every_window(spark):
+    rng = random.Random(12)
+    sentences = [sentence(rng, rng.randrange(3, 12)) for _ in range(60)]
+    texts = []
+    for i in range(80):
+        own = [sentence(rng, rng.randrange(1, 14)) for _ in range(3)]
+        start = rng.randrange(50)
+        shared = " . ".join(sentences[start : start + rng.randrange(1, 10)]).split()
+        shared = shared[rng.randrange(3) : len(shared) - rng.randrange(3)]
+        texts.append((i, ". ".join([own[0], " ".join(shared).replace(" .", "."), own[1], rng.choice(sentences), own[2]]) + "."))
+    docs = spark.createDataFrame([(i, t, "en", "s", 1) for i, t in texts], SCHEMA).withColumnsRenamed({"lang": "key", "source": "first"})
+    got = {r.doc_id: r for r in remove_repeated_passages(docs).collect()}
+    assert {i: " ".join(re.findall(r"\w+", r.text.lower())) for i, r in got.items()} == brute_passages(texts)
+    assert sum(len(r.removed) > 0 for r in got.values()) > 20
+
+
+def test_everyday_sentences_stay_and_split_passages_go(spark):
+    rng = random.Random(13)
+    everyday, parts = [sentence(rng, 6) + "." for _ in range(5)], [sentence(rng, 12) + "." for _ in range(4)]
+    texts = [f"{sentence(rng, 30)}. {x} {sentence(rng, 30)}." for x in everyday]
+    texts += [" ".join(everyday), " ".join(parts[:2]), " ".join(parts[2:]), " ".join(parts), "Own words. " + " ".join(parts)]
+    docs = spark.createDataFrame([(i, t, "en", "s", 1) for i, t in enumerate(texts)], SCHEMA)
+    got = {r.doc_id: r.text for r in remove_repeated_passages(docs).collect()}
+    assert [i for i, text in enumerate(texts) if got[i] != text] == [9] and got[9] == "Own words. "
+
+
 def test_lines_on_many_sites_go(spark, odd_docs, no_docs):
     rows = [(i, f"own line {i}\n Shared LINE \nnear{i // 9}", "en", f"site{i}", 1) for i in range(18)]
     got = remove_boilerplate(spark.createDataFrame(rows, SCHEMA), min_sites=10).collect()

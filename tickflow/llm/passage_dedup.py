@@ -1,12 +1,13 @@
 """Removal of passages that repeat within and across documents.
 
-Texts are cut into sentences and lines. Each unit is hashed in a normal form without
-case, punctuation and spacing, and the earliest place of every repeated hash is found by
-aggregation. Later places are candidates; they are cut out where candidates in a row
-make a passage of ``MIN_WORDS`` words, so that short everyday sentences stay.
-
-Around a candidate, the text is also compared word by word with the earlier text, so a
-shared passage of ``MIN_WORDS`` words goes even if it begins or ends inside a sentence.
+Texts are cut into sentences and lines. Each unit is hashed in a normal form without case,
+punctuation and spacing, and the hashes that stand more than once are found by aggregation. They
+are sent to all tasks as a filter of fixed size, whose false hits only cost some work.
+
+A passage is repeated if ``MIN_WORDS`` words in a row stand elsewhere too. Around repeated units, up to
+the far ends of the units beside them, every window of ``MIN_WORDS`` words is hashed. The earliest place
+of each hash stays, and all other windows are cut, so everyday sentences stay where they
+stand in a new order, and shared passages go even if they begin or end inside a sentence.
 """
 
 from __future__ import annotations
@@ -15,192 +16,181 @@ import re
 from collections.abc import Iterator
 from hashlib import blake2b
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.llm.columns import row_key
+from tickflow.llm.shingles import scramble
 from tickflow.sources.tables import checkpoint_dir, read_table
 
 #: Words of the shortest passage that is removed.
 MIN_WORDS = 25
 #: Shorter units aren't hashed; they go with the passage around them.
 UNIT_WORDS = 3
+#: Bits of the filter, which takes an eighth of that in bytes, and distinct words whose hashes a task remembers.
+FILTER_BITS = 1 << 27
+MAX_WORDS = 700_000
 
 SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 SPANS_TYPE = "array<struct<start: long, end: long>>"
 GAP = re.compile(r"(?<=[.!?…。！？])\s+|\s*\n\s*")
 WORD = re.compile(r"\w+")
+#: Words and the signs that end a unit, which the gaps above follow.
+TOKEN = re.compile(r"\w+|[.!?…。！？](?=\s)|\n")
 
 
-def units(text: str) -> list[tuple[int, int, list[str]]]:
-    """Start, end and normalised words of each sentence or line that has a word."""
-    out, start = [], 0
-    for end, after in [(g.start(), g.end()) for g in GAP.finditer(text)] + [(len(text), len(text))]:
-        if words := WORD.findall(text[start:end].lower()):
-            out.append((start, end, words))
-        start = after
-    return out
+class _Hashes(dict):
+    """The hash of each word in lower case, and 0 for a sign that ends a unit."""
 
+    def __missing__(self, token: str) -> int:
+        digest = blake2b(token.lower().encode("utf-8", "surrogatepass"), digest_size=8).digest()
+        self[token] = value = int.from_bytes(digest, "little") if WORD.match(token) else 0
+        return value
 
-def repeated_spans(text: str, repeated: set[int]) -> list[tuple[int, int]]:
-    """Start and end of the passages made of units with the given numbers, in order."""
-    spans, run = [], []
 
-    def close_run() -> None:
-        while run and run[-1][0] not in repeated:
-            run.pop()
-        if sum(len(words) for _, (_, _, words) in run) >= MIN_WORDS:
-            spans.append((run[0][1][0], run[-1][1][1]))
-        run.clear()
+_hashes = _Hashes()
 
-    for number, unit in enumerate(units(text)):
-        if number in repeated or run and len(unit[2]) < UNIT_WORDS:
-            run.append((number, unit))
-        else:
-            close_run()
-    close_run()
-    return spans
 
+def read_units(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the text's words, and the number of words in each sentence or line that has any."""
+    if len(_hashes) > MAX_WORDS:
+        _hashes.clear()
+    tokens = TOKEN.findall(text or "")
+    hashes = np.fromiter(map(_hashes.__getitem__, tokens), np.uint64, len(tokens))
+    ends = np.append(np.flatnonzero(hashes == 0), len(hashes))
+    sizes = np.diff(ends, prepend=-1) - 1
+    return hashes[hashes != 0], sizes[sizes > 0]
 
-class Words:
-    """The words of a text, their offsets, and for each unit the number of its first word.
 
-    A unit's first and last word take the punctuation at its ends with them.
-    """
+def unit_digests(words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """One hash for each unit, out of its words and their places."""
+    if not len(sizes):
+        return np.empty(0, np.uint64)
+    first = np.cumsum(sizes) - sizes
+    place = (np.arange(len(words)) - np.repeat(first, sizes)).astype(np.uint64)
+    return scramble(np.add.reduceat(scramble(words + scramble(place + np.uint64(1))), first))
 
-    def __init__(self, text: str):
-        self.words, self.starts, self.ends, self.first = [], [], [], []
-        for start, end, _ in units(text):
-            self.first.append(len(self.words))
-            for word in WORD.finditer(text, start, end):
-                self.words.append(word[0].lower())
-                self.starts.append(word.start())
-                self.ends.append(word.end())
-            self.starts[self.first[-1]], self.ends[-1] = start, end
 
+def _together(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return scramble(scramble(left) + right[: len(left)])
 
-def shared_spans(text: Words, earlier: Words, anchors: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Start and end of the passages of ``MIN_WORDS`` words that both texts have around the anchors.
 
-    An anchor is the number of a unit in the text and that of its equal in the earlier one.
-    """
-    a, b, spans, done = text.words, earlier.words, [], {}
-    for unit, other in sorted(anchors):
-        i, j = text.first[unit], earlier.first[other]
-        if i < done.get(i - j, 0):
-            continue
-        start = end = 0
-        while start < min(i, j) and a[i - start - 1] == b[j - start - 1]:
-            start += 1
-        while end < min(len(a) - i, len(b) - j) and a[i + end] == b[j + end]:
-            end += 1
-        done[i - j] = i + end
-        if start + end >= MIN_WORDS:
-            spans.append((text.starts[i - start], text.ends[i + end - 1]))
-    return spans
-
-
-def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """The spans in order, those that overlap as one."""
-    out = []
-    for start, end in sorted(spans):
-        if out and start <= out[-1][1]:
-            out[-1] = (out[-1][0], max(end, out[-1][1]))
-        else:
-            out.append((start, end))
+def window_hashes(words: np.ndarray) -> np.ndarray:
+    """The hash of the ``MIN_WORDS`` words from each word on, built from runs of 1, 2, 4, ... words."""
+    count = len(words) - MIN_WORDS + 1
+    run, size, done, out = words, 1, 0, np.zeros(max(0, count), np.uint64)
+    while done < MIN_WORDS and count > 0:
+        if MIN_WORDS & size:
+            out = _together(out, run[done : done + count])
+            done += size
+        if done < MIN_WORDS:
+            run, size = _together(run[: len(run) - size], run[size:]), 2 * size
     return out
 
 
-def _digest(words: list[str], mark: str = "") -> int:
-    digest = blake2b((mark + " ".join(words)).encode("utf-8", "surrogatepass"), digest_size=8).digest()
-    return int.from_bytes(digest, "little", signed=True)
+def candidates(words: np.ndarray, sizes: np.ndarray, repeated: np.ndarray) -> np.ndarray:
+    """The first words of all windows that lie in repeated units and the units beside them."""
+    if len(words) < MIN_WORDS:
+        return np.empty(0, np.int64)
+    long = np.flatnonzero(sizes >= UNIT_WORDS)
+    hits = np.flatnonzero(_is_in(unit_digests(words, sizes)[long], repeated))
+    if not len(hits):
+        return np.empty(0, np.int64)
+    # From the long unit before each hit to the one after it, short ones between them included.
+    low = np.where(hits > 0, long[np.maximum(hits - 1, 0)], 0)
+    high = np.where(hits < len(long) - 1, long[np.minimum(hits + 1, len(long) - 1)], len(sizes) - 1)
+    open_ = np.zeros(len(sizes) + 1, np.int64)
+    np.add.at(open_, low, 1)
+    np.add.at(open_, high + 1, -1)
+    active = np.append(0, np.cumsum(np.repeat(np.cumsum(open_[:-1]) > 0, sizes)))
+    return np.flatnonzero(active[MIN_WORDS:] - active[:-MIN_WORDS] == MIN_WORDS)
 
 
-def _hashed_units(texts: DataFrame) -> DataFrame:
-    """``digest``, ``id``, ``key``, ``unit``, its number in the text, and ``sides`` per row (id, key, text).
+def _is_in(digests: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    place = digests % np.uint64(FILTER_BITS)
+    return bits[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63)) & np.uint64(1) == 1
 
-    The sides are digests of the unit with the words before it and with those after it. A shared
-    passage of ``MIN_WORDS`` words has at least half of the words that the unit lacks on one side.
-    """
+
+def repeated_units(texts: DataFrame) -> np.ndarray:
+    """A filter of the digests that stand more than once in the rows (text)."""
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
-            digests, numbers, owners, sides = [], [], [], []
-            for i, text in enumerate(batch.column(2).to_pylist()):
-                found = units(text or "")
-                flat, at = [word for _, _, words in found for word in words], 0
-                for number, (_, _, words) in enumerate(found):
-                    n = len(words)
-                    if n >= UNIT_WORDS:
-                        more = max(0, MIN_WORDS - n + 1) // 2
-                        before = [_digest(flat[at - more : at + n], f"{n}<")] if at >= more else []
-                        after = [_digest(flat[at : at + n + more], f"{n}>")] if at + n + more <= len(flat) else []
-                        digests.append(_digest(words))
-                        numbers.append(number)
-                        owners.append(i)
-                        sides.append(before + after)
-                    at += n
-            columns = [pa.array(digests, pa.int64()), *(c.take(pa.array(owners, pa.int64())) for c in batch.columns[:2])]
-            yield pa.RecordBatch.from_arrays(
-                [*columns, pa.array(numbers, pa.int32()), pa.array(sides, pa.list_(pa.int64()))],
-                names=["digest", "id", "key", "unit", "sides"],
-            )
+            found = [np.empty(0, np.uint64)]
+            for text in batch.column(0).to_pylist():
+                words, sizes = read_units(text)
+                found.append(unit_digests(words, sizes)[sizes >= UNIT_WORDS])
+            digests, n = np.unique(np.concatenate(found), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(digests.view(np.int64)), pa.array(n)], names=["digest", "n"])
 
-    kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(batches, f"digest long, id {kind}, key long, unit int, sides array<long>")
+    counts = texts.select("text").mapInArrow(batches, "digest long, n long").groupBy("digest").agg(F.sum("n").alias("n"))
+    place = counts.where("n > 1").select(F.col("digest").bitwiseAND(FILTER_BITS - 1).alias("place"))
+    bit = F.expr("shiftleft(1L, cast(place & 63 AS INT))")
+    cells = place.groupBy(F.expr("shiftright(place, 6)").alias("cell")).agg(F.bit_or(bit).alias("bits")).toPandas()
+    out = np.zeros(FILTER_BITS // 64, np.int64)
+    out[cells["cell"].to_numpy(np.int64)] = cells["bits"].to_numpy(np.int64)
+    return out.view(np.uint64)
 
 
-def _later(places: DataFrame, by: str) -> DataFrame:
-    """The places (``by``, place) whose ``by`` stands elsewhere too, with the ``first`` of these places."""
-    first = places.groupBy(by).agg(F.min("place").alias("first"), F.max("place").alias("last"))
-    return places.join(first.where("first <> last").drop("last"), by)
-
-
-def repeated_units(texts: DataFrame) -> DataFrame:
-    """The units that stand more than once: ``place``, ``first``, that of the first one, and ``sides``.
-
-    Places are ranked by id, rows without one last, and by their place in the text.
-    """
-    place = F.struct(F.col("id").isNull().alias("late"), "id", "key", "unit").alias("place")
-    return _later(_hashed_units(texts).select("digest", place, "sides"), "digest").drop("digest")
-
-
-def _shared_passages(texts: DataFrame, repeated: DataFrame) -> DataFrame:
-    """``key`` and ``shared``, the spans that an earlier text has word by word, per row (id, key, text)."""
+def _first_windows(texts: DataFrame, sent) -> DataFrame:
+    """Per row key: ``first``, the words at which windows begin that have no earlier place."""
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
-            found = []
-            for text, earlier, anchors in zip(*(c.to_pylist() for c in batch.columns[1:]), strict=True):
-                spans = shared_spans(Words(text), Words(earlier), [(x["unit"], x["other"]) for x in anchors])
-                found.append([{"start": start, "end": end} for start, end in spans])
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, SPANS)], names=["key", "spans"])
-
-    sides = _later(repeated.select("place", F.explode("sides").alias("side")), "side").where("place <> first")
-    anchor = F.struct("place.unit", F.col("first.unit").alias("other"))
-    pairs = sides.groupBy(F.col("place.key").alias("key"), F.col("first.key").alias("source"))
-    pairs = pairs.agg(F.collect_set(anchor).alias("anchors")).checkpoint()
-    keys = pairs.select(F.explode(F.array("key", "source")).alias("key")).distinct()
-    known = texts.select("key", "text").join(keys, "key", "left_semi").dropDuplicates(["key"])
-    both = pairs.join(known, "key").join(known.toDF("source", "earlier"), "source")
-    spans = both.select("key", "text", "earlier", "anchors").mapInArrow(batches, f"key long, spans {SPANS_TYPE}")
-    return spans.where(F.size("spans") > 0).groupBy("key").agg(F.flatten(F.collect_set("spans")).alias("shared"))
+            for i, text in enumerate(batch.column(2).to_pylist()):
+                words, sizes = read_units(text)
+                at = candidates(words, sizes, sent.value)
+                if len(at):
+                    hashes, first = np.unique(window_hashes(words)[at], return_index=True)
+                    owner = pa.array(np.full(len(first), i))
+                    columns = [pa.array(hashes.view(np.int64)), *(c.take(owner) for c in batch.columns[:2]), pa.array(at[first], pa.int32())]
+                    yield pa.RecordBatch.from_arrays(columns, names=["hash", "id", "key", "word"])
+
+    kind = texts.schema["id"].dataType.simpleString()
+    windows = texts.mapInArrow(batches, f"hash long, id {kind}, key long, word int")
+    place = F.struct(F.col("id").isNull().alias("late"), "id", "key", "word")
+    first = windows.groupBy("hash").agg(F.min(place).alias("place"))
+    return first.groupBy(F.col("place.key").alias("key")).agg(F.collect_set("place.word").alias("first"))
+
+
+def word_offsets(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word begins and ends; a unit's first and last word take the signs at its ends with them."""
+    starts, ends, at = [], [], 0
+    for stop, after in [(g.start(), g.end()) for g in GAP.finditer(text)] + [(len(text), len(text))]:
+        if found := [w.span() for w in WORD.finditer(text, at, stop)]:
+            starts += [at, *(s for s, _ in found[1:])]
+            ends += [*(e for _, e in found[:-1]), stop]
+        at = after
+    return np.array(starts, np.int64), np.array(ends, np.int64)
+
+
+def repeated_spans(text: str, first: list[int] | None, repeated: np.ndarray) -> list[tuple[int, int]]:
+    """Start and end of the passages to cut, in order."""
+    words, sizes = read_units(text)
+    cut = np.setdiff1d(candidates(words, sizes, repeated), np.array(first or [], np.int64))
+    if not len(cut):
+        return []
+    starts, ends = word_offsets(text)
+    fresh = np.append(True, np.diff(cut) > MIN_WORDS)
+    last = np.append(fresh[1:], True)
+    return list(zip(starts[cut[fresh]].tolist(), ends[cut[last] + MIN_WORDS - 1].tolist(), strict=True))
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row: the id, the ``text`` left and ``removed``, the (start, end) offsets cut from the original.
 
-    The occurrence with the smallest id stays. Offsets count code points. A NULL text stays
-    NULL. Rows equal in id and text count as one document and get the same result.
+    The occurrence with the smallest id stays, rows without one being last. Offsets count code points.
+    A NULL text stays NULL. Rows equal in id and text count as one document and get the same result. An
+    empty table gives no rows; other columns of the input are not read.
     """
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
             texts, removed = [], []
-            for text, numbers, shared in zip(*(c.to_pylist() for c in batch.columns[1:]), strict=True):
-                spans = repeated_spans(text, set(numbers)) if text and numbers else []
-                spans = merged(spans + [(x["start"], x["end"]) for x in shared or []])
+            for text, first in zip(*(c.to_pylist() for c in batch.columns[1:]), strict=True):
+                spans = repeated_spans(text, first, sent.value) if text else []
                 removed.append([{"start": start, "end": end} for start, end in spans])
                 starts = [0, *(end for _, end in spans)]
                 ends = [*(start for start, _ in spans), len(text or "")]
@@ -210,13 +200,10 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                 names=["id", "text", "removed"],
             )
 
-    texts = docs.select(F.col(id_col).alias("id"), row_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
-    checkpoint_dir(docs.sparkSession)
-    repeated = repeated_units(texts).checkpoint()
-    later = repeated.where("place <> first").groupBy(F.col("place.key").alias("key"))
-    later = later.agg(F.collect_set("place.unit").alias("units"))
-    found = later.join(_shared_passages(texts, repeated), "key", "left")
-    rows = texts.join(found, "key", "left").select("id", "text", "units", "shared")
+    key = row_key(f"`{id_col}`", f"`{text_col}`").alias("key")
+    texts = docs.select(F.col(f"`{id_col}`").alias("id"), key, F.col(f"`{text_col}`").alias("text"))
+    sent = docs.sparkSession.sparkContext.broadcast(repeated_units(texts))
+    rows = texts.join(_first_windows(texts, sent), "key", "left").select("id", "text", "first")
     kind = rows.schema["id"].dataType.simpleString()
     out = rows.mapInArrow(batches, f"id {kind}, text string, removed {SPANS_TYPE}")
     return out.withColumnRenamed("id", id_col)
