@@ -9,6 +9,7 @@ from collections import defaultdict
 from tickflow.llm.decontamination import drop_contaminated, find_contamination
 from tickflow.llm.exact_dedup import drop_exact_duplicates, mark_exact_duplicates
 from tickflow.llm.jaccard_join import drop_near_duplicates, group_near_duplicates
+from tickflow.llm.language_id import keep_known_languages
 from tickflow.llm.passage_dedup import remove_repeated_passages
 from tickflow.llm.site_boilerplate import remove_boilerplate
 
@@ -96,6 +97,35 @@ def test_benchmark_text_is_found_with_substituted_words(spark, odd_docs, no_docs
     assert drop_contaminated(no_docs, benchmark).count() == 0
 
 
+def test_every_window_of_an_item_counts(spark):
+    rng = random.Random(14)
+    item = sentence(rng, 100).split()
+    other = sentence(rng, 100).split()
+    texts = [  # made up: parts of the item at their places in other words
+        [*item[:8], *other[8:34], *item[34:66], *other[66:92], *item[92:]],
+        [*item[:8], *other[8:50], *item[50:65], *other[65:92], *item[92:]],
+        [w if i % 5 else "other" for i, w in enumerate(item)],
+        [w if i % 4 else "other" for i, w in enumerate(item)],
+    ]
+    docs = spark.createDataFrame([(i, " ".join(t), "en", "s", 1) for i, t in enumerate(texts)], SCHEMA)
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    kept = drop_contaminated(docs.withColumnsRenamed({"lang": "key", "source": "item"}), benchmark)
+    want = []
+    for i, text in enumerate(texts):
+        same = [a == b for a, b in zip(text, item, strict=True)]
+        want += [i] * (max(sum(same[s : s + 25]) for s in range(76)) < 20)
+    assert sorted(r.doc_id for r in kept.collect()) == want == [1, 3]
+
+
+def test_stages_keep_clashing_columns(spark):
+    rng = random.Random(15)
+    rows = [(i, sentence(rng, 30), "en", f"s{i}", 7) for i in range(20)]
+    for clashing in (["score", "lang_pred"], ["kept_key", "component"], ["_kept", "key"]):
+        docs = spark.createDataFrame(rows, SCHEMA).withColumnsRenamed(dict(zip(["source", "n_chars"], clashing, strict=True)))
+        for stage in (keep_known_languages, drop_near_duplicates):
+            assert sorted(map(tuple, stage(docs).collect())) == rows
+
+
 def test_short_benchmark_items_are_found_at_any_position(spark):
     rng = random.Random(3)
     items = {n: sentence(rng, n) for n in (8, 9, 10)}

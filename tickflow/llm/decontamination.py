@@ -3,8 +3,11 @@
 A seed is a span of eight words of which a fixed mask ignores some, so two spans
 that differ only in ignored words still share a seed. Benchmark items and documents
 are hashed at each of their words, so any passage of ``SPAN`` shared words holds a
-seed of both, wherever it stands. Around each hit the two texts are laid over each
+seed of both, wherever it stands. At each hit the two texts are laid over each
 other and compared word by word, which tolerates substituted words.
+
+Hits are few against the documents. They are written first, so that the planner knows their
+size and need not shuffle the texts to join them.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.llm.columns import row_key, words
-from tickflow.sources.tables import read_table
+from tickflow.sources.tables import read_table, run_folder
 
 #: Word positions that each mask compares; the others may differ.
 MASKS = ((0, 1, 3, 4, 6, 7), (0, 2, 3, 5, 7), (0, 1, 2, 5, 6, 7))
@@ -21,9 +24,6 @@ SPAN = 8
 #: A document is contaminated if this share of the words in a window of an item agrees.
 WINDOW = 25
 AGREEMENT = 0.8
-#: Benchmark seeds are broadcast up to this count (16 bytes each) and shuffled beyond it.
-BROADCAST_SEEDS = 1_000_000
-
 
 def _exploded(rows: DataFrame, keys: list[str]) -> DataFrame:
     """The keys, pos and seed of each mask at every span of the tokens; pos counts from 0. Short texts have none."""
@@ -35,13 +35,22 @@ def _exploded(rows: DataFrame, keys: list[str]) -> DataFrame:
     return spans.select(*keys, "pos", F.explode(F.array(*masks)).alias("seed"))
 
 
-def _agreement(doc: Column, item: Column, shift: Column, start: Column, width: Column) -> Column:
-    """Share of the item's words from ``start`` on that the document has ``shift`` words further on."""
-    same = F.transform(
-        F.sequence(start, start + width - 1),
-        lambda i: F.when((i + shift >= 0) & (F.get(doc, i + shift) == F.get(item, i)), 1).otherwise(0),
+def _agreement(doc: Column, item: Column, shift: Column) -> Column:
+    """The most words in any ``WINDOW`` words of the item that the document has ``shift`` words further on."""
+    same = F.transform(item, lambda word, i: F.when((i + shift >= 0) & (F.get(doc, i + shift) == word), 1).otherwise(0))
+    before = F.concat(F.array_repeat(F.lit(0), WINDOW), same)  # what leaves the window at each word
+    steps = F.zip_with(same, F.slice(before, F.lit(1), F.size(same)), lambda new, old: new - old)
+    start = F.struct(F.lit(0).alias("now"), F.lit(0).alias("most"))
+    last = F.aggregate(
+        steps, start,
+        lambda x, step: F.struct((x["now"] + step).alias("now"), F.greatest(x["most"], x["now"] + step).alias("most")),
     )
-    return F.aggregate(same, F.lit(0), lambda n, x: n + x) / width
+    return last["most"]
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
 
 
 def find_contamination(
@@ -49,44 +58,40 @@ def find_contamination(
 ) -> DataFrame:
     """``key`` (see :func:`row_key`) and ``item_ids`` of each document that holds benchmark text.
 
-    An item counts if 80% of the words agree in a window of 25 of its words, or in
-    the whole of a shorter item, that begins, ends or is centred at a shared seed.
-    Items and documents of fewer than eight words, empty and NULL texts never match.
+    An item counts if the two texts, laid over each other at a shared seed, agree in 80% of the words of
+    any window of 25 of its words, or of the whole of a shorter item. Items and
+    documents of fewer than eight words, empty and NULL texts never match. Repeated rows, in id and
+    text, count as one, and empty tables give no rows.
     """
+    folder = run_folder(docs.sparkSession, "decontamination")
     items = benchmark.select(
         "item_id", row_key("item_id", "text").alias("item"), words(F.col("text")).alias("tokens")
     ).distinct()
     seeds = _exploded(items, ["item"]).withColumnRenamed("pos", "item_pos")
-    if seeds.count() <= BROADCAST_SEEDS:
-        seeds = F.broadcast(seeds)
-    rows = docs.select(row_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
+    rows = docs.select(row_key(f"`{id_col}`", f"`{text_col}`").alias("key"), F.col(f"`{text_col}`").alias("text"))
     hits = (
         _exploded(rows.select("key", words(F.col("text")).alias("tokens")), ["key"])
         .join(seeds, "seed")
-        .groupBy("key", "item", (F.col("pos") - F.col("item_pos")).alias("shift"))
-        .agg(F.min("item_pos").alias("first"), F.max("item_pos").alias("last"))
+        .select("key", "item", (F.col("pos") - F.col("item_pos")).alias("shift"))
+        .distinct()
     )
-    length = F.size("item_tokens")
-    width = F.least(length, F.lit(WINDOW))
-    starts = [F.col("first"), F.col("last") + SPAN - width, F.col("first") + (SPAN - WINDOW) // 2]
-    inside = [F.greatest(F.lit(0), F.least(start, length - width)) for start in starts]
-    scores = [_agreement(F.col("tokens"), F.col("item_tokens"), F.col("shift"), start, width) for start in inside]
-    return (
-        hits.join(items.withColumnRenamed("tokens", "item_tokens"), "item")
-        .join(rows, "key")
-        .withColumn("tokens", words(F.col("text")))
-        .where(F.greatest(*scores) >= AGREEMENT)
+    width = F.least(F.size("item_tokens"), F.lit(WINDOW))
+    found = (
+        rows.join(_stored(hits, f"{folder}/hits"), "key")
+        .join(items.withColumnRenamed("tokens", "item_tokens"), "item")
+        .where(_agreement(words(F.col("text")), F.col("item_tokens"), F.col("shift")) >= AGREEMENT * width)
         .groupBy("key")
         .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )
+    return _stored(found, f"{folder}/found")
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """The documents without benchmark text, with all columns of the input."""
-    found = find_contamination(docs, benchmark, id_col, text_col)
-    return docs.join(found, row_key(id_col, text_col) == found["key"], "left_anti")
+    """The documents without benchmark text, with all columns of the input, whatever their names."""
+    found = find_contamination(docs, benchmark, id_col, text_col).select(F.col("key").alias("_found_key"))
+    return docs.join(found, row_key(f"`{id_col}`", f"`{text_col}`") == found["_found_key"], "left_anti")
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -249,9 +249,9 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     groups = group_near_duplicates(docs, id_col, text_col)
     rank = F.struct(F.col(id_col).isNull(), F.col(id_col), F.col("key"))
     first = groups.where("n_shingles > 0").groupBy("component").agg(F.min(rank)["key"].alias("key")).select("key")
-    first = first.unionByName(groups.where("n_shingles = 0").select("key").distinct()).toDF("kept_key")
+    first = first.unionByName(groups.where("n_shingles = 0").select("key").distinct()).toDF("_kept_key")
     key = row_key(id_col, text_col)
-    return docs.join(first, key == F.col("kept_key"), "left_semi")
+    return docs.join(first, key == first["_kept_key"], "left_semi")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

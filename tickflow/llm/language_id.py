@@ -175,11 +175,13 @@ def predict_language(docs: DataFrame, languages: LanguageFilter, text_col: str =
 def keep_known_languages(docs: DataFrame) -> DataFrame:
     """The rows whose text is in a language of the column ``lang``, which teaches the filter.
 
-    Texts without a letter go, and those with too few n-grams of any language.
+    Texts without a letter go, and those with too few n-grams of any language. All columns of the input stay
+    as they are. Repeated rows are judged alike, and an empty table gives no rows.
     """
     languages = fit_language_filter(docs.select("lang", "text", F.col("doc_id").alias("id")))
-    found = predict_language(docs, languages)
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= MIN_SCORE)).select(docs.columns)
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("whole"), "text")
+    found = predict_language(rows, languages)
+    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= MIN_SCORE)).select("whole.*")
 
 
 def _is_held_out(doc_id: Column) -> Column:
