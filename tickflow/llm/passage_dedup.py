@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from hashlib import blake2b
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,8 @@ UNIT_WORDS = 3
 #: Bits of the filter, which takes an eighth of that in bytes, and distinct words whose hashes a task remembers.
 FILTER_BITS = 1 << 27
 MAX_WORDS = 700_000
+#: Characters of text read at once.
+CHUNK_CHARS = 1_000_000
 
 SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 SPANS_TYPE = "array<struct<start: long, end: long>>"
@@ -53,15 +56,24 @@ class _Hashes(dict):
 _hashes = _Hashes()
 
 
-def read_units(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of the text's words, and the number of words in each sentence or line that has any."""
+def parts(texts: list[str]) -> Iterator[slice]:
+    """Runs of texts of about ``CHUNK_CHARS`` characters; a longer text is a run of its own."""
+    group = np.cumsum([0, *map(len, texts)])[:-1] // CHUNK_CHARS
+    bounds = np.flatnonzero(np.diff(group, prepend=-1, append=-1)) if len(texts) else []
+    return (slice(int(a), int(b)) for a, b in zip(bounds[:-1], bounds[1:], strict=True))
+
+
+def read_units(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all texts' words in a row, the number of words in each sentence or line that has any, and its text."""
     if len(_hashes) > MAX_WORDS:
         _hashes.clear()
-    tokens = TOKEN.findall(text or "")
-    hashes = np.fromiter(map(_hashes.__getitem__, tokens), np.uint64, len(tokens))
-    ends = np.append(np.flatnonzero(hashes == 0), len(hashes))
+    tokens = [[*TOKEN.findall(text or ""), "\n"] for text in texts]
+    lengths = np.fromiter(map(len, tokens), np.int64, len(tokens))
+    hashes = np.fromiter(map(_hashes.__getitem__, chain.from_iterable(tokens)), np.uint64, int(lengths.sum()))
+    ends = np.flatnonzero(hashes == 0)
     sizes = np.diff(ends, prepend=-1) - 1
-    return hashes[hashes != 0], sizes[sizes > 0]
+    owner = np.searchsorted(np.cumsum(lengths), ends, side="right")
+    return hashes[hashes != 0], sizes[sizes > 0], owner[sizes > 0]
 
 
 def unit_digests(words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -90,22 +102,25 @@ def window_hashes(words: np.ndarray) -> np.ndarray:
     return out
 
 
-def candidates(words: np.ndarray, sizes: np.ndarray, repeated: np.ndarray) -> np.ndarray:
-    """The first words of all windows that lie in repeated units and the units beside them."""
-    if len(words) < MIN_WORDS:
-        return np.empty(0, np.int64)
+def candidates(words: np.ndarray, sizes: np.ndarray, owner: np.ndarray, repeated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first words of all windows that lie in repeated units and the units beside them, and their texts."""
     long = np.flatnonzero(sizes >= UNIT_WORDS)
     hits = np.flatnonzero(_is_in(unit_digests(words, sizes)[long], repeated))
-    if not len(hits):
-        return np.empty(0, np.int64)
-    # From the long unit before each hit to the one after it, short ones between them included.
-    low = np.where(hits > 0, long[np.maximum(hits - 1, 0)], 0)
-    high = np.where(hits < len(long) - 1, long[np.minimum(hits + 1, len(long) - 1)], len(sizes) - 1)
+    if len(words) < MIN_WORDS or not len(hits):
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    # From the long unit before each hit to the one after it, or to the text's ends, short ones included.
+    text = owner[long[hits]]
+    before, after = long[np.maximum(hits - 1, 0)], long[np.minimum(hits + 1, len(long) - 1)]
+    low = np.where((hits > 0) & (owner[before] == text), before, np.searchsorted(owner, text))
+    high = np.where((hits < len(long) - 1) & (owner[after] == text), after, np.searchsorted(owner, text, side="right") - 1)
     open_ = np.zeros(len(sizes) + 1, np.int64)
     np.add.at(open_, low, 1)
     np.add.at(open_, high + 1, -1)
     active = np.append(0, np.cumsum(np.repeat(np.cumsum(open_[:-1]) > 0, sizes)))
-    return np.flatnonzero(active[MIN_WORDS:] - active[:-MIN_WORDS] == MIN_WORDS)
+    text_of = np.repeat(owner, sizes)
+    inside = text_of[MIN_WORDS - 1 :] == text_of[: len(words) - MIN_WORDS + 1]
+    at = np.flatnonzero((active[MIN_WORDS:] - active[:-MIN_WORDS] == MIN_WORDS) & inside)
+    return at, text_of[at]
 
 
 def _is_in(digests: np.ndarray, bits: np.ndarray) -> np.ndarray:
@@ -118,9 +133,9 @@ def repeated_units(texts: DataFrame) -> np.ndarray:
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
-            found = [np.empty(0, np.uint64)]
-            for text in batch.column(0).to_pylist():
-                words, sizes = read_units(text)
+            found, texts = [np.empty(0, np.uint64)], [t or "" for t in batch.column(0).to_pylist()]
+            for part in parts(texts):
+                words, sizes, _ = read_units(texts[part])
                 found.append(unit_digests(words, sizes)[sizes >= UNIT_WORDS])
             digests, n = np.unique(np.concatenate(found), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(digests.view(np.int64)), pa.array(n)], names=["digest", "n"])
@@ -135,18 +150,29 @@ def repeated_units(texts: DataFrame) -> np.ndarray:
 
 
 def _first_windows(texts: DataFrame, sent) -> DataFrame:
-    """Per row key: ``first``, the words at which windows begin that have no earlier place."""
+    """Per row key with windows: ``first``, the words at which those begin that have no earlier place.
+
+    One more entry, below zero, is -1 less the number of the text's windows.
+    """
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
-            for i, text in enumerate(batch.column(2).to_pylist()):
-                words, sizes = read_units(text)
-                at = candidates(words, sizes, sent.value)
-                if len(at):
-                    hashes, first = np.unique(window_hashes(words)[at], return_index=True)
-                    owner = pa.array(np.full(len(first), i))
-                    columns = [pa.array(hashes.view(np.int64)), *(c.take(owner) for c in batch.columns[:2]), pa.array(at[first], pa.int32())]
-                    yield pa.RecordBatch.from_arrays(columns, names=["hash", "id", "key", "word"])
+            found = [t or "" for t in batch.column(2).to_pylist()]
+            for part in parts(found):
+                words, sizes, owner = read_units(found[part])
+                at, text = candidates(words, sizes, owner, sent.value)
+                if not len(at):
+                    continue
+                ids, keys = (c[part] for c in batch.columns[:2])
+                counts = np.bincount(text, minlength=len(ids))
+                some = np.flatnonzero(counts)
+                n_words = np.bincount(owner, weights=sizes, minlength=len(ids)).astype(np.int64)
+                place = np.append(at - (np.cumsum(n_words) - n_words)[text], -1 - counts[some])
+                names = scramble(scramble(keys.to_numpy()[some].view(np.uint64)))  # no other text has this entry
+                hashes = np.append(window_hashes(words)[at], names).view(np.int64)
+                of = pa.array(np.append(text, some))
+                columns = [pa.array(hashes), ids.take(of), keys.take(of), pa.array(place, pa.int32())]
+                yield pa.RecordBatch.from_arrays(columns, names=["hash", "id", "key", "word"])
 
     kind = texts.schema["id"].dataType.simpleString()
     windows = texts.mapInArrow(batches, f"hash long, id {kind}, key long, word int")
@@ -168,10 +194,9 @@ def word_offsets(text: str) -> tuple[np.ndarray, np.ndarray]:
 
 def repeated_spans(text: str, first: list[int] | None, repeated: np.ndarray) -> list[tuple[int, int]]:
     """Start and end of the passages to cut, in order."""
-    words, sizes = read_units(text)
-    cut = np.setdiff1d(candidates(words, sizes, repeated), np.array(first or [], np.int64))
-    if not len(cut):
+    if first is None or len(first) - 1 == -1 - min(first):  # no windows, or all have their first place here
         return []
+    cut = np.setdiff1d(candidates(*read_units([text]), repeated)[0], np.array(first, np.int64))
     starts, ends = word_offsets(text)
     fresh = np.append(True, np.diff(cut) > MIN_WORDS)
     last = np.append(fresh[1:], True)
