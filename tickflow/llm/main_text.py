@@ -9,6 +9,7 @@ below, tells the article's blocks from the rest.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from html import unescape
@@ -33,7 +34,8 @@ SKIPPED = set(
 )
 #: Elements without content.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements that hold no part of an article, and words in class, id and role that say so.
+#: Elements that hold no part of an article, and words that say so if a class, id or role has no others
+#: than these, ``ARTICLE_NAMES`` and ``PART_NAMES``: "page-footer" is a footer, "has-sidebar" is no sidebar.
 ASIDE = set("aside button dialog fieldset footer form header menu nav search select".split())
 ARTICLE_NAMES = set("article entry post story".split())
 ASIDE_NAMES = set(
@@ -42,12 +44,19 @@ ASIDE_NAMES = set(
     " navbar navigation newsletter notice outbrain pager pagination popup promo promotion recommended related replies"
     " respond search share sharing sidebar signup social sponsor sponsored subscribe taboola toolbar topbar widget".split()
 )
+PART_NAMES = set(
+    "area bar block body bottom box btn button buttons column container desktop form global group holder icons id inner item"
+    " items left links list main media mobile page panel posts primary reader readers right secondary section site slot"
+    " thread title top unit user wrapper zone".split()
+)
 
 TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"'<]|\"[^\"<]*\"|'[^'<]*')*+|[^>]*)>", re.DOTALL
 )
 NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
-HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none", re.IGNORECASE)
+QUOTED = re.compile(r""""[^"]*"|'[^']*'""")
+HIDDEN = re.compile(r"(?:^|\s)hidden(?:[\s=/]|$)", re.IGNORECASE)
+HIDDEN_STYLE = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 WORD_IN_NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 #: Blocks labelled by hand. aside, article, heading: 1 if the block stands in an element for something
@@ -166,22 +175,38 @@ def block_classifier() -> Tree:
 
 def _role(tag: str, attributes: str) -> tuple[bool, bool]:
     """Whether an element's markup says that it holds an article, and that it holds something else."""
-    names = " ".join(NAMES.findall(attributes)) if attributes else ""
-    names = {w.lower() for w in WORD_IN_NAME.findall(names)}
-    aside = tag in ASIDE or bool(names & ASIDE_NAMES) or bool(attributes and HIDDEN.search(attributes))
-    return not aside and (tag in ("article", "main") or bool(names & ARTICLE_NAMES)), aside
+    names = " ".join(x.strip("\"'") for x in NAMES.findall(attributes)).split() if attributes else []
+    names = [{w.lower() for w in WORD_IN_NAME.findall(name)} for name in names]
+    aside = tag in ASIDE or any(map(_names_aside, names)) or bool(attributes) and _is_hidden(attributes)
+    return not aside and (tag in ("article", "main") or any(name & ARTICLE_NAMES for name in names)), aside
+
+
+def _names_aside(words: set[str]) -> bool:
+    found = words & ASIDE_NAMES
+    if found == {"header"} and words & ARTICLE_NAMES:  # holds the article's title
+        return False
+    return bool(found) and words <= ASIDE_NAMES | ARTICLE_NAMES | PART_NAMES
+
+
+def _is_hidden(attributes: str) -> bool:
+    """Whether there is an attribute ``hidden``, or a style that hides the element."""
+    return bool(HIDDEN_STYLE.search(attributes) or HIDDEN.search(QUOTED.sub("''", attributes)))
 
 
 def text_blocks(html: str) -> list[tuple[str, int, int, int, int, int]]:
     """(text, words, linked words, in something else, in an article, heading) of each block of the page."""
     blocks, runs, linked, in_link, heading = [], [], [], False, 0
-    stack = [("", False, False)]  # open block elements: tag, in an article, in something else
+    #: Open block elements: tag, whether in an article, and whether in something else (1: in a form alone).
+    stack, n_open = [("", False, 0)], Counter()
+    unclosed = set()  # skipped elements without an end tag further on
+    last = html.rfind(">") + 1  # no tag ends after this, so no search needs to go beyond
 
     def close_block() -> None:
         words = "".join(runs).split()
         if words:
             links = sum(len(x.split()) for x in linked)
-            blocks.append((" ".join(words), len(words), min(links, len(words)), *map(int, stack[-1][:0:-1]), heading))
+            _, article, aside = stack[-1]
+            blocks.append((" ".join(words), len(words), min(links, len(words)), int(aside > 0), int(article), heading))
         runs.clear()
         linked.clear()
 
@@ -192,12 +217,17 @@ def text_blocks(html: str) -> list[tuple[str, int, int, int, int, int]]:
                 linked.append(runs[-1])
 
     at = 0
-    while found := TAG.search(html, at):
+    while found := TAG.search(html, at, last):
         add(html[at : found.start()])
         at = found.end()
         closing, tag, attributes = found[1], (found[2] or "").lower(), found[3]
-        if tag in SKIPPED and not closing:
-            end = re.compile(f"</{tag}\\b[^>]*>", re.IGNORECASE).search(html, at)
+        if not tag:
+            if at == last and found[0].startswith("<!--") and not found[0].endswith("-->"):
+                at = len(html)  # a comment without an end
+        elif tag in SKIPPED and not closing:
+            end = None if tag in unclosed else re.compile(f"</{tag}\\b[^>]*>", re.IGNORECASE).search(html, at, last)
+            if not end:
+                unclosed.add(tag)
             at = end.end() if end else len(html) if tag in ("script", "style") else at
         elif tag == "a":
             in_link = not closing
@@ -209,18 +239,21 @@ def text_blocks(html: str) -> list[tuple[str, int, int, int, int, int]]:
             if tag in VOID or tag == "p":
                 continue
             if closing:
-                if any(x[0] == tag for x in stack):
-                    while stack.pop()[0] != tag:
-                        pass
+                while n_open[tag]:
+                    ended = stack.pop()[0]
+                    n_open[ended] -= 1
+                    if ended == tag:
+                        break
             else:
                 _, article, aside = stack[-1]
                 holds, own = _role(tag, attributes) if tag not in ("html", "body") else (False, False)
-                if tag in ("article", "main") and holds:  # a form may enclose the whole page
-                    aside = aside and any(x[2] and x[0] != "form" for x in stack)
+                if holds and (tag == "main" or tag == "article" and aside == 1):  # a form may enclose the whole page
+                    aside = 0
                 if tag == "header" and article:
                     own = False
-                stack.append((tag, article or holds, aside or own))
-    add(html[at:])
+                stack.append((tag, article or holds, max(aside, (1 if tag == "form" else 2) if own else 0)))
+                n_open[tag] += 1
+    add(html[at:].partition("<!--")[0])
     close_block()
     return blocks
 
