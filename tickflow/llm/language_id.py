@@ -1,6 +1,6 @@
 """Language identification with n-gram filters that hold all languages at once.
 
-The filter is a table of bit masks with one bit per language: a Bloom filter for each
+The filter has tables of bit masks with one bit per language: a Bloom filter for each
 language, sliced so that one look at an n-gram's places tells every language that
 knows it. A text's n-grams are counted per language, the counts are corrected for the
 filter's false positives, and the language with the greatest count is the answer.
@@ -26,7 +26,7 @@ LENGTHS = (2, 3, 4)
 #: at most 1 / MIN_RATE of them, and at least MIN_PART of its greatest share in any language.
 MIN_RATE = 2e-5
 MIN_PART = 0.2
-#: Filter places, and places per n-gram. The table takes 8 bytes a place and is sent to all tasks.
+#: Filter places, and places per n-gram. Every 64 languages take a table of 8 bytes a place, sent to all tasks.
 PLACES = 1 << 20
 PROBES = 2
 #: Labelled rows to learn from for each language; more are thinned out evenly by a hash.
@@ -91,15 +91,13 @@ def ngram_counts(labelled: DataFrame) -> DataFrame:
 
 
 class LanguageFilter:
-    """The bit-sliced filter: ``masks[place]`` has bit k set if language k uses the place."""
+    """The bit-sliced filter: bit k of ``masks[table][place]`` is set if language ``64 * table + k`` uses the place."""
 
     def __init__(self, langs: list[str], ngrams: np.ndarray, lang_of: np.ndarray):
-        if len(langs) > 64:
-            raise ValueError("the filter holds at most 64 languages")
-        self.langs, self.masks = langs, np.zeros(PLACES, np.uint64)
+        self.langs, self.masks = langs, np.zeros((-(-len(langs) // 64), PLACES), np.uint64)
         for places in _places(ngrams.view(np.uint64)):
-            np.bitwise_or.at(self.masks, places, np.uint64(1) << lang_of.astype(np.uint64))
-        used = [np.mean(self.masks >> np.uint64(k) & np.uint64(1)) for k in range(len(langs))]
+            np.bitwise_or.at(self.masks, (lang_of // 64, places), np.uint64(1) << (lang_of % 64).astype(np.uint64))
+        used = [np.mean(self.masks[k // 64] >> np.uint64(k % 64) & np.uint64(1)) for k in range(len(langs))]
         self.false_positives = np.array(used) ** PROBES
 
     def scores(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -108,13 +106,14 @@ class LanguageFilter:
         known, total = np.zeros((len(self.langs), len(texts))), np.zeros(len(texts))
         for h, owner in zip(hashes, owners, strict=True):
             first, *others = _places(h)
-            found = self.masks[first]
-            for places in others:
-                found = found & self.masks[places]
             total += np.bincount(owner, minlength=len(texts))
-            for k in range(len(self.langs)):
-                hit = (found >> np.uint64(k) & np.uint64(1)).astype(bool)
-                known[k] += np.bincount(owner[hit], minlength=len(texts))
+            for table, masks in enumerate(self.masks):
+                found = masks[first]
+                for places in others:
+                    found = found & masks[places]
+                for k in range(64 * table, min(64 * table + 64, len(self.langs))):
+                    hit = (found >> np.uint64(k % 64) & np.uint64(1)).astype(bool)
+                    known[k] += np.bincount(owner[hit], minlength=len(texts))
         wrong = self.false_positives[:, None]
         return n_letters, np.clip((known - total * wrong) / (np.maximum(total, 1) * (1 - wrong)), 0, 1)
 
@@ -137,9 +136,8 @@ def fit_language_filter(labelled: DataFrame) -> LanguageFilter:
     labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     langs = sorted(sizes)
-    part = F.lit(0.0)
-    for lang, size in sizes.items():
-        part = F.when(F.col("lang") == lang, min(1.0, MAX_LABELLED / size)).otherwise(part)
+    parts = F.create_map(*[F.lit(x) for lang, size in sizes.items() for x in (lang, min(1.0, MAX_LABELLED / size))])
+    part = parts[F.col("lang")] if sizes else F.lit(0.0)
     chosen = labelled.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < part * 1_000_000)
     counts = ngram_counts(chosen)
     totals = counts.groupBy("lang", "length").agg(F.sum("n").alias("total"))
@@ -152,7 +150,11 @@ def fit_language_filter(labelled: DataFrame) -> LanguageFilter:
 
 
 def predict_language(docs: DataFrame, languages: LanguageFilter, text_col: str = "text") -> DataFrame:
-    """The rows with ``lang_pred`` and ``score``, the share of the text's n-grams that the language knows."""
+    """The rows with ``lang_pred`` and ``score``, the share of the text's n-grams that the language knows.
+
+    Of languages with equal shares, the first in order of their names is taken. Rows with equal texts get
+    equal results. Columns of the input named lang_pred or score give way to the new ones.
+    """
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = sent.value
