@@ -54,7 +54,6 @@ def _open_folder(uri: str) -> tuple[pa.fs.FileSystem, str]:
 def _cache(tokenizer: str) -> WordCache:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the cores belong to Spark's tasks
     model = Tokenizer.from_str(tokenizer)
-    model.encode_special_tokens = True
 
     def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = []
@@ -109,7 +108,8 @@ def write_token_files(
     ``folder`` is a URI that the driver and all executors can write. The index has one
     row per document: ``id``, ``part`` (the file's place in the order), ``path``,
     ``offset`` (ids before the document in its file) and ``n_tokens``. NULL texts count
-    as empty. Rows without an id come first; rows that share one lie together.
+    as empty. A special token's string in a text gives that token. Rows without an id come first; rows that
+    share one lie together.
     """
     tokenizer = Path(tokenizer_path).read_text()
     kind = pa.uint16() if Tokenizer.from_str(tokenizer).get_vocab_size() <= 1 << 16 else pa.uint32()
