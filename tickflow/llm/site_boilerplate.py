@@ -62,7 +62,8 @@ def remove_boilerplate(
     """The rows with boilerplate lines cut from the text, and ``removed_lines``, their number.
 
     The other lines keep their spelling and order. Blank lines stay. A NULL text
-    stays NULL with no line removed.
+    stays NULL with no line removed. Repeated rows all stay and are cut alike; an empty table gives no rows.
+    A column of the input named removed_lines gives way to the new one.
     """
     key = row_key(id_col, text_col)
     hashes = F.array_distinct(F.transform(F.split(F.col(text_col), "\n"), line_hash))
@@ -73,17 +74,16 @@ def remove_boilerplate(
         .join(widespread_lines(lines.select("line", "site"), min_sites), "line")
         .groupBy("key")
         .agg(F.collect_set("line").alias("shared"))
-        .select(F.struct("key", "shared").alias("found"))
     )
-    shared = F.coalesce(F.col("found.shared"), F.array().cast("array<bigint>"))
-    all_lines = F.split(F.col(text_col), "\n")
-    kept = F.filter(all_lines, lambda x: ~F.coalesce(F.array_contains(shared, line_hash(x)), F.lit(False)))
-    cut = F.when(F.col("found").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))
-    count = F.when(F.col("found").isNull(), 0).otherwise(F.size(all_lines) - F.size(kept))
     names = [c for c in docs.columns if c != "removed_lines"]
-    return docs.join(found, key == F.col("found.key"), "left").select(
-        *[cut.alias(c) if c == text_col else docs[f"`{c}`"] for c in names], count.alias("removed_lines")
-    )
+    rows = docs.select(key.alias("key"), F.struct(*[F.col(f"`{c}`") for c in names]).alias("row")).join(found, "key", "left")
+    text = F.col("row")[text_col]
+    shared = F.coalesce("shared", F.array().cast("array<bigint>"))
+    all_lines = F.split(text, "\n")
+    kept = F.filter(all_lines, lambda x: ~F.coalesce(F.array_contains(shared, line_hash(x)), F.lit(False)))
+    cut = F.when(F.col("shared").isNull(), text).otherwise(F.array_join(kept, "\n"))
+    count = F.when(F.col("shared").isNull(), 0).otherwise(F.size(all_lines) - F.size(kept))
+    return rows.select(*[(cut if c == text_col else F.col("row")[c]).alias(c) for c in names], count.alias("removed_lines"))
 
 
 def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
