@@ -216,3 +216,24 @@ def test_lines_on_many_sites_go(spark, odd_docs, no_docs):
     same = remove_boilerplate(odd_docs)
     assert sorted(map(str, same.select("text").collect())) == sorted(map(str, odd_docs.select("text").collect()))
     assert remove_boilerplate(no_docs).count() == 0
+
+
+def test_boilerplate_equals_counting_sites_of_every_line(spark):
+    rng = random.Random(17)
+    pool = [sentence(rng, 4) for _ in range(40)]
+    rows = []
+    for i in range(300):  # line k of the pool stands on about k sites
+        lines = [x for k, x in enumerate(pool) if rng.random() < 0.1 and i % 40 <= k]
+        rows.append((i, "\n".join([f"own {i}", *lines, ""]), f"found{i}", rng.choice([None, f"s{i % 40}"]), i))
+    sites = defaultdict(set)
+    for _, text, _, site, _ in rows:
+        for line in text.split("\n"):
+            sites[line].update({site} - {None})
+    want = {}
+    for i, text, *_ in rows:
+        want[i] = "\n".join(x for x in text.split("\n") if not x or len(sites[x]) < 10)
+    assert {len(sites[x]) >= 10 for x in pool} == {True, False}
+    clashing = {"lang": "found", "n_chars": "key"}
+    got = remove_boilerplate(spark.createDataFrame(rows, SCHEMA).withColumnsRenamed(clashing)).collect()
+    assert {r.doc_id: r.text for r in got} == want
+    assert all(r.found == f"found{r.doc_id}" and r.key == r.doc_id for r in got)

@@ -6,6 +6,7 @@ import math
 import os
 import random
 import tempfile
+import time
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 from tickflow.llm.language_id import fit_language_filter, predict_language
-from tickflow.llm.main_text import extract_main_text
+from tickflow.llm.main_text import extract_main_text, main_text
 from tickflow.llm.sentencepiece_codec import encode_and_decode, encode_texts
 from tickflow.llm.suffix_tree_lm import count_words, fit_suffix_tree, score_texts
 from tickflow.llm.token_files import read_token_files, write_token_files
@@ -50,6 +51,27 @@ def test_token_files_round_trip(odd_docs, odd_rows, no_docs):
     assert read_token_files(write_token_files(no_docs, BYTES, f"{folder}/none"), f"{folder}/none").count() == 0
 
 
+def test_special_tokens_in_texts_give_their_ids(spark):
+    texts = ["<|endoftext|>", "a  <|endoftext|>b", "x.<|endoftext|> \n y<|endoftext|><|endoftext|>,", "<|endoftext|"]
+    docs = spark.createDataFrame([(i, t, "en", "s", 1) for i, t in enumerate(texts)], SCHEMA)
+    folder = tempfile.mkdtemp(prefix="token-files-")
+    got = {r.id: np.frombuffer(r.ids, "<u4").tolist() for r in read_token_files(write_token_files(docs, BYTES, folder), folder).collect()}
+    model = Tokenizer.from_file(BYTES)
+    assert got == {i: [*model.encode(t, add_special_tokens=False).ids, 0] for i, t in enumerate(texts)}
+
+
+def test_any_number_of_languages(spark):
+    rng = random.Random(16)
+    letters = {f"l{k:02d}": [chr(0x4E00 + 20 * k + i) for i in range(20)] for k in range(130)}  # made-up languages
+
+    def rows(count, first):
+        return [(first + i, "".join(rng.choices(x, k=80)), lang, "s", 1) for lang, x in letters.items() for i in range(count)]
+
+    labelled = spark.createDataFrame(rows(6, 0), SCHEMA).selectExpr("lang", "text", "doc_id AS id")
+    got = predict_language(spark.createDataFrame(rows(1, 100), SCHEMA), fit_language_filter(labelled)).collect()
+    assert len(got) == 130 and all(r.lang == r.lang_pred for r in got)
+
+
 def test_languages_of_unseen_texts(spark, odd_docs, no_docs):
     rng = random.Random(6)
     letters = {"aa": "abcde", "bb": "cdefg", "cc": "vwxyz"}  # made-up languages
@@ -110,3 +132,40 @@ def test_main_text_of_made_up_pages(spark, html, text):
     pages = spark.createDataFrame([(1, "u", html, "x")], "page_id long, url string, html string, text string")
     (row,) = extract_main_text(pages).collect()
     assert (row.text, row.n_chars) == (text, len(text))
+
+
+ARTICLE = f"<h1>A title</h1><p>{'some plain words of an article ' * 8}</p><p>{'and other words ' * 9}</p>"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        *(
+            f"<div class='{names}'><div class=inner>{ARTICLE}</div></div>"
+            for names in (
+                "site has-sidebar", "layout no-sidebar", "with-header", "modal-open", "entry-content share-enabled",
+                "elementor-widget", "content-sidebar-wrap", "overflow not-hidden",
+            )
+        ),
+        f"<form><div><article>{ARTICLE}</article></div></form>",
+        f"<div class='sidebar-right'><main>{ARTICLE}</main></div>",
+        f"<article><div class='entry-header'>{ARTICLE}</div></article>",
+    ],
+)
+def test_articles_stay_in_any_layout(page):
+    text = main_text(f"<body><div class=main-nav><a>Home</a></div>{page}<div class='page-footer'>About this site</div></body>")
+    assert text.split("\n") == ["A title", ("some plain words of an article " * 8).strip(), ("and other words " * 9).strip()]
+
+
+@pytest.mark.parametrize("name", ["sidebar", "sidebar-left", "commentList", "ad-slot-3", "cookie-banner", "related-posts", "post-comments"])
+def test_named_parts_beside_the_article_go(name):
+    beside = "<p>" + "many words that are not of the article " * 5 + "</p>"
+    assert main_text(f"<article>{ARTICLE}</article><div class='x' id='{name}'>{beside}</div>").count("\n") == 2
+
+
+def test_broken_markup_takes_linear_time():
+    start = time.monotonic()
+    for part in ("<a ", "<!", "<!--", "<textarea>", "</script ", "<p class='"):
+        main_text(part * (1_000_000 // len(part)))
+    assert time.monotonic() - start < 10
+    assert main_text("<article>Words of the page<!-- no end > <p>more") == "Words of the page"
