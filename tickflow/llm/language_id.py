@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.llm.batches import use_small_batches
+from tickflow.llm.word_cache import chunks
 from tickflow.sources.tables import read_table
 
 UNKNOWN = "und"
@@ -31,6 +32,8 @@ PLACES = 1 << 20
 PROBES = 2
 #: Labelled rows to learn from for each language; more are thinned out evenly by a hash.
 MAX_LABELLED = 4000
+#: Characters whose n-grams a task holds at once, at about 100 bytes each; a longer text is taken alone.
+CHARS_AT_ONCE = 500_000
 #: Texts with a smaller share of known n-grams are in no language that the filter holds.
 MIN_SCORE = 0.2
 
@@ -80,11 +83,13 @@ def ngram_counts(labelled: DataFrame) -> DataFrame:
             langs = np.array(batch.column(0).to_pylist(), object)
             texts = np.array(batch.column(1).to_pylist(), object)
             for lang in sorted(set(langs)):
-                _, hashes, _ = _ngrams(texts[langs == lang].tolist())
-                for length, h in zip(LENGTHS, hashes, strict=True):
-                    ngrams, n = np.unique(h.view(np.int64), return_counts=True)
-                    columns = [pa.array([x] * len(n)) for x in (lang, length)] + [pa.array(ngrams), pa.array(n)]
-                    yield pa.RecordBatch.from_arrays(columns, names=["lang", "length", "ngram", "n"])
+                own = texts[langs == lang].tolist()
+                for run in chunks(own, CHARS_AT_ONCE):
+                    _, hashes, _ = _ngrams(own[run])
+                    for length, h in zip(LENGTHS, hashes, strict=True):
+                        ngrams, n = np.unique(h.view(np.int64), return_counts=True)
+                        columns = [pa.array([x] * len(n)) for x in (lang, length)] + [pa.array(ngrams), pa.array(n)]
+                        yield pa.RecordBatch.from_arrays(columns, names=["lang", "length", "ngram", "n"])
 
     counts = labelled.select("lang", "text").mapInArrow(batches, "lang string, length long, ngram long, n long")
     return counts.groupBy("lang", "length", "ngram").agg(F.sum("n").alias("n"))
@@ -159,9 +164,10 @@ def predict_language(docs: DataFrame, languages: LanguageFilter, text_col: str =
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = sent.value
         for batch in rows:
-            for first in range(0, batch.num_rows, 500):
-                part = batch.slice(first, 500)
-                langs, scores = model.predict(part.column(1).to_pylist())
+            texts = [t or "" for t in batch.column(1).to_pylist()]
+            for run in chunks(texts, CHARS_AT_ONCE):
+                part = batch[run]
+                langs, scores = model.predict(texts[run])
                 columns = [part.column(0), pa.array(langs, pa.string()), pa.array(scores, pa.float64())]
                 yield pa.RecordBatch.from_arrays(columns, names=["row", "lang_pred", "score"])
 

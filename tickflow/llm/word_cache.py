@@ -67,11 +67,11 @@ class WordCache:
         return np.split(flat, word_ends[np.cumsum(n_words)[:-1]]) if texts else []
 
 
-def chunks(texts: list[str]) -> Iterator[slice]:
-    """Runs of texts of bounded total length; a longer text is a run of its own."""
+def chunks(texts: list[str], most: int = CHUNK_CHARS) -> Iterator[slice]:
+    """Runs of texts with at most so many characters together; a longer text is a run of its own."""
     start = size = 0
     for i, text in enumerate(texts):
-        if i > start and size + len(text) > CHUNK_CHARS:
+        if i > start and size + len(text) > most:
             yield slice(start, i)
             start, size = i, 0
         size += len(text)
