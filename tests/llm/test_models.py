@@ -7,16 +7,20 @@ import os
 import random
 import tempfile
 import time
+from collections import Counter
 
 import numpy as np
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tickflow.llm import suffix_tree_lm
 from tickflow.llm.language_id import fit_language_filter, predict_language
 from tickflow.llm.main_text import extract_main_text, main_text
 from tickflow.llm.sentencepiece_codec import encode_and_decode, encode_texts
-from tickflow.llm.suffix_tree_lm import count_words, fit_suffix_tree, score_texts
+from tickflow.llm.shingles import word_hashes
+from tickflow.llm.suffix_tree_lm import fit_language_model, read_words, score_texts
 from tickflow.llm.token_files import read_token_files, write_token_files
 from tickflow.sources.tables import checkpoint_dir
 
@@ -91,7 +95,6 @@ def test_languages_of_unseen_texts(spark, odd_docs, no_docs):
 
 
 def test_scores_are_probabilities_and_beat_word_counts(spark, odd_docs, no_docs):
-    checkpoint_dir(spark)
     rng = random.Random(7)
     follow = {w: [sentence(rng, 1) for _ in range(2)] for w in "abcd"}
 
@@ -99,10 +102,10 @@ def test_scores_are_probabilities_and_beat_word_counts(spark, odd_docs, no_docs)
         return " ".join(f"{w} {rng.choice(follow[w])}" for w in rng.choices("abcd", k=30))
 
     training = spark.createDataFrame([(i, text(), "en", "s", 1) for i in range(200)], SCHEMA)
-    counts = count_words(training).checkpoint()
-    tree = fit_suffix_tree(training, counts)
+    model = fit_language_model(read_words(training))
+    tree = model.tree
     unseen = spark.createDataFrame([(i, text() + " unknown", "en", "s", 1) for i in range(20)], SCHEMA)
-    for row in score_texts(unseen, tree, counts).collect():
+    for row in score_texts(read_words(unseen), model).collect():
         assert row.base_score + 5 < row.score < 0 and row.n_known == row.n_tokens - 1
     history = np.array([[tree.begin] * 3, [0, 1, 2], [3, 3, 3]])
     for row in history:  # all next words together, and any number of unknown ones, sum to one at most
@@ -110,9 +113,46 @@ def test_scores_are_probabilities_and_beat_word_counts(spark, odd_docs, no_docs)
         total = tree.probability(np.repeat(row[None], len(numbers), axis=0), numbers).sum()
         unknown = tree.probability(row[None], np.array([tree.rare]))[0] * tree.base(np.zeros(1))[0]
         assert math.isclose(total + unknown, 1, rel_tol=1e-6)
-    assert score_texts(odd_docs, tree, counts).count() == odd_docs.count()
-    empty = count_words(no_docs).checkpoint()
-    assert score_texts(odd_docs, fit_suffix_tree(no_docs, empty), empty).count() == odd_docs.count()
+    assert score_texts(read_words(odd_docs), model).count() == odd_docs.count()
+    assert score_texts(read_words(no_docs), model).count() == 0
+    assert score_texts(read_words(odd_docs), fit_language_model(read_words(no_docs))).count() == odd_docs.count()
+
+
+def test_base_scores_equal_a_plain_count(odd_docs, odd_rows):
+    tokens = [[*(t or "").encode().lower().split(), None] for _, t, *_ in odd_rows]
+    counts = Counter(w for words in tokens for w in words)
+    size = sum(counts.values()) + len(counts) + 1
+    want = sorted((len(words), sum(math.log10((counts[w] + 1) / size) for w in words)) for words in tokens)
+    words = read_words(odd_docs)
+    got = sorted((r.n_tokens, r.base_score) for r in score_texts(words, fit_language_model(words)).collect())
+    assert [n for n, _ in got] == [n for n, _ in want]
+    assert np.allclose([b for _, b in got], [b for _, b in want])
+
+
+def test_contexts_of_rarer_words_grow_with_the_corpus(spark, monkeypatch):
+    """With no word but the usual ones frequent, each rarer word that stands often enough tells its next word."""
+    monkeypatch.setattr(suffix_tree_lm, "FREQUENT_WORD", 0.01)
+    usual = ["the", "of", "and", "to", "in", "is", "it", "on"]
+
+    def texts(rarer):
+        rng = random.Random(8)
+        return [f"{' '.join(rng.choices(usual, k=20))} w{i % rarer} {usual[i % rarer % 8]}" for i in range(12 * rarer)]
+
+    def fit(rarer):
+        return fit_language_model(read_words(spark.createDataFrame(list(enumerate(texts(rarer))), "doc_id long, text string")))
+
+    small, large = fit(100), fit(300)
+    assert [m.rarer.where("known = 0").count() for m in (small, large)] == [100, 300]
+    told = spark.createDataFrame([(0, "w1 of"), (1, "w1 in")], "doc_id long, text string")
+    right, wrong = score_texts(read_words(told), large).orderBy("doc_id").collect()
+    assert right.score > wrong.score + 1
+    # "w1" stands 12 times, always before "of": (12 + 5 p) / 17 with it, for its base probability p, and 5 / 17 of p for others.
+    tree = large.tree
+    of = tree.words.get_indexer(word_hashes("of"))
+    p = tree.base(tree.counts[of])[0]
+    names = np.append(word_hashes("w1"), suffix_tree_lm._pair(word_hashes("w1"), of)).view(np.int64).tolist()
+    more = {r.known: r.more for r in large.rarer.where(F.col("name").isin(names)).collect()}
+    assert math.isclose(10 ** more[1], 5 / 17) and math.isclose(10 ** (more[0] + more[1]), (12 + 5 * p) / 17 / p)
 
 
 @pytest.mark.parametrize(
