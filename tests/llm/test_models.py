@@ -142,7 +142,8 @@ def test_contexts_of_rarer_words_grow_with_the_corpus(spark, monkeypatch):
         return fit_language_model(read_words(spark.createDataFrame(list(enumerate(texts(rarer))), "doc_id long, text string")))
 
     small, large = fit(100), fit(300)
-    assert [m.rarer.where("known = 0").count() for m in (small, large)] == [100, 300]
+    # One row for each context, and one for its next word.
+    assert [m.rarer.where("known = 0").count() for m in (small, large)] == [200, 600]
     told = spark.createDataFrame([(0, "w1 of"), (1, "w1 in")], "doc_id long, text string")
     right, wrong = score_texts(read_words(told), large).orderBy("doc_id").collect()
     assert right.score > wrong.score + 1
@@ -150,9 +151,9 @@ def test_contexts_of_rarer_words_grow_with_the_corpus(spark, monkeypatch):
     tree = large.tree
     of = tree.words.get_indexer(word_hashes("of"))
     p = tree.base(tree.counts[of])[0]
-    names = np.append(word_hashes("w1"), suffix_tree_lm._pair(word_hashes("w1"), of)).view(np.int64).tolist()
-    more = {r.known: r.more for r in large.rarer.where(F.col("name").isin(names)).collect()}
-    assert math.isclose(10 ** more[1], 5 / 17) and math.isclose(10 ** (more[0] + more[1]), (12 + 5 * p) / 17 / p)
+    names = [word_hashes("w1"), suffix_tree_lm._pair(word_hashes("w1"), of)]
+    other, listed = (large.rarer.where(F.col("name") == int(n.view(np.int64)[0])).agg(F.sum("more")).first()[0] for n in names)
+    assert math.isclose(10**other, 5 / 17) and math.isclose(10 ** (other + listed), (12 + 5 * p) / 17 / p)
 
 
 @pytest.mark.parametrize(
