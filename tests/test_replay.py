@@ -14,6 +14,8 @@ import pytest
 
 from tickflow.operators.replay import replay_trends
 
+from test_plans import plan
+
 ORIGIN = dt.datetime(2026, 1, 5)
 LOOKBACK = 1800
 
@@ -68,13 +70,13 @@ def cycle_loop(ticks):
     return gold
 
 
-def make_ticks(seed: int, null_first: bool):
+def make_ticks(seed: int, null_first: bool, span_seconds: int = 3 * 3600):
     rnd = random.Random(seed)
     ticks = []
     t0 = ORIGIN + dt.timedelta(minutes=3)
     for i in range(240):
         sym = rnd.choice(["BTC", "BTC", "BTC", "ETH", "SOL"])
-        event = t0 + dt.timedelta(seconds=rnd.randint(0, 3 * 3600))
+        event = t0 + dt.timedelta(seconds=rnd.randint(0, span_seconds))
         delay = rnd.choice([1, 2, 5, 5, 400, 3600])
         price = None if rnd.random() < 0.05 else Decimal(rnd.randint(100, 200))
         ms = int(event.replace(tzinfo=dt.timezone.utc).timestamp() * 1000) + rnd.randint(0, 999)
@@ -86,14 +88,12 @@ def make_ticks(seed: int, null_first: bool):
     return ticks
 
 
-@pytest.mark.parametrize("null_first", [False, True])
-@pytest.mark.parametrize("seed", [7, 8])
-def test_replay_equals_cycle_loop(spark, seed, null_first):
-    ticks = make_ticks(seed, null_first)
+SCHEMA = "id BIGINT, symbol STRING, price DECIMAL(18,8), event_time BIGINT, loaded_at TIMESTAMP_NTZ"
+
+
+def assert_replay_equals_loop(spark, ticks):
     rows = [(i + 1, s, p, ms, loaded) for i, (s, p, ms, loaded) in enumerate(ticks)]
-    df = spark.createDataFrame(
-        rows, "id BIGINT, symbol STRING, price DECIMAL(18,8), event_time BIGINT, loaded_at TIMESTAMP_NTZ"
-    )
+    df = spark.createDataFrame(rows, SCHEMA)
     want = cycle_loop(ticks)
     got = {}
     for r in replay_trends(df, "2026-01-05 00:00:00").collect():
@@ -104,3 +104,21 @@ def test_replay_equals_cycle_loop(spark, seed, null_first):
         g = got[k]
         assert g[0] == p and g[2] == diff, (k, g, want[k])
         assert (g[1] is None and avg is None) or abs(g[1] - avg) <= 1e-9 * abs(avg), (k, g, want[k])
+
+
+@pytest.mark.parametrize("null_first", [False, True])
+@pytest.mark.parametrize("seed", [7, 8])
+def test_replay_equals_cycle_loop(spark, seed, null_first):
+    assert_replay_equals_loop(spark, make_ticks(seed, null_first))
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_replay_of_many_seconds_a_cycle_equals_cycle_loop(spark, seed):
+    assert_replay_equals_loop(spark, make_ticks(seed, False, span_seconds=1200))
+
+
+def test_rows_copied_to_later_cycles_are_shuffled_once(spark):
+    rows = [(i + 1, s, p, ms, loaded) for i, (s, p, ms, loaded) in enumerate(make_ticks(7, False))]
+    text = plan(replay_trends(spark.createDataFrame(rows, SCHEMA), "2026-01-05 00:00:00"))
+    assert text.count("hashpartitioning(m_prev") == 1 and "hashpartitioning(j" not in text
+    assert "SortMergeJoin" not in text

@@ -11,11 +11,12 @@ Spark job per five minutes of history. Instead the whole replay is one plan:
   ``m`` after it and the mark ``m_prev`` before it. A cycle adds rows exactly
   when ``m > m_prev``; the rows it adds are the per-second rows in
   ``(m_prev, m]``, and their windows see the rows in ``[m_prev - lookback, m]``.
-* Ticks are pre-aggregated per (symbol, second, load cycle), then each such
-  row is copied to every adding cycle whose slice holds its second and that
-  comes at or after its load; with a thirty-minute lookback and five-minute
-  cycles that is about seven copies. The second-to-cycle match is a range
-  join, turned into an equi-join on hour buckets of the slices.
+* Ticks are pre-aggregated per (symbol, second, load cycle). A second newer than the mark before
+  its load is new in that cycle. Later cycles need it only in front of their own new rows, so of
+  each symbol and cycle just the last nine new seconds are copied to the adding cycles whose slice
+  holds them. Late loads, which may change any row of a slice, are copied in whole. The
+  second-to-cycle match is a range join, turned into an equi-join on hour buckets of the slices;
+  these are broadcast, as the calendar bounds their number.
 * Per (cycle, symbol, second) the greatest price loaded so far is the price
   that cycle saw; a window per (cycle, symbol) gives the trend values, and a
   row is kept in the cycle where it is new. A row first loaded in a cycle
@@ -86,29 +87,38 @@ def replay_trends(
         # no later refresh can add a row.
         return initial.select(*TREND_COLUMNS)
 
+    # Marks rise from one adding cycle to the next, so the mark before a cycle names it.
     adding = cycles.where((F.col("j") > 0) & (F.col("m") > F.col("m_prev")))
     lo = F.col("m_prev") - F.lit(lookback_seconds)
     b = SLICE_BUCKET_SECONDS
     slices = adding.select(
-        "j", "m_prev", lo.alias("lo"), F.col("m").alias("hi"),
+        F.col("cycle").alias("adds"), "m_prev", lo.alias("lo"), F.col("m").alias("hi"),
         F.explode(F.sequence(F.floor(lo / b), F.floor(F.col("m") / b))).alias("bucket"),
     )
 
+    marks = cycles.select("cycle", F.col("m_prev").alias("before"))
+    # No slice reaches further back than the lookback before the first mark.
     loads = (
         ticks.select("symbol", "price", epoch_seconds("event_time").alias("s"), cycle.alias("cycle"))
-        .where(F.col("s").isNotNull())
+        .where(F.col("s") >= F.lit(first["m"] - lookback_seconds))
+        .repartition("symbol", "cycle")
         .groupBy("symbol", "s", "cycle")
         .agg(F.max("price").alias("price"))
     )
-    dense = cycles.select("cycle", F.col("j").alias("jc"))
-    loads = loads.join(dense, "cycle").withColumn("bucket", F.floor(F.col("s") / b))
+    newest = Window.partitionBy("symbol", "cycle").orderBy(F.desc("s"))
+    loads = loads.withColumn("rank", F.row_number().over(newest)).join(F.broadcast(marks), "cycle")
+    in_front = (F.col("s") <= F.col("before")) | (F.col("rank") <= max(rows - 1, 1))
     seen = (
-        loads.join(slices, "bucket")
-        .where((F.col("s") >= F.col("lo")) & (F.col("s") <= F.col("hi")) & (F.col("jc") <= F.col("j")))
-        .groupBy("j", "symbol", "s")
-        .agg(F.max("price").alias("price"), F.first("m_prev").alias("m_prev"))
+        loads.withColumn("bucket", F.floor(F.col("s") / b))
+        .join(F.broadcast(slices), "bucket")
+        .where((F.col("s") >= F.col("lo")) & (F.col("s") <= F.col("hi")) & (F.col("cycle") <= F.col("adds")))
+        .where((F.col("s") > F.col("m_prev")) | in_front)
+        .select("m_prev", "symbol", "s", "price")
+        .repartition("m_prev", "symbol")
+        .groupBy("m_prev", "symbol", "s")
+        .agg(F.max("price").alias("price"))
     )
-    w = Window.partitionBy("j", "symbol").orderBy("s")
+    w = Window.partitionBy("m_prev", "symbol").orderBy("s")
     frame = w.rowsBetween(-(rows - 1), 0)
     n = F.count("price").over(frame)
     added = seen.select(
