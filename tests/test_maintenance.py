@@ -73,6 +73,22 @@ def test_large_partitions_keep_several_files(spark, lake):
     assert 1 < max(files_by_folder(lake.silver).values()) <= 3
 
 
+def test_the_copy_of_a_rewrite_has_no_folders(spark, lake, monkeypatch):
+    ticks = table(spark, "ticks").limit(50).checkpoint()
+    for _ in range(2):
+        S.append_silver(ticks, lake.silver)
+    copies, put = [], S._put_in_place
+
+    def look(spark, copy, *args):
+        copies.append(set(files_by_folder(copy)))
+        put(spark, copy, *args)
+
+    monkeypatch.setattr(S, "_put_in_place", look)
+    assert S.compact_silver(spark, lake.silver) > 1
+    assert [len(folders) for folders in copies] == [1]
+    assert as_bag(S.read_silver(spark, lake.silver).collect()) == as_bag(ticks.collect() * 2)
+
+
 def test_a_stopped_load_is_settled_by_one_with_fewer_pairs(spark, lake, monkeypatch):
     jobs.land_responses(spark, replies(spark, reply(1, JAN, "1"), reply(2, FEB, "2", "ETHUSDT"), reply(3, FEB, "x")), lake)
     with monkeypatch.context() as patch:

@@ -434,8 +434,9 @@ def retention_purge(spark: SparkSession, data_dir: str, cutoff_ms: int | None =
 def compact_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver with a file for each day of loading, as daily loads leave them, after its compaction."""
     lake = _lake(spark)
-    rows = S.silver_rows(_ticks(spark, data_dir)).repartition(F.to_date("loaded_at"))
-    rows.write.partitionBy(*S.SILVER_PARTITIONS).parquet(lake.silver)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = S.silver_rows(_ticks(spark, data_dir)).repartition(tasks, F.to_date("loaded_at"))
+    rows.write.options(**S.TASKS_MOVE_FILES).partitionBy(*S.SILVER_PARTITIONS).parquet(lake.silver)
     S.compact_silver(spark, lake.silver)
     return S.read_silver(spark, lake.silver)
 

@@ -148,6 +148,11 @@ def _cut(df: DataFrame) -> DataFrame:
 # Rewrites that survive a stop.
 
 SWAPPED = "_SWAPPED"
+#: Tasks move their own files when they end. Otherwise the driver moves all of them one by one, which takes
+#: most of the time where folders are many. It is safe where readers see nothing before the whole job's end.
+TASKS_MOVE_FILES = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+#: A copied row's task, in the upper bits, and its place in that task's order.
+PLACE = "_place"
 
 
 def _file_system(spark: SparkSession, path: str) -> tuple:
@@ -156,8 +161,11 @@ def _file_system(spark: SparkSession, path: str) -> tuple:
 
 
 def _put_in_place(spark: SparkSession, copy: str, path: str, schema: StructType, by: Sequence[str]) -> None:
-    rows = spark.read.schema(schema).parquet(copy)
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
+    rows = spark.read.schema(StructType([*schema.fields, StructField(PLACE, LongType())])).parquet(copy)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Rows that were written together stay together, so a folder gets no more files than planned.
+    rows = rows.repartition(tasks, F.shiftright(PLACE, 33)).sortWithinPartitions(*by, PLACE).drop(PLACE)
+    rows.write.mode("overwrite").options(**TASKS_MOVE_FILES, partitionOverwriteMode="dynamic").partitionBy(*by).parquet(path)
     files, done = _file_system(spark, f"{copy}/{SWAPPED}")
     files.create(done, True).close()
 
@@ -166,11 +174,12 @@ def swap_partitions(spark: SparkSession, rows: DataFrame, path: str, schema: Str
     """Replaces the partitions of the table at ``path`` that ``rows`` fall into.
 
     ``rows`` may come from the table itself: they are written beside it first, and only a whole
-    copy is put in place. The copy is removed in the end.
+    copy is put in place. The copy has no folders of its own, so it costs a file for each task
+    however many partitions there are. It is removed in the end.
     """
     finish_swap(spark, path, schema, by)
     copy = f"{path}_swap/{uuid.uuid4().hex}"
-    rows.write.partitionBy(*by).parquet(copy)
+    rows.withColumn(PLACE, F.monotonically_increasing_id()).write.parquet(copy)
     _put_in_place(spark, copy, path, schema, by)
     files, made = _file_system(spark, copy)
     files.delete(made, True)
