@@ -22,6 +22,7 @@ from tickflow.llm.sentencepiece_codec import encode_and_decode, encode_texts
 from tickflow.llm.shingles import word_hashes
 from tickflow.llm.suffix_tree_lm import fit_language_model, read_words, score_texts
 from tickflow.llm.token_files import read_token_files, write_token_files
+from tickflow.llm.word_cache import WordCache
 from tickflow.sources.tables import checkpoint_dir
 
 from .conftest import SCHEMA, sentence
@@ -129,6 +130,20 @@ def test_base_scores_equal_a_plain_count(odd_docs, odd_rows):
     assert np.allclose([b for _, b in got], [b for _, b in want])
 
 
+def test_a_full_word_cache_keeps_frequent_words():
+    asked = []
+
+    def encode(words):
+        asked.extend(words)
+        return np.array([len(w) for w in words], np.int64), np.ones(len(words), np.int64)
+
+    cache = WordCache(str.split, encode, max_words=10)
+    texts = [" ".join(["usual", *("x" * (8 * i + k + 1) for k in range(8)), "usual"]) for i in range(6)]
+    for text in texts:
+        assert cache.encode([text, ""])[0].tolist() == [len(w) for w in text.split()]
+    assert asked.count("usual") == 1 and len(cache.index) <= 18
+
+
 def test_contexts_of_rarer_words_grow_with_the_corpus(spark, monkeypatch):
     """With no word but the usual ones frequent, each rarer word that stands often enough tells its next word."""
     monkeypatch.setattr(suffix_tree_lm, "FREQUENT_WORD", 0.01)

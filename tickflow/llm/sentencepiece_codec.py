@@ -103,7 +103,9 @@ class Merger:
             keep[at + 1] = False
             moved = (np.cumsum(keep) - 1)[at]
             place, symbol, word, best = (x[keep] for x in (place, symbol, word, best))
-            stale = np.unique(np.concatenate([moved, moved[moved > 0] - 1]))
+            touched = np.zeros(len(symbol), bool)
+            touched[moved] = touched[moved[moved > 0] - 1] = True
+            stale = np.flatnonzero(touched)
             follows = np.append(word[1:] == word[:-1], False)[stale]
             best[stale] = NONE
             stale = stale[follows]

@@ -32,7 +32,7 @@ from tokenizers import Tokenizer
 from tickflow.llm.batches import use_small_batches
 from tickflow.llm.sentencepiece_codec import encode_texts
 from tickflow.llm.token_files import WORD, WORDS_AT_ONCE
-from tickflow.llm.word_cache import WordCache
+from tickflow.llm.word_cache import WordCache, ragged
 from tickflow.sources.tables import read_table, run_folder
 
 #: Share of all links above which a pair's count is sent to all tasks.
@@ -79,10 +79,11 @@ class Side:
 
     def __init__(self, pieces: list[bytes]):
         self.pieces, self.lengths = pieces, np.fromiter(map(len, pieces), np.int64, len(pieces))
+        self.starts, self.bytes = np.cumsum(self.lengths) - self.lengths, np.frombuffer(b"".join(pieces), np.uint8)
         self.names = np.array([f"{i}{mark}" for mark in ",|;" for i in range(len(pieces))], object)
 
     def joined(self, ids: np.ndarray) -> bytes:
-        return b"".join(map(self.pieces.__getitem__, ids.tolist()))
+        return self.bytes[ragged(self.starts[ids], self.lengths[ids])].tobytes()
 
 
 @lru_cache(maxsize=1)
@@ -101,11 +102,13 @@ def _sides(tokenizer: str, model: bytes) -> tuple[Side, Side, WordCache]:
     return Side(byte_level_pieces(tokenizer)), Side(sentencepiece_pieces(model)), WordCache(WORD.findall, encode, MAX_WORDS)
 
 
-def covering(starts: np.ndarray, doc: np.ndarray, others: np.ndarray, other_doc: np.ndarray) -> np.ndarray:
-    """For each start, the number of the last of the other side's tokens that begins at or before it in its document."""
-    left = pd.DataFrame({"start": starts, "doc": doc})
-    right = pd.DataFrame({"start": others, "doc": other_doc, "token": np.arange(len(others))})
-    return pd.merge_asof(left, right, on="start", by="doc")["token"].to_numpy(np.int64)
+def covering(starts: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """For each start, the number of the last of the other side's tokens that begins at or before it.
+
+    Both sides begin each document at the same byte, so that token is of the same document.
+    """
+    right = pd.DataFrame({"start": others, "token": np.arange(len(others))})
+    return pd.merge_asof(pd.DataFrame({"start": starts}), right, on="start")["token"].to_numpy(np.int64)
 
 
 def align_batch(a: list[np.ndarray], b: list[np.ndarray], side_a: Side, side_b: Side) -> tuple[list, ...]:
@@ -115,7 +118,7 @@ def align_batch(a: list[np.ndarray], b: list[np.ndarray], side_a: Side, side_b:
     doc_a, doc_b = (np.repeat(np.arange(len(n)), n) for n in (n_a, n_b))
     # Documents lie one after the other, so starts rise through the whole batch.
     start_a, start_b = (np.cumsum(n) - n for n in (side_a.lengths[ids_a], side_b.lengths[ids_b]))
-    over_a, over_b = covering(start_a, doc_a, start_b, doc_b), covering(start_b, doc_b, start_a, doc_a)
+    over_a, over_b = covering(start_a, start_b), covering(start_b, start_a)
     first_a, first_b = start_b[over_a] == start_a, start_a[over_b] == start_b  # the first of their groups
     links = np.concatenate([ids_a * len(side_b.pieces) + ids_b[over_a], (ids_a[over_b] * len(side_b.pieces) + ids_b)[~first_b]])
     link_doc = np.concatenate([doc_a, doc_b[~first_b]])

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import islice
+from itertools import compress, islice
 
 import numpy as np
 
-#: Distinct words held before the cache starts anew, and characters of text taken at once.
+#: Distinct words held before the cache drops the rarer ones, and characters of text taken at once.
 MAX_WORDS = 200_000
 CHUNK_CHARS = 4_000_000
 
@@ -27,7 +27,7 @@ class _Numbers(dict):
 
 
 class WordCache:
-    """Encodes each distinct word once.
+    """Encodes each distinct word once, and again only if it was rare when the cache was full.
 
     ``split`` gives a text's words, which joined are the text again; ``encode`` gives
     the ids of a list of words, in a row, and their numbers. Ids must not depend on
@@ -41,16 +41,25 @@ class WordCache:
         max_words: int = MAX_WORDS,
     ):
         self.split, self.encode_words, self.max_words = split, encode, max_words
-        self._clear()
-
-    def _clear(self) -> None:
         self.index = _Numbers()
-        self.ids, self.starts, self.counts = (np.empty(0, np.int64) for _ in range(3))
+        self.ids, self.starts, self.counts, self.uses = (np.empty(0, np.int64) for _ in range(4))
+
+    def _drop_rare(self) -> None:
+        """Keeps the words that came more than once, at most half of what the cache may hold."""
+        often = np.argsort(-self.uses, kind="stable")[: self.max_words // 2]
+        kept = np.zeros(len(self.uses), bool)
+        kept[often[self.uses[often] > 1]] = True
+        index = _Numbers()
+        for word in compress(self.index, kept.tolist()):
+            index[word] = len(index)
+        self.index, self.ids = index, self.ids[ragged(self.starts[kept], self.counts[kept])]
+        self.counts, self.uses = self.counts[kept], self.uses[kept]
+        self.starts = np.cumsum(self.counts) - self.counts
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """One array of ids for each text."""
         if len(self.index) > self.max_words:
-            self._clear()
+            self._drop_rare()
         index, known, found, n_words = self.index, len(self.index), [], []
         for text in texts:
             words = self.split(text)
@@ -62,6 +71,9 @@ class WordCache:
             self.counts = np.concatenate([self.counts, counts])
             self.ids = np.concatenate([self.ids, ids])
         at = np.array(found, np.int64)
+        uses = np.bincount(at, minlength=len(index))
+        uses[:known] += self.uses
+        self.uses = uses
         flat = self.ids[ragged(self.starts[at], self.counts[at])]
         word_ends = np.concatenate([[0], np.cumsum(self.counts[at])])
         return np.split(flat, word_ends[np.cumsum(n_words)[:-1]]) if texts else []
