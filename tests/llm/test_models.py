@@ -8,6 +8,7 @@ import random
 import tempfile
 import time
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -130,6 +131,15 @@ def test_base_scores_equal_a_plain_count(odd_docs, odd_rows):
     assert np.allclose([b for _, b in got], [b for _, b in want])
 
 
+def test_scoring_stores_nothing(odd_docs):
+    words = read_words(odd_docs)
+    model = fit_language_model(words)
+    stored = Path(checkpoint_dir(odd_docs.sparkSession).removeprefix("file:"))
+    before = set(stored.iterdir())
+    assert score_texts(words, model).count() == odd_docs.count()
+    assert not set(stored.iterdir()) - before
+
+
 def test_a_full_word_cache_keeps_frequent_words():
     asked = []
 
