@@ -5,13 +5,16 @@ from __future__ import annotations
 import random
 import re
 from collections import defaultdict
+from pathlib import Path
 
+from tickflow.llm.components import connected_components
 from tickflow.llm.decontamination import drop_contaminated, find_contamination
 from tickflow.llm.exact_dedup import drop_exact_duplicates, mark_exact_duplicates
 from tickflow.llm.jaccard_join import drop_near_duplicates, group_near_duplicates
 from tickflow.llm.language_id import keep_known_languages
 from tickflow.llm.passage_dedup import remove_repeated_passages
 from tickflow.llm.site_boilerplate import remove_boilerplate
+from tickflow.sources.tables import checkpoint_dir
 
 from .conftest import SCHEMA, sentence
 
@@ -20,6 +23,17 @@ def lowered(text):
     return (text or "").encode().lower()
 
 
+def test_components_end_with_the_last_change(spark):
+    """A chain needs steps; stars are the result already, so their links are stored once and read."""
+    links = spark.createDataFrame([(i + 1, i) for i in range(40)] + [(90, 80), (91, 80), (85, 85)], "a long, b long")
+    want = {i: 0 for i in range(41)} | {i: 80 for i in (80, 90, 91)}
+    assert sorted(map(tuple, connected_components(links).collect())) == sorted(want.items())
+    folder = Path(checkpoint_dir(spark).removeprefix("file:"))
+    before = set(folder.glob("**/rdd-*"))
+    assert connected_components(links.where("b = 80")).count() == 3
+    assert len(set(folder.glob("**/rdd-*")) - before) == 1
+
+
 def test_exact_groups(odd_docs, odd_rows):
     groups = defaultdict(list)
     for doc_id, text, *_ in odd_rows:

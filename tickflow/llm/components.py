@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _fingerprint(links: DataFrame) -> tuple:
-    return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % 1_000_000_007)).first())
+def _are_stars(links: DataFrame) -> bool:
+    """Whether each node ``a`` has a single link, to a node that hangs on no other."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        links.select(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down"))
+    )
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1 AND up > 0").isEmpty()
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -15,11 +19,11 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Large-star and small-star steps hang every node on its smallest neighbour until
     each component is a star. No step gathers a node's neighbours, and each halves the
-    longest paths, so there are few of them. The session needs a checkpoint folder.
+    longest paths, so there are few of them. The steps end as soon as all components are
+    stars around their smallest node. The session needs a checkpoint folder.
     """
-    links = links.select("a", "b").where("a <> b").distinct().checkpoint()
-    seen = None
-    while seen != (seen := _fingerprint(links)):
+    links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct().checkpoint()
+    while not _are_stars(links):
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
         links = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
