@@ -160,18 +160,36 @@ STATE_SCHEMA = StructType(
 )
 
 
-def _series_batch(
-    out: str, origin: str, interval_seconds: int, keep: int, result: Callable[[DataFrame, DataFrame, DataFrame], DataFrame]
-) -> BatchFn:
-    """Writes ``result`` of a micro-batch's seconds, those that join the series, and each symbol's last ``keep`` rows before."""
+def _state_before(spark: SparkSession, out: str, batch_id: int) -> DataFrame:
+    """Each symbol's last rows, as the micro-batches before ``batch_id`` have left them."""
+    return S.read_version(spark, f"{out}_state", STATE_SCHEMA, before=batch_id).drop("number").checkpoint(eager=True)
+
+
+def trends_batch(out: str, origin: str, rows: int = MOVING_AVG_ROWS, interval_seconds: int = CYCLE_SECONDS) -> BatchFn:
+    """Writes the trend rows of a micro-batch's seconds that join the series."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        state = S.read_version(batch.sparkSession, f"{out}_state", STATE_SCHEMA, before=batch_id).drop("number").checkpoint(eager=True)
+        state = _state_before(batch.sparkSession, out, batch_id)
         seconds = _seconds(batch, origin, interval_seconds).checkpoint(eager=True)
         joined = T.new_rows(seconds, state).checkpoint(eager=True)
-        _write_batch(result(seconds, joined, state), out, batch_id)
+        _write_batch(T.new_trends(joined, state, rows), out, batch_id)
         series = joined.select("symbol", "event_time", "price").unionByName(state)
-        S.write_version(T.last_rows(series, keep), f"{out}_state", batch_id)
+        S.write_version(T.last_rows(series, max(rows - 1, 1)), f"{out}_state", batch_id)
+
+    return run
+
+
+def alerts_batch(
+    out: str, origin: str, threshold: float = JUMP_THRESHOLD, offset: int = BASELINE_OFFSET, interval_seconds: int = CYCLE_SECONDS
+) -> BatchFn:
+    """Writes the alerts of a micro-batch's seconds. Only the last rows of each cycle are sorted to find the baselines."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        state = _state_before(batch.sparkSession, out, batch_id)
+        seconds = _seconds(batch, origin, interval_seconds).checkpoint(eager=True)
+        ends = T.cycle_ends(seconds, state, offset + 1).checkpoint(eager=True)
+        _write_batch(T.new_alerts(seconds, ends, threshold, offset), out, batch_id)
+        S.write_version(T.last_rows(ends.where("joins"), offset + 1), f"{out}_state", batch_id)
 
     return run
 
@@ -187,11 +205,7 @@ def start_trends(
     in event order with the ten-row average and the change from the previous
     emitted row, earlier cycles included.
     """
-
-    def result(seconds: DataFrame, joined: DataFrame, state: DataFrame) -> DataFrame:
-        return T.new_trends(joined, state, rows)
-
-    return _start(ticks, _series_batch(out, origin, interval_seconds, max(rows - 1, 1), result), checkpoint, every)
+    return _start(ticks, trends_batch(out, origin, rows, interval_seconds), checkpoint, every)
 
 
 def trends_result(spark: SparkSession, out: str) -> DataFrame:
@@ -203,11 +217,7 @@ def start_alerts(
     offset: int = BASELINE_OFFSET, interval_seconds: int = CYCLE_SECONDS, every: str | None = None,
 ) -> StreamingQuery:
     """Streams alerts: each cycle's per-second rows against the streamed series before that cycle."""
-
-    def result(seconds: DataFrame, joined: DataFrame, state: DataFrame) -> DataFrame:
-        return T.new_alerts(seconds, joined, state, threshold, offset)
-
-    return _start(ticks, _series_batch(out, origin, interval_seconds, offset + 1, result), checkpoint, every)
+    return _start(ticks, alerts_batch(out, origin, threshold, offset, interval_seconds), checkpoint, every)
 
 
 def alerts_result(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.operators.alerts import jump_rows
-from tickflow.operators.trends import over_series, with_trends
+from tickflow.operators.trends import with_trends
 
 #: Cycle of the rows that earlier micro-batches have left.
 EARLIER = -1
@@ -52,22 +52,33 @@ def new_trends(joined: DataFrame, state: DataFrame, rows: int) -> DataFrame:
     return _without(with_trends(series, rows=rows), state)
 
 
-def new_alerts(seconds: DataFrame, joined: DataFrame, state: DataFrame, threshold: float, offset: int) -> DataFrame:
+def cycle_ends(seconds: DataFrame, state: DataFrame, count: int) -> DataFrame:
+    """Each cycle's ``count`` latest rows of each symbol, with the state's rows; ``joins`` tells which belong to the series.
+
+    A series grows at its end only, so its last ``count`` rows after any cycle are among these. Later
+    steps need no other rows, and their windows hold at most ``count`` rows for each symbol and cycle.
+    """
+    latest = Window.partitionBy("symbol", "cycle").orderBy(F.desc("event_time"))
+    ends = seconds.withColumn("rank", F.row_number().over(latest)).where(F.col("rank") <= count).drop("rank")
+    known = state.select("symbol", F.lit(EARLIER).cast("long").alias("cycle"), "event_time", "price")
+    earlier = Window.partitionBy("symbol").orderBy("cycle").rangeBetween(Window.unboundedPreceding, -1)
+    rows = ends.select(*known.columns).unionByName(known).withColumn("mark", F.max("event_time").over(earlier))
+    return rows.withColumn("joins", F.coalesce(F.col("event_time") > F.col("mark"), F.lit(True))).drop("mark")
+
+
+def new_alerts(seconds: DataFrame, ends: DataFrame, threshold: float, offset: int) -> DataFrame:
     """Alert rows with their ``cycle``: each of a cycle's rows against the series before that cycle.
 
-    The baseline lies ``offset`` rows below the series' newest row.
+    ``ends`` are the :func:`cycle_ends` of at least ``offset + 1`` rows. The baseline lies ``offset``
+    rows below the series' newest row.
     """
-    known = state.withColumn("cycle", F.lit(EARLIER).cast("long"))
-    series = joined.select(*known.columns).unionByName(known)
-    below = over_series(series, max(offset, 1), lambda w: [F.lag("price", offset).over(w).alias("baseline")])
-    ends = series.groupBy(F.col("symbol").alias("_symbol"), "cycle").agg(F.max("event_time").alias("_end"))
-    same = below["symbol"].eqNullSafe(ends["_symbol"]) & (below["event_time"] == ends["_end"])
-    after = below.join(ends, same).select("symbol", "cycle", F.struct("baseline").alias("after"))
-    # One row for each symbol and cycle, with the baseline that the last cycle to add rows has left.
+    series = Window.partitionBy("symbol", "joins").orderBy("event_time")
+    below = ends.withColumn("baseline", F.struct(F.lag("price", offset).over(series).alias("price")))
+    # The baseline that each cycle leaves; none from a cycle whose rows all came late.
+    after = below.groupBy("symbol", "cycle").agg(F.max_by("baseline", F.when(F.col("joins"), F.col("event_time"))).alias("after"))
     earlier = Window.partitionBy("symbol").orderBy("cycle").rowsBetween(Window.unboundedPreceding, -1)
-    cycles = seconds.select("symbol", "cycle").distinct().withColumn("after", F.lit(None).cast("struct<baseline: decimal(18,8)>"))
-    cycles = cycles.unionByName(after).groupBy("symbol", "cycle").agg(F.first("after", ignorenulls=True).alias("after"))
-    cycles = cycles.withColumn("before", F.last("after", ignorenulls=True).over(earlier))
-    cycles = cycles.select(F.col("symbol").alias("_symbol"), F.col("cycle").alias("_cycle"), F.col("before.baseline").alias("previous_price"))
+    cycles = after.withColumn("before", F.last("after", ignorenulls=True).over(earlier))
+    cycles = cycles.select(F.col("symbol").alias("_symbol"), F.col("cycle").alias("_cycle"), F.col("before.price").alias("previous_price"))
+    cycles = cycles.where(F.col("previous_price").isNotNull())
     same = seconds["symbol"].eqNullSafe(cycles["_symbol"]) & (seconds["cycle"] == cycles["_cycle"])
     return jump_rows(seconds.join(cycles, same), threshold, "cycle")
