@@ -70,10 +70,10 @@ def cycle_loop(ticks):
     return gold
 
 
-def make_ticks(seed: int, null_first: bool, span_seconds: int = 3 * 3600):
+def make_ticks(seed: int, null_first: bool, span_seconds: int = 3 * 3600, start_minutes: int = 3):
     rnd = random.Random(seed)
     ticks = []
-    t0 = ORIGIN + dt.timedelta(minutes=3)
+    t0 = ORIGIN + dt.timedelta(minutes=start_minutes)
     for i in range(240):
         sym = rnd.choice(["BTC", "BTC", "BTC", "ETH", "SOL"])
         event = t0 + dt.timedelta(seconds=rnd.randint(0, span_seconds))
@@ -117,6 +117,22 @@ def test_replay_of_many_seconds_a_cycle_equals_cycle_loop(spark, seed):
     assert_replay_equals_loop(spark, make_ticks(seed, False, span_seconds=1200))
 
 
+@pytest.mark.parametrize("seed", [3, 4])
+def test_replay_over_midnight_equals_cycle_loop(spark, seed):
+    assert_replay_equals_loop(spark, make_ticks(seed, False, span_seconds=2 * 3600, start_minutes=23 * 60))
+
+
+def test_replay_after_an_outage_of_days_equals_cycle_loop(spark):
+    before, after = make_ticks(5, False, 3600, 23 * 60), make_ticks(6, False, 3600, 5 * 24 * 60 - 20)
+    assert_replay_equals_loop(spark, before + after)
+
+
+def test_rows_are_not_joined_to_each_later_cycle(spark):
+    rows = [(i + 1, s, p, ms, loaded) for i, (s, p, ms, loaded) in enumerate(make_ticks(7, False))]
+    text = plan(replay_trends(spark.createDataFrame(rows, SCHEMA), "2026-01-05 00:00:00"))
+    assert text.count("BroadcastHashJoin") == 1
+
+
 def test_rows_copied_to_later_cycles_are_shuffled_once(spark):
     rows = [(i + 1, s, p, ms, loaded) for i, (s, p, ms, loaded) in enumerate(make_ticks(7, False))]
     text = plan(replay_trends(spark.createDataFrame(rows, SCHEMA), "2026-01-05 00:00:00"))

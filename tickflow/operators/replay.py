@@ -11,16 +11,17 @@ Spark job per five minutes of history. Instead the whole replay is one plan:
   ``m`` after it and the mark ``m_prev`` before it. A cycle adds rows exactly
   when ``m > m_prev``; the rows it adds are the per-second rows in
   ``(m_prev, m]``, and their windows see the rows in ``[m_prev - lookback, m]``.
-* Ticks are pre-aggregated per (symbol, second, load cycle). A second newer than the mark before
-  its load is new in that cycle. Later cycles need it only in front of their own new rows, so of
-  each symbol and cycle just the last nine new seconds are copied to the adding cycles whose slice
-  holds them. Late loads, which may change any row of a slice, are copied in whole. The
-  second-to-cycle match is a range join, turned into an equi-join on hour buckets of the slices;
-  these are broadcast, as the calendar bounds their number.
-* Per (cycle, symbol, second) the greatest price loaded so far is the price
-  that cycle saw; a window per (cycle, symbol) gives the trend values, and a
-  row is kept in the cycle where it is new. A row first loaded in a cycle
-  whose mark has already passed it is never added, as in production.
+* A second newer than the mark before its load is new in that cycle, so new seconds rise from one
+  cycle to the next. A late load is seen by all new seconds after the mark before it. Sorted that
+  way, a symbol's rows stand in the order in which the cycles saw them, and whatever is later than
+  the ninth new second before a row also stands behind it. So a frame over the count of new
+  seconds holds all that a row's trend values need, late loads included, and no row is copied
+  for each cycle that saw it.
+* From the frame, the row's values take what lies in its cycle's slice, with the greatest price
+  of each second, which is the price that the cycle saw. A row first loaded in a cycle whose mark
+  has already passed it is never added, as in production.
+* Rows are dealt by symbol and by the day of the mark before their cycle. Only those that a cycle
+  of another day can still see, the last of each day, are copied there.
 
 The first cycle with ticks is a full build over its silver.
 """
@@ -35,8 +36,8 @@ from tickflow.functions.time import epoch_seconds
 from tickflow.operators.prices import all_prices
 from tickflow.operators.trends import TREND_COLUMNS, with_trends
 
-# Width of the buckets that turn the slice range join into an equi-join.
-SLICE_BUCKET_SECONDS = 3600
+# Width of the spans of marks whose cycles share a task for each symbol.
+DAY_SECONDS = 86400
 
 
 def load_cycle(loaded_at: Column, origin: str, interval_seconds: int = CYCLE_SECONDS) -> Column:
@@ -87,46 +88,46 @@ def replay_trends(
         # no later refresh can add a row.
         return initial.select(*TREND_COLUMNS)
 
-    # Marks rise from one adding cycle to the next, so the mark before a cycle names it.
-    adding = cycles.where((F.col("j") > 0) & (F.col("m") > F.col("m_prev")))
-    lo = F.col("m_prev") - F.lit(lookback_seconds)
-    b = SLICE_BUCKET_SECONDS
-    slices = adding.select(
-        F.col("cycle").alias("adds"), "m_prev", lo.alias("lo"), F.col("m").alias("hi"),
-        F.explode(F.sequence(F.floor(lo / b), F.floor(F.col("m") / b))).alias("bucket"),
-    )
-
-    marks = cycles.select("cycle", F.col("m_prev").alias("before"))
-    # No slice reaches further back than the lookback before the first mark.
-    loads = (
+    # No slice reaches further back than the lookback before the first mark, so all that is left
+    # of the first cycle counts as new.
+    start = first["m"] - lookback_seconds
+    marks = cycles.select("cycle", F.coalesce("m_prev", F.lit(start - 1)).alias("m_prev"), (F.col("j") > 0).alias("refresh"))
+    s, home = F.col("s"), F.floor(F.col("m_prev") / DAY_SECONDS)
+    seen_on = F.sequence(F.floor(s / DAY_SECONDS), F.floor((s + lookback_seconds) / DAY_SECONDS))
+    carry, exact = max(rows - 1, 1), "decimal(28,8)"
+    seen = (
         ticks.select("symbol", "price", epoch_seconds("event_time").alias("s"), cycle.alias("cycle"))
-        .where(F.col("s") >= F.lit(first["m"] - lookback_seconds))
-        .repartition("symbol", "cycle")
-        .groupBy("symbol", "s", "cycle")
+        .where(s >= F.lit(start))
+        .join(F.broadcast(marks), "cycle")
+        .where(s >= F.col("m_prev") - lookback_seconds)
+        .select(
+            "symbol", "price", "s", "m_prev", "refresh",
+            F.explode(F.concat(F.array(home), F.filter(seen_on, lambda day: day > home))).alias("m_prev_day"),
+        )
+        .repartition("m_prev_day", "symbol")
+        .groupBy("m_prev_day", "symbol", "s", "m_prev", "refresh")
         .agg(F.max("price").alias("price"))
+        .withColumn("late", (s <= F.col("m_prev")).cast("int"))
     )
-    newest = Window.partitionBy("symbol", "cycle").orderBy(F.desc("s"))
-    loads = loads.withColumn("rank", F.row_number().over(newest)).join(F.broadcast(marks), "cycle")
-    in_front = (F.col("s") <= F.col("before")) | (F.col("rank") <= max(rows - 1, 1))
-    seen = (
-        loads.withColumn("bucket", F.floor(F.col("s") / b))
-        .join(F.broadcast(slices), "bucket")
-        .where((F.col("s") >= F.col("lo")) & (F.col("s") <= F.col("hi")) & (F.col("cycle") <= F.col("adds")))
-        .where((F.col("s") > F.col("m_prev")) | in_front)
-        .select("m_prev", "symbol", "s", "price")
-        .repartition("m_prev", "symbol")
-        .groupBy("m_prev", "symbol", "s")
-        .agg(F.max("price").alias("price"))
+    part = Window.partitionBy("m_prev_day", "symbol")
+    in_order = part.orderBy(F.greatest("s", "m_prev"), "late").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # A late load counts with the new second after it, the first that sees it.
+    seen = seen.withColumn("n", F.sum(1 - F.col("late")).over(in_order) + F.col("late"))
+    frame = F.collect_list(F.struct("s", "price")).over(part.orderBy("n").rangeBetween(-carry, 0))
+    added = (
+        seen.withColumn("frame", frame)
+        .where(F.col("refresh") & (F.col("late") == 0) & (F.col("m_prev_day") == home))
+        .withColumn("frame", F.sort_array(F.filter("frame", lambda x: x["s"] >= F.col("m_prev") - lookback_seconds), asc=False))
+        # The first of each second has its greatest price.
+        .withColumn("frame", F.filter("frame", lambda x, i: (i == 0) | (x["s"] != F.get("frame", i - 1)["s"])))
+        .withColumn("known", F.filter(F.slice("frame", 1, rows)["price"], lambda p: p.isNotNull()))
+        .withColumn("total", F.aggregate("known", F.lit(0).cast(exact), lambda total, p: (total + p).cast(exact)))
+        .select(
+            "symbol", "price", F.timestamp_seconds("s").alias("event_time"),
+            F.when(F.size("known") > 0, F.col("total").cast("double") / F.size("known").cast("double")).alias("moving_avg_10"),
+            (F.col("price") - F.get("frame", F.lit(1))["price"]).alias("price_diff"),
+        )
     )
-    w = Window.partitionBy("m_prev", "symbol").orderBy("s")
-    frame = w.rowsBetween(-(rows - 1), 0)
-    n = F.count("price").over(frame)
-    added = seen.select(
-        "symbol", "price", F.timestamp_seconds("s").alias("event_time"),
-        F.when(n > 0, F.sum("price").over(frame).cast("double") / n.cast("double")).alias("moving_avg_10"),
-        (F.col("price") - F.lag("price").over(w)).alias("price_diff"),
-        (F.col("s") > F.col("m_prev")).alias("_new"),
-    ).where("_new")
     return initial.select(*TREND_COLUMNS).unionByName(added.select(*TREND_COLUMNS))
 
 
