@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 from tickflow.llm import lexical_search, token_alignment
 from tickflow.llm.lexical_search import search_documents
 from tickflow.llm.license_scan import CONTAINMENT, NOTICES, PHRASES, STRIDE, scan_licenses
+from tickflow.llm.sentencepiece_codec import Merger
 from tickflow.llm.token_alignment import align_tokens, rate_links, sentencepiece_pieces
 from tickflow.sources.tables import checkpoint_dir
 
@@ -157,6 +158,19 @@ def test_alignment_equals_comparing_all_tokens(spark, odd_rows, monkeypatch, sha
     assert any(groups == "" for *_, groups, _ in found[13:15])
 
 
+def test_words_of_alignment_are_split_where_both_tokenizers_split():
+    encoder, pieces = Tokenizer.from_file(BYTES), sentencepiece.SentencePieceProcessor(model_file=PIECES)
+    merger, rng = Merger(open(PIECES, "rb").read()), random.Random(12)
+    pool = ["a", " ", "  ", "\n", "\t", "é", "the", "ing", "日本", "0", "don't", ".", ",", "\x1c", "\u3000"]
+    for text in [" a\n  b", " one two, three", *(" " + "".join(rng.choices(pool, k=20)) for _ in range(300))]:
+        words = token_alignment.WORD.findall(text)
+        assert "".join(words) == text
+        assert [i for w in words for i in encoder.encode(w, add_special_tokens=False).ids] == encoder.encode(text, add_special_tokens=False).ids
+        if pieces.normalize(text[1:]).replace("▁", " ") == text:
+            assert merger.encode_words([w.replace(" ", "▁") for w in words])[0].tolist() == pieces.encode(text[1:])
+    assert token_alignment.WORD.findall(" one two, three") == [" one", " two,", " three"]
+
+
 def test_alignment_of_no_rows(spark, no_docs):
     aligned = align_tokens(no_docs, BYTES, PIECES).withColumn("row", F.monotonically_increasing_id()).checkpoint()
     assert rate_links(aligned, 32_000).count() == 0

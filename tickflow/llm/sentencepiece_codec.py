@@ -45,7 +45,8 @@ class Merger:
         ids.sort(key=self.model.get_score, reverse=True)
         pieces = [self.model.id_to_piece(i) for i in ids]
         inside = re.compile(f"[^{SPACE}]{SPACE}")
-        self.word = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if not any(map(inside.search, pieces)) else "(?s).+")
+        self.splits_words = not any(map(inside.search, pieces))
+        self.word = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if self.splits_words else "(?s).+")
         rank = {p: i for i, p in enumerate(pieces)}
         for c in sorted(set("".join(pieces)) - set(rank)):
             rank[c] = len(rank)

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -30,15 +31,17 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tickflow.llm.batches import use_small_batches
-from tickflow.llm.sentencepiece_codec import encode_texts
-from tickflow.llm.token_files import WORD, WORDS_AT_ONCE
+from tickflow.llm.sentencepiece_codec import SPACE, Merger
+from tickflow.llm.token_files import BLANK, WORDS_AT_ONCE
 from tickflow.llm.word_cache import WordCache, ragged
 from tickflow.sources.tables import read_table, run_folder
 
 #: Share of all links above which a pair's count is sent to all tasks.
 FREQUENT_PAIR = 4e-6
-#: Distinct words whose ids a task remembers for side A, bytes of text aligned and rows of links rated at once.
-MAX_WORDS = 300_000
+#: Runs of characters that neither side joins with their neighbours: a blank after anything but white space begins a new one.
+WORD = re.compile(rf" *+[^ ]++(?:(?<={BLANK}) ++[^ ]*+)*| ++")
+#: Distinct words whose ids a task remembers, bytes of text aligned and rows of links rated at once.
+MAX_WORDS = 450_000
 CHUNK_BYTES = 500_000
 ROWS = 500
 
@@ -87,19 +90,29 @@ class Side:
 
 
 @lru_cache(maxsize=1)
-def _sides(tokenizer: str, model: bytes) -> tuple[Side, Side, WordCache]:
+def _sides(tokenizer: str, model: bytes) -> tuple[Side, Side, Merger, WordCache]:
+    """Both sides, the encoder of B, and a cache of words' ids: those of A, then those of B plus the number of A's ids."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the cores belong to Spark's tasks
     encoder = Tokenizer.from_str(tokenizer)
     encoder.encode_special_tokens = True
 
+    side_a, side_b, merger = Side(byte_level_pieces(tokenizer)), Side(sentencepiece_pieces(model)), Merger(model)
+
     def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = []
         for first in range(0, len(words), WORDS_AT_ONCE):
             found += [x.ids for x in encoder.encode_batch_fast(words[first : first + WORDS_AT_ONCE], add_special_tokens=False)]
-        counts = np.fromiter(map(len, found), np.int64, len(found))
-        return np.fromiter(chain.from_iterable(found), np.int64, counts.sum()), counts
+        n_a = np.fromiter(map(len, found), np.int64, len(found))
+        ids_b, n_b = merger.encode_words([w.replace(" ", SPACE) for w in words])
+        starts = np.cumsum(n_a + n_b) - n_a - n_b
+        ids = np.empty(n_a.sum() + n_b.sum(), np.int64)
+        ids[ragged(starts, n_a)] = np.fromiter(chain.from_iterable(found), np.int64, n_a.sum())
+        ids[ragged(starts + n_a, n_b)] = ids_b + len(side_a.pieces)
+        return ids, n_a + n_b
 
-    return Side(byte_level_pieces(tokenizer)), Side(sentencepiece_pieces(model)), WordCache(WORD.findall, encode, MAX_WORDS)
+    # Pieces of B with a blank after other characters may join words, so that each text is one.
+    split = WORD.findall if merger.splits_words else lambda text: [text] if text else []
+    return side_a, side_b, merger, WordCache(split, encode, MAX_WORDS)
 
 
 def covering(starts: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -152,17 +165,20 @@ def align_tokens(docs: DataFrame, tokenizer_path: str, model_path: str, id_col:
     kind = (pa.int32(), "int") if small else (pa.int64(), "long")
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        side_a, side_b, cache = _sides(tokenizer, model)
+        side_a, side_b, merger, cache = _sides(tokenizer, model)
         for batch in rows:
             parts = min(max(1, batch.num_rows), 1 + (pc.sum(pc.binary_length(batch.column(1))).as_py() or 0) // CHUNK_BYTES)
             for part in np.array_split(np.arange(batch.num_rows), parts):
                 rows_here = batch.slice(int(part[0]) if len(part) else 0, len(part))
                 texts = [t or "" for t in rows_here.column(1).to_pylist()]
-                a = cache.encode([f" {t}" if t else "" for t in texts])
-                b = [x[1:-1].astype(np.int64) for x in encode_texts(model, texts)]
-                for i, text in enumerate(texts):
-                    whole = f" {text}".encode()
-                    if not text or side_a.joined(a[i]) != whole or side_b.joined(b[i]) != whole:
+                # Side B cannot give back what it normalises to something else.
+                whole = [f" {t}" if t and merger.model.normalize(t).replace(SPACE, " ") == f" {t}" else "" for t in texts]
+                ids = cache.encode(whole)
+                of_a = [x < len(side_a.pieces) for x in ids]
+                a = [x[here] for x, here in zip(ids, of_a, strict=True)]
+                b = [x[~here] - len(side_a.pieces) for x, here in zip(ids, of_a, strict=True)]
+                for i, text in enumerate(whole):
+                    if side_a.joined(a[i]) != text.encode() or side_b.joined(b[i]) != text.encode():
                         a[i] = b[i] = np.empty(0, np.int64)
                 groups, n_groups, ends, links = align_batch(a, b, side_a, side_b)
                 links = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(links, kind[0]))
